@@ -91,34 +91,61 @@ def grouped_moments(df: DataFrame, cols: Sequence[str], by: str) -> DataFrame:
 def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Pairwise-complete Pearson correlation for every ordered pair of ``cols``.
 
-    One aggregate over the table computes co-moments of each unordered pair;
-    the correlation is NULL when either side is constant over the rows
-    where both are present, or fewer than two such rows exist.
+    Each partition sums, for every pair, the count and the co-moments over
+    rows where both values are present (one matrix product per Arrow
+    batch); the per-pair partials are then summed by a grouped aggregate.
+    Values are shifted by approximate means first to keep the sums well
+    conditioned. The correlation is NULL when either side is constant over
+    the shared rows or fewer than two rows are shared.
     """
+    import numpy as np
+    import pandas as pd
+
     cols = list(cols)
-    pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i:]]
-    aggs = []
-    for k, (a, b) in enumerate(pairs):
-        x, y = F.col(a).cast("double"), F.col(b).cast("double")
-        aggs += [
-            F.regr_sxy(y, x).alias(f"sxy{k}"),
-            F.regr_sxx(y, x).alias(f"sxx{k}"),
-            F.regr_syy(y, x).alias(f"syy{k}"),
-            F.regr_count(y, x).alias(f"n{k}"),
-        ]
-    wide = df.agg(*aggs)
-    entries = []
-    for k, (a, b) in enumerate(pairs):
-        sxx, syy, sxy, n = (F.col(f"{p}{k}") for p in ("sxx", "syy", "sxy", "n"))
-        ok = (n >= 2) & (sxx > 0) & (syy > 0)
-        if a == b:
-            r = F.when(ok, F.lit(1.0))
-        else:
-            r = F.when(ok, F.least(F.lit(1.0), F.greatest(F.lit(-1.0), sxy / F.sqrt(sxx * syy))))
-        entries.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), r.alias("corr")))
-        if a != b:
-            entries.append(F.struct(F.lit(b).alias("col_a"), F.lit(a).alias("col_b"), r.alias("corr")))
-    return wide.select(F.explode(F.array(*entries)).alias("_e")).select("_e.col_a", "_e.col_b", "_e.corr")
+    k = len(cols)
+    means = df.agg(*[F.avg(F.col(c).cast("double")).alias(c) for c in cols]).first()
+    shift = np.array([float(means[c]) if means[c] is not None else 0.0 for c in cols])
+    ii, jj = np.meshgrid(np.arange(k), np.arange(k), indexing="ij")
+    ii, jj = ii.ravel(), jj.ravel()
+
+    def partials(batches):
+        n = np.zeros((k, k))
+        sa = np.zeros((k, k))
+        saa = np.zeros((k, k))
+        sab = np.zeros((k, k))
+        for pdf in batches:
+            x = pdf.to_numpy(dtype="float64", na_value=np.nan) - shift
+            m = ~np.isnan(x)
+            mf = m.astype("float64")
+            x0 = np.where(m, x, 0.0)
+            n += mf.T @ mf
+            sa += x0.T @ mf
+            saa += (x0 * x0).T @ mf
+            sab += x0.T @ x0
+        yield pd.DataFrame({
+            "i": ii, "j": jj, "n": n.ravel(), "sa": sa.ravel(), "saa": saa.ravel(), "sab": sab.ravel(),
+        })
+
+    schema = "i long, j long, n double, sa double, saa double, sab double"
+    sums = df.select(*[F.col(c).cast("double").alias(c) for c in cols]).mapInPandas(partials, schema)
+    pair = sums.groupBy("i", "j").agg(*[F.sum(c).alias(c) for c in ("n", "sa", "saa", "sab")])
+    mirror = pair.select(F.col("j").alias("i"), F.col("i").alias("j"),
+                         F.col("sa").alias("sb"), F.col("saa").alias("sbb"))
+    both = pair.join(mirror, ["i", "j"])
+    n, sa, sb, saa, sbb, sab = (F.col(c) for c in ("n", "sa", "sb", "saa", "sbb", "sab"))
+    vxx = n * saa - sa * sa
+    vyy = n * sbb - sb * sb
+    cxy = n * sab - sa * sb
+    ok = (n >= 2) & (vxx > 0) & (vyy > 0)
+    r = F.when(F.col("i") == F.col("j"), F.when(ok, F.lit(1.0))).otherwise(
+        F.when(ok, F.least(F.lit(1.0), F.greatest(F.lit(-1.0), cxy / F.sqrt(vxx * vyy))))
+    )
+    names = F.array(*[F.lit(c) for c in cols])
+    return both.select(
+        F.element_at(names, (F.col("i") + 1).cast("int")).alias("col_a"),
+        F.element_at(names, (F.col("j") + 1).cast("int")).alias("col_b"),
+        r.alias("corr"),
+    )
 
 
 def top_correlated(matrix: DataFrame, target: str, k: int = 10, absolute: bool = False) -> DataFrame:
