@@ -241,3 +241,33 @@ def systematic_pps_sample(spark: SparkSession, tables_dir: str, n: int = 20, see
     ).withColumn("_one", F.lit(1))
     # A sample of n rows: the share windows see n rows.
     return _score_share(taken, "_one").select("title", "rel_date", "rotten_tomatoes", "pik", "score_share")
+
+
+def film_analysis_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run every film and game analysis, write each table, and return their row counts."""
+    from tessera.session import new_run_dir, write_and_reload
+
+    out_dir = out_dir or new_run_dir(spark, "film-report")
+    jobs = {
+        "publisher_title_counts": publisher_title_counts,
+        "distributor_format_crosstab": distributor_format_crosstab,
+        "release_month_counts": release_month_counts,
+        "game_sales_by_adaptation_status": game_sales_by_adaptation_status,
+        "revenue_scatter_points": revenue_scatter_points,
+        "release_cohort_revenue": release_cohort_revenue,
+        "cohort_revenue_box_stats": cohort_revenue_box_stats,
+        "film_score_moments": film_score_moments,
+        "film_score_histogram": film_score_histogram,
+        "film_score_density_histogram": film_score_density_histogram,
+        "sample_without_replacement": sample_without_replacement,
+        "replicate_sample_means": replicate_sample_means,
+        "sampling_distribution_summary": sampling_distribution_summary,
+        "sample_with_replacement": sample_with_replacement,
+        "inclusion_probabilities": inclusion_probabilities,
+        "systematic_pps_sample": systematic_pps_sample,
+    }
+    rows = []
+    for name, job in jobs.items():
+        written = write_and_reload(job(spark, tables_dir), f"{out_dir}/{name}")
+        rows.append((name, written.count()))
+    return spark.createDataFrame(rows, "analysis string, rows bigint")
