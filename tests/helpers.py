@@ -22,7 +22,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v, 6)
+        return v
     if hasattr(v, "item"):
         return _norm(v.item())
     if isinstance(v, pd.Timestamp):
@@ -31,7 +31,7 @@ def _norm(v):
         import decimal
 
         if isinstance(v, decimal.Decimal):
-            return round(float(v), 6)
+            return float(v)
     except ImportError:
         pass
     return v
@@ -41,7 +41,19 @@ def rows_of(df: pd.DataFrame, cols) -> list[tuple]:
     out = []
     for rec in df[list(cols)].astype(object).itertuples(index=False):
         out.append(tuple(_norm(None if (not isinstance(x, str) and pd.isna(x)) else x) if not isinstance(x, (list, tuple)) else x for x in rec))
-    return sorted(out, key=lambda t: tuple((x is None, str(type(x)), x if x is not None else 0) for x in t))
+    return sorted(out, key=_sort_key)
+
+
+def _sort_key(t):
+    key = []
+    for x in t:
+        if isinstance(x, float):
+            key.append((False, "num", float(f"{x:.6g}")))
+        elif isinstance(x, int) and not isinstance(x, bool):
+            key.append((False, "num", float(x)))
+        else:
+            key.append((x is None, str(type(x)), x if x is not None else 0))
+    return tuple(key)
 
 
 def assert_same_rows(spark_df, expected: pd.DataFrame, cols=None, rel=1e-6):
