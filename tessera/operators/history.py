@@ -82,8 +82,10 @@ def versions(states: DataFrame, key_cols: Sequence[str], value: str, cutoffs: Se
     )
     cut = F.array(*[F.lit(c) for c in cutoffs])
     vw = Window.partitionBy(*key_cols).orderBy("b")
-    return starts.select(
+    nxt = starts.select(*key_cols, value, "b", F.lead("b").over(vw).alias("_next"))
+    return nxt.select(
         *key_cols, value,
         F.element_at(cut, F.col("b") + 1).alias("valid_from"),
-        F.element_at(cut, F.lead("b").over(vw) + 1).alias("valid_to"),
-    ).withColumn("is_current", F.col("valid_to").isNull())
+        F.when(F.col("_next").isNotNull(), F.element_at(cut, F.col("_next") + 1)).alias("valid_to"),
+        F.col("_next").isNull().alias("is_current"),
+    )

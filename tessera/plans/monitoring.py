@@ -25,38 +25,40 @@ def _days_per_permit(wh: Warehouse) -> DataFrame:
 
 def permit_turnaround_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Permits, issued permits, mean, median and 90th percentile of days to issue per type."""
-    per = _days_per_permit(Warehouse(spark, tables_dir))
+    wh = Warehouse(spark, tables_dir)
+    per = _days_per_permit(wh)
     d = F.col("days")
-    return per.groupBy("app_type", "plan_review_type").agg(
+    return wh.finish("turnaround_by_type", per.groupBy("app_type", "plan_review_type").agg(
         F.count(F.lit(1)).cast("bigint").alias("permits"),
         F.count(d).cast("bigint").alias("issued"),
         F.avg(d).alias("mean_days"),
         F.percentile(d, F.lit(0.5)).alias("median_days"),
         F.percentile(d, F.lit(0.9)).alias("p90_days"),
-    )
+    ))
 
 
 def approx_turnaround_quantiles(spark: SparkSession, tables_dir: str, accuracy: int = 10000) -> DataFrame:
     """Approximate median and 90th percentile of days to issue per neighborhood (rank error <= n/accuracy)."""
-    per = _days_per_permit(Warehouse(spark, tables_dir)).where(F.col("days").isNotNull())
+    wh = Warehouse(spark, tables_dir)
+    per = _days_per_permit(wh).where(F.col("days").isNotNull())
     q = F.percentile_approx("days", [0.5, 0.9], accuracy)
-    return per.groupBy("neighborhood").agg(
+    return wh.finish("approx_turnaround", per.groupBy("neighborhood").agg(
         F.count(F.lit(1)).cast("bigint").alias("issued"), q.alias("_q")
     ).select(
         "neighborhood", "issued",
         F.col("_q")[0].cast("int").alias("approx_median"),
         F.col("_q")[1].cast("int").alias("approx_p90"),
-    )
+    ))
 
 
 def approx_distinct_owners_by_neighborhood(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
     """Staged rows and a HyperLogLog++ estimate of distinct owners per neighborhood."""
-    sp = Warehouse(spark, tables_dir).permit_staging
+    wh = Warehouse(spark, tables_dir)
     owner = normalized_name(F.col("property_owner_name"))
-    return sp.groupBy("neighborhood").agg(
+    return wh.finish("approx_owners", wh.permit_staging.groupBy("neighborhood").agg(
         F.count(F.lit(1)).cast("bigint").alias("rows"),
         F.approx_count_distinct(owner, rsd).cast("bigint").alias("approx_owners"),
-    )
+    ))
 
 
 def owner_name_match_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -75,11 +77,11 @@ def owner_name_match_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
         apps.join(exact.withColumn("_e", F.lit(1)), "applicant", "left")
         .join(norm.withColumn("_n", F.lit(1)), normalized_name(F.col("applicant")) == F.col("_norm"), "left")
     )
-    return flagged.agg(
+    return wh.finish("owner_match_rate", flagged.agg(
         F.count(F.lit(1)).cast("bigint").alias("applications"),
         F.count_if(F.col("applicant").isNotNull() & F.col("_e").isNotNull()).cast("bigint").alias("exact_matches"),
         F.count_if(F.col("applicant").isNotNull() & F.col("_n").isNotNull()).cast("bigint").alias("normalized_matches"),
-    )
+    ))
 
 
 def duplicate_permit_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -103,11 +105,11 @@ def monthly_permit_cost_by_neighborhood(spark: SparkSession, tables_dir: str) ->
     )
     facts = wh.permit_facts.select("permit_number", "neighborhood", "est_cost").join(months, "permit_number")
     c = F.col("est_cost")
-    return facts.groupBy("neighborhood", "year_month").agg(
+    return wh.finish("monthly_cost", facts.groupBy("neighborhood", "year_month").agg(
         F.count(F.lit(1)).cast("bigint").alias("permits"),
         F.count(c).cast("bigint").alias("costed"),
         F.sum(c).alias("total_cost"),
-    )
+    ))
 
 
 QUARANTINE_COLUMNS = ["feed", "record_number", "exported_at", "reason"]

@@ -180,7 +180,7 @@ def stage_monthly_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
     from tessera.plans.warehouse import stage_monthly
 
     wh = _wh(spark, tables_dir)
-    return stage_monthly(wh.write("housing_staging"), wh.write("workforce_staging"))
+    return wh.finish("monthly_staging", stage_monthly(wh.write("housing_staging"), wh.write("workforce_staging")))
 
 
 def build_location_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -235,50 +235,56 @@ def load_workforce_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def commercial_neighborhood_ranking(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     wh = _wh(spark, tables_dir, as_of)
-    return neighborhood_ranking(
+    return wh.finish("commercial_neighborhood_ranking", neighborhood_ranking(
         wh.permit_bridge, wh.permit_facts, wh.locations, COMMERCIAL, wh.as_of,
         "total_commercial_applications",
-    )
+    ))
 
 
 def residential_neighborhood_ranking(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     wh = _wh(spark, tables_dir, as_of)
-    return neighborhood_ranking(
+    return wh.finish("residential_neighborhood_ranking", neighborhood_ranking(
         wh.permit_bridge, wh.permit_facts, wh.locations, RESIDENTIAL, wh.as_of,
         "total_residential_applications",
-    )
+    ))
 
 
 def top_contractor_types_by_review(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     wh = _wh(spark, tables_dir, as_of)
-    return top_contractor_types(wh.permit_bridge, wh.permit_facts, wh.contractors, wh.as_of)
+    return wh.finish("top_contractor_types",
+                     top_contractor_types(wh.permit_bridge, wh.permit_facts, wh.contractors, wh.as_of))
 
 
 def housing_vs_development_monthly(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     wh = _wh(spark, tables_dir, as_of)
-    return housing_vs_development(wh.housing_facts, wh.daily_counts, wh.as_of, grain="day")
+    return wh.finish("housing_vs_development",
+                     housing_vs_development(wh.housing_facts, wh.daily_counts, wh.as_of, grain="day"))
 
 
 def housing_vs_development_month_grain(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     wh = _wh(spark, tables_dir, as_of)
-    return housing_vs_development(wh.housing_facts, wh.daily_counts, wh.as_of, grain="month")
+    return wh.finish("housing_vs_development_month",
+                     housing_vs_development(wh.housing_facts, wh.daily_counts, wh.as_of, grain="month"))
 
 
 def workforce_vs_development_monthly(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     wh = _wh(spark, tables_dir, as_of)
-    return workforce_vs_development(
+    return wh.finish("workforce_vs_development", workforce_vs_development(
         wh.calendar, wh.permit_bridge, wh.permit_facts, wh.planning_bridge,
         wh.workforce_facts, wh.as_of,
-    )
+    ))
 
 
 def top_planning_applicants(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return top_applicants(_wh(spark, tables_dir).applicants)
+    wh = _wh(spark, tables_dir)
+    return wh.finish("top_applicants", top_applicants(wh.applicants))
 
 
 def permits_by_turnaround_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return permits_by_turnaround(_wh(spark, tables_dir).permit_bridge)
+    wh = _wh(spark, tables_dir)
+    return wh.finish("permits_by_turnaround", permits_by_turnaround(wh.permit_bridge))
 
 
 def resolved_permit_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return resolved_permits(_wh(spark, tables_dir).permit_facts)
+    wh = _wh(spark, tables_dir)
+    return wh.finish("resolved_permits", resolved_permits(wh.permit_facts))

@@ -16,6 +16,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -560,10 +561,11 @@ class Warehouse:
 
     With ``materialize=True`` (the nightly load) each table is written once
     under a fresh run folder in ``spark.checkpoint.dir`` and read back, so
-    later tables and reports read the written copy. Otherwise tables stay
-    lazy and a report is one plan for Catalyst; surrogate keys are a
-    function of the data, so both ways give the same keys. ``write(name)``
-    writes one table on demand.
+    later tables and reports read the written copy. Otherwise each table is
+    persisted on first use for the rest of the job (a lost executor's
+    blocks are recomputed from lineage); surrogate keys are a function of
+    the data, so both ways give the same keys. ``write(name)`` writes one
+    table on demand.
     """
 
     def __init__(
@@ -583,6 +585,7 @@ class Warehouse:
         self.materialize = materialize
         self._run_dir = run_dir
         self.written: dict[str, str] = {}
+        self._persisted: list[DataFrame] = []
 
     @property
     def run_dir(self) -> str:
@@ -592,20 +595,36 @@ class Warehouse:
 
     def _write(self, name: str, df: DataFrame) -> DataFrame:
         if not self.materialize:
-            return df
+            kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+            self._persisted.append(kept)
+            return kept
         return self._save(name, df)
 
+    def release(self) -> None:
+        """Drop the tables this warehouse persisted."""
+        for df in self._persisted:
+            df.unpersist()
+        self._persisted.clear()
+
+    def finish(self, name: str, result: DataFrame) -> DataFrame:
+        """Write a job's result, release persisted tables, and return the written result."""
+        out = self._save(f"result_{name}", result)
+        self.release()
+        return out
+
     def _save(self, name: str, df: DataFrame) -> DataFrame:
         path = f"{self.run_dir}/{name}"
         self.written[name] = path
         return write_and_reload(df, path)
 
     def write(self, attribute: str, table_name: str | None = None) -> DataFrame:
-        """Write one table (by attribute name) and return the written copy."""
+        """Write one table (by attribute name), release persisted tables, return the written copy."""
         name = table_name or attribute
         if name in self.written:
             return self.spark.read.parquet(self.written[name])
-        return self._save(name, getattr(self, attribute))
+        out = self._save(name, getattr(self, attribute))
+        self.release()
+        return out
 
     def raw(self, name: str) -> DataFrame:
         return read_feed(self.spark, self.tables_dir, name)
