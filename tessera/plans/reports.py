@@ -20,43 +20,39 @@ REVIEW_TYPES = ["Commercial", "Residential 1/2", "Residential 3 or more"]
 
 
 def neighborhood_ranking(
-    bridge: DataFrame, facts: DataFrame, locations: DataFrame, review_types: list[str],
-    as_of: dt.date, count_col: str,
+    permit_days: DataFrame, attributes: DataFrame, review_types: list[str], as_of: dt.date, count_col: str,
 ) -> DataFrame:
     """Bridge rows of the last complete year per location-dimension neighborhood, ranked.
 
-    Counts are taken per location first, so the join to the location
-    dimension and the final grouping see one row per location.
+    ``permit_days`` are bridge rows (permit_number, processed_date);
+    ``attributes`` one row per permit with its review type and location.
+    Rows are counted per permit first, so the join sees one row per permit.
     """
     lo, hi = previous_years_window(as_of, 1)
-    rows = bridge.where(F.col("processed_date").between(lo, hi)).select("permit_id")
-    f = facts.where(
-        F.col("plan_review_type").isin(review_types) & F.col("location_id").isNotNull()
-    ).select("permit_id", "location_id")
-    per_location = rows.join(f, "permit_id").groupBy("location_id").agg(
+    per_permit = permit_days.where(F.col("processed_date").between(lo, hi)).groupBy("permit_number").agg(
         F.count(F.lit(1)).alias("n")
     )
-    per_hood = per_location.join(locations.select("location_id", "neighborhood"), "location_id")
-    counts = per_hood.groupBy("neighborhood").agg(F.sum("n").cast("bigint").alias(count_col))
+    f = attributes.where(F.col("plan_review_type").isin(review_types) & F.col("has_location")).select(
+        "permit_number", F.col("location_neighborhood").alias("neighborhood")
+    )
+    counts = per_permit.join(f, "permit_number").groupBy("neighborhood").agg(
+        F.sum("n").cast("bigint").alias(count_col)
+    )
     # One row per neighborhood: the ranking window sees the city's neighborhoods only.
     rank = F.rank().over(Window.orderBy(F.col(count_col).desc()))
     return counts.select("neighborhood", count_col, rank.cast("int").alias("neighborhood_rank"))
 
 
-def top_contractor_types(
-    bridge: DataFrame, facts: DataFrame, contractors: DataFrame, as_of: dt.date, n: int = 10
-) -> DataFrame:
+def top_contractor_types(permit_days: DataFrame, attributes: DataFrame, as_of: dt.date, n: int = 10) -> DataFrame:
     """Hires per (contractor type, review type) last year; top ``n`` ranks per review type."""
     lo, hi = previous_years_window(as_of, 1)
-    rows = bridge.where(F.col("processed_date").between(lo, hi)).select("permit_id")
-    f = facts.where(
-        F.col("contractor_id").isNotNull() & F.col("plan_review_type").isin(REVIEW_TYPES)
-    ).select("permit_id", "contractor_id", "plan_review_type")
-    per_contractor = rows.join(f, "permit_id").groupBy("contractor_id", "plan_review_type").agg(
+    per_permit = permit_days.where(F.col("processed_date").between(lo, hi)).groupBy("permit_number").agg(
         F.count(F.lit(1)).alias("n")
     )
-    typed = per_contractor.join(contractors.select("contractor_id", "contractor_type"), "contractor_id")
-    counts = typed.groupBy("contractor_type", "plan_review_type").agg(
+    f = attributes.where(F.col("has_contractor") & F.col("plan_review_type").isin(REVIEW_TYPES)).select(
+        "permit_number", "contractor_type", "plan_review_type"
+    )
+    counts = per_permit.join(f, "permit_number").groupBy("contractor_type", "plan_review_type").agg(
         F.sum("n").cast("bigint").alias("total_hires")
     )
     rank = F.rank().over(Window.partitionBy("plan_review_type").orderBy(F.col("total_hires").desc()))
@@ -66,7 +62,7 @@ def top_contractor_types(
 
 
 def housing_vs_development(
-    housing_facts: DataFrame, daily_counts: DataFrame, as_of: dt.date, grain: str = "day"
+    housing_rows: DataFrame, daily_counts: DataFrame, as_of: dt.date, grain: str = "day"
 ) -> DataFrame:
     """Two years of monthly housing figures beside development counts.
 
@@ -74,7 +70,7 @@ def housing_vs_development(
     report as first written); ``grain="month"`` sums the whole month.
     """
     lo, hi = previous_years_window(as_of, 2)
-    h = housing_facts.where(F.col("full_date").between(lo, hi))
+    h = housing_rows.where(F.col("full_date").between(lo, hi))
     if grain == "day":
         c = daily_counts.select("date_id", "total_permits", "total_planning_permits")
         joined = h.join(c, "date_id", "left")
@@ -95,33 +91,32 @@ def housing_vs_development(
 
 
 def workforce_vs_development(
-    calendar: DataFrame, permit_bridge: DataFrame, permit_facts: DataFrame,
-    planning_bridge: DataFrame, workforce_facts: DataFrame, as_of: dt.date,
-    planning_filter=None,
+    calendar: DataFrame, permit_days: DataFrame, attributes: DataFrame, planning_days: DataFrame,
+    workforce_rows: DataFrame, as_of: dt.date, planning_filter=None,
 ) -> DataFrame:
     """Monthly commercial permits plus planning applications beside the workforce total.
 
     Per day, commercial permit bridge rows and planning bridge rows are
     stacked and summed (a day with neither is NULL, not 0). Days are joined
-    to the workforce facts pinned to them, so the first day's count repeats
+    to the workforce rows pinned to them, so the first day's count repeats
     once per workforce row of the month. ``planning_filter`` optionally
     restricts the planning rows counted.
     """
     lo, hi = previous_years_window(as_of, 2)
-    commercial = permit_facts.where(F.col("plan_review_type") == "Commercial").select("permit_id")
+    commercial = attributes.where(F.col("plan_review_type") == "Commercial").select("permit_number")
     p = (
-        permit_bridge.where(F.col("processed_date_id").isNotNull())
-        .join(commercial, "permit_id", "left_semi")
+        permit_days.where(F.col("processed_date_id").isNotNull())
+        .join(commercial, "permit_number", "left_semi")
         .groupBy(F.col("processed_date_id").alias("date_id"))
         .agg(F.count(F.lit(1)).alias("c"))
     )
-    pb = planning_bridge.where(F.col("application_date_id").isNotNull())
+    pb = planning_days.where(F.col("application_date_id").isNotNull())
     if planning_filter is not None:
         pb = pb.where(planning_filter)
     q = pb.groupBy(F.col("application_date_id").alias("date_id")).agg(F.count(F.lit(1)).alias("c"))
     daily = p.unionByName(q).groupBy("date_id").agg(F.sum("c").alias("c"))
     days = calendar.where(F.col("full_date").between(lo, hi)).select("date_id", "year_month")
-    w = workforce_facts.select("date_id", "total_workforce")
+    w = workforce_rows.select("date_id", "total_workforce")
     rows = days.join(w, "date_id", "left").join(daily, "date_id", "left")
     return rows.groupBy("year_month").agg(
         F.sum("c").cast("bigint").alias("total_commercial_apps"),
@@ -236,42 +231,39 @@ def load_workforce_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
 def commercial_neighborhood_ranking(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     wh = _wh(spark, tables_dir, as_of)
     return wh.finish("commercial_neighborhood_ranking", neighborhood_ranking(
-        wh.permit_bridge, wh.permit_facts, wh.locations, COMMERCIAL, wh.as_of,
-        "total_commercial_applications",
+        wh.permit_days, wh.report_attributes, COMMERCIAL, wh.as_of, "total_commercial_applications",
     ))
 
 
 def residential_neighborhood_ranking(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     wh = _wh(spark, tables_dir, as_of)
     return wh.finish("residential_neighborhood_ranking", neighborhood_ranking(
-        wh.permit_bridge, wh.permit_facts, wh.locations, RESIDENTIAL, wh.as_of,
-        "total_residential_applications",
+        wh.permit_days, wh.report_attributes, RESIDENTIAL, wh.as_of, "total_residential_applications",
     ))
 
 
 def top_contractor_types_by_review(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     wh = _wh(spark, tables_dir, as_of)
     return wh.finish("top_contractor_types",
-                     top_contractor_types(wh.permit_bridge, wh.permit_facts, wh.contractors, wh.as_of))
+                     top_contractor_types(wh.permit_days, wh.report_attributes, wh.as_of))
 
 
 def housing_vs_development_monthly(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     wh = _wh(spark, tables_dir, as_of)
     return wh.finish("housing_vs_development",
-                     housing_vs_development(wh.housing_facts, wh.daily_counts, wh.as_of, grain="day"))
+                     housing_vs_development(wh.housing_rows, wh.report_daily_counts, wh.as_of, grain="day"))
 
 
 def housing_vs_development_month_grain(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     wh = _wh(spark, tables_dir, as_of)
     return wh.finish("housing_vs_development_month",
-                     housing_vs_development(wh.housing_facts, wh.daily_counts, wh.as_of, grain="month"))
+                     housing_vs_development(wh.housing_rows, wh.report_daily_counts, wh.as_of, grain="month"))
 
 
 def workforce_vs_development_monthly(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     wh = _wh(spark, tables_dir, as_of)
     return wh.finish("workforce_vs_development", workforce_vs_development(
-        wh.calendar, wh.permit_bridge, wh.permit_facts, wh.planning_bridge,
-        wh.workforce_facts, wh.as_of,
+        wh.calendar, wh.permit_days, wh.report_attributes, wh.planning_days, wh.workforce_rows, wh.as_of,
     ))
 
 

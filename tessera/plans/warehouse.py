@@ -180,8 +180,8 @@ def date_dimension(
 
 # ------------------------------------------------------------- dimensions
 
-def location_dimension(sp: DataFrame, existing: DataFrame | None = None) -> DataFrame:
-    """One row per (parcel, address); tuples with a NULL part are never merged."""
+def location_rows(sp: DataFrame) -> DataFrame:
+    """Location tuples: one per (parcel, address), tuples with a NULL part never merged."""
     tuples = sp.select(
         F.nullif(F.trim("commissioner_district"), F.lit("")).try_cast("int").alias(
             "commissioner_district"
@@ -197,7 +197,12 @@ def location_dimension(sp: DataFrame, existing: DataFrame | None = None) -> Data
         ["parcel_number", "address"],
         ["commissioner_district", "mainstreet_district", "neighborhood"],
     )
-    rows = merged.unionByName(tuples.where(~complete))
+    return merged.unionByName(tuples.where(~complete))
+
+
+def location_dimension(sp: DataFrame, existing: DataFrame | None = None) -> DataFrame:
+    """The location dimension: location tuples with unique, never reused ids."""
+    rows = location_rows(sp)
     order = ["parcel_number", "address", "commissioner_district", "mainstreet_district", "neighborhood"]
     if existing is not None:
         start = existing.agg(F.coalesce(F.max("location_id"), F.lit(0)) + 1).first()[0]
@@ -343,15 +348,20 @@ PERMIT_FACT_COLUMNS = [
 
 
 def location_by_address(locations: DataFrame) -> DataFrame:
-    """One location per address: smallest parcel (NULL last), then the other attributes."""
-    return first_per_key(
-        locations.where(F.col("address").isNotNull()).select(
-            "address", "parcel_number", "commissioner_district", "mainstreet_district",
-            "neighborhood", "location_id",
-        ),
-        ["address"],
-        ["parcel_number", "commissioner_district", "mainstreet_district", "neighborhood", "location_id"],
-    ).select(F.col("address").alias("_loc_address"), F.col("location_id"))
+    """One location per address: smallest parcel (NULL last), then the other attributes.
+
+    Returns (_loc_address, location_id, location_neighborhood); location_id
+    is NULL when the input rows carry no ids.
+    """
+    cols = ["address", "parcel_number", "commissioner_district", "mainstreet_district", "neighborhood"]
+    has_id = "location_id" in locations.columns
+    rows = locations.where(F.col("address").isNotNull()).select(
+        *cols, F.col("location_id") if has_id else F.lit(None).cast("bigint").alias("location_id")
+    )
+    return first_per_key(rows, ["address"], [*cols[1:], "location_id"]).select(
+        F.col("address").alias("_loc_address"), "location_id",
+        F.col("neighborhood").alias("location_neighborhood"),
+    )
 
 
 def normalized_name(c) -> F.Column:
@@ -384,6 +394,7 @@ def permit_fact(sp: DataFrame, locations: DataFrame, applicants: DataFrame,
         ["contractor_address", "contractor_id"],
     ).select(F.col("contractor_co").alias("_con_name"), "contractor_id")
 
+    loc = loc.select("_loc_address", "location_id")
     f = (
         first.join(loc, first["permit_address"] == loc["_loc_address"], "left")
         .join(app, normalized_name(first["property_owner_name"]) == app["_owner_key"], "left")
@@ -411,7 +422,7 @@ PLANNING_FACT_COLUMNS = [
 def planning_fact(sl: DataFrame, locations: DataFrame, applicants: DataFrame) -> DataFrame:
     """One row per staged application number with applicant (exact name) and location keys."""
     first = first_per_key(sl, ["application_number"], PLANNING_STAGE_COLUMNS[1:])
-    loc = location_by_address(locations)
+    loc = location_by_address(locations).select("_loc_address", "location_id")
     app = first_per_key(
         applicants.where(F.col("property_owner_name").isNotNull()).select(
             "property_owner_name", "applicant_address", "parcel_number", "applicant_id"
@@ -435,6 +446,68 @@ def planning_fact(sl: DataFrame, locations: DataFrame, applicants: DataFrame) ->
     )
 
 
+def contractor_types(contractors: DataFrame) -> DataFrame:
+    """One type per contractor name, as the fact's contractor lookup resolves it."""
+    return first_per_key(
+        contractors.where(F.col("contractor_co").isNotNull()).select(
+            "contractor_co", "contractor_address", "contractor_type"
+        ),
+        ["contractor_co"],
+        ["contractor_address", "contractor_type"],
+    ).select(F.col("contractor_co").alias("contractor_name"), "contractor_type",
+             F.lit(True).alias("has_contractor"))
+
+
+def permit_report_attributes(sp: DataFrame, contractors: DataFrame) -> DataFrame:
+    """Per staged permit number, what the reports read from the fact and its dimensions.
+
+    (permit_number, plan_review_type, has_location, location_neighborhood,
+    contractor_type): the same row choice and lookups as ``permit_fact``, by
+    natural keys, so no surrogate key is needed. ``contractors`` is the
+    classified contractor dimension (ids not needed).
+    """
+    first = first_per_key(sp, ["permit_number"], PERMIT_STAGE_COLUMNS[1:]).select(
+        "permit_number", "plan_review_type", "permit_address", "contractor_name"
+    )
+    loc = location_by_address(location_rows(sp))
+    types = contractor_types(contractors)
+    f = first.join(loc, first["permit_address"] == loc["_loc_address"], "left").join(
+        types, "contractor_name", "left"
+    )
+    return f.select(
+        "permit_number", "plan_review_type", F.col("_loc_address").isNotNull().alias("has_location"),
+        "location_neighborhood", F.coalesce("has_contractor", F.lit(False)).alias("has_contractor"),
+        "contractor_type",
+    )
+
+
+def fact_report_attributes(facts: DataFrame, locations: DataFrame, contractors: DataFrame) -> DataFrame:
+    """The same attributes read from a loaded fact and its dimensions by surrogate keys."""
+    loc = locations.select("location_id", F.col("neighborhood").alias("location_neighborhood"))
+    con = contractors.select("contractor_id", "contractor_type")
+    return facts.join(loc, "location_id", "left").join(con, "contractor_id", "left").select(
+        "permit_number", "plan_review_type", F.col("location_id").isNotNull().alias("has_location"),
+        "location_neighborhood", F.col("contractor_id").isNotNull().alias("has_contractor"), "contractor_type",
+    )
+
+
+def permit_day_rows(sp: DataFrame) -> DataFrame:
+    """Bridge rows without surrogate keys: permit number and processed date (with its key)."""
+    p = F.col("processed_date")
+    return sp.select("permit_number", p.alias("processed_date"), calendar_date_id(p).alias("processed_date_id"))
+
+
+def planning_day_rows(sl: DataFrame) -> DataFrame:
+    """Planning bridge rows without surrogate keys: application date and its key."""
+    d = F.col("application_date")
+    return sl.select(d.alias("application_date"), calendar_date_id(d).alias("application_date_id"))
+
+
+def pinned_monthly(monthly: DataFrame, value_cols) -> DataFrame:
+    """Monthly rows pinned to the first day of their calendar month, without ids."""
+    return _month_start(monthly).select("date_id", "full_date", *value_cols)
+
+
 # ---------------------------------------------------------------- bridges
 
 PERMIT_BRIDGE_COLUMNS = [
@@ -719,6 +792,51 @@ class Warehouse:
             counts_by_location(self.locations, self.permit_facts, self.planning_facts),
         )
 
+    @cached_property
+    def contractors_for_reports(self) -> DataFrame:
+        """Classified contractors; without ids when the warehouse is not written."""
+        if self.materialize:
+            return self.contractors
+        rows = open_permit_counts(self.permit_staging).select(
+            "contractor_co", F.lit(DEFAULT_CONTRACTOR_TYPE).alias("contractor_type"), "contractor_address"
+        )
+        return classify_contractors(rows, self.permit_staging)
+
+    @cached_property
+    def report_attributes(self) -> DataFrame:
+        """Per-permit attributes the reports read (see ``permit_report_attributes``)."""
+        if self.materialize:
+            return fact_report_attributes(self.permit_facts, self.locations, self.contractors)
+        return self._write("report_attributes",
+                           permit_report_attributes(self.permit_staging, self.contractors_for_reports))
+
+    @property
+    def permit_days(self) -> DataFrame:
+        return self.permit_bridge if self.materialize else permit_day_rows(self.permit_staging)
+
+    @property
+    def planning_days(self) -> DataFrame:
+        return self.planning_bridge if self.materialize else planning_day_rows(self.planning_staging)
+
+    @cached_property
+    def report_daily_counts(self) -> DataFrame:
+        if self.materialize:
+            return self.daily_counts
+        return self._write("report_daily_counts",
+                           counts_by_date(self.calendar, self.permit_days, self.planning_days))
+
+    @property
+    def housing_rows(self) -> DataFrame:
+        if self.materialize:
+            return self.housing_facts
+        return pinned_monthly(self.housing_staging, ["homes_for_sale", "median_sale_price", "num_homes_sold"])
+
+    @property
+    def workforce_rows(self) -> DataFrame:
+        if self.materialize:
+            return self.workforce_facts
+        return pinned_monthly(self.workforce_staging, ["total_workforce"])
+
     @cached_property
     def housing_facts(self) -> DataFrame:
         return self._write("housing_fact", housing_fact(self.housing_staging))

@@ -42,7 +42,10 @@ def test_repeated_staged_row_counts_twice_in_ranking_once_per_location(spark):
     con = wh.contractor_dimension(sp, dt.date(2024, 4, 10))
     fact = wh.permit_fact(sp, loc, app, con)
     bridge = wh.permit_date_bridge(sp, fact)
-    rank = reports.neighborhood_ranking(bridge, fact, loc, ["Commercial"], dt.date(2024, 4, 10), "n").collect()
+    attrs = wh.fact_report_attributes(fact, loc, con)
+    rank = reports.neighborhood_ranking(bridge, attrs, ["Commercial"], dt.date(2024, 4, 10), "n").collect()
+    lean = wh.permit_report_attributes(sp, con)
+    assert reports.neighborhood_ranking(bridge, lean, ["Commercial"], dt.date(2024, 4, 10), "n").collect() == rank
     assert [(r["neighborhood"], r["n"], r["neighborhood_rank"]) for r in rank] == [("NORTH", 2, 1)]
     counts = wh.counts_by_location(loc, fact, fact.limit(0)).collect()
     assert [r["total_permits"] for r in counts] == [1]
@@ -86,3 +89,13 @@ def test_month_names_pin_to_calendar(spark):
         "year int, month string, total_workforce int")
     got = sorted((r["full_date"], r["total_workforce"]) for r in wh.workforce_fact(df).collect())
     assert got == [(dt.date(2020, 3, 1), 5), (dt.date(2024, 12, 1), 8)]
+
+
+def test_report_attributes_agree(spark, sf001):
+    """Attributes read through the loaded fact and dimensions equal those read from staging."""
+    full = wh.Warehouse(spark, sf001, materialize=True)
+    lean = wh.Warehouse(spark, sf001)
+    a = full.report_attributes
+    b = lean.report_attributes
+    assert a.count() == b.count()
+    assert a.exceptAll(b.select(*a.columns)).count() == 0
