@@ -807,8 +807,7 @@ class Warehouse:
         """Per-permit attributes the reports read (see ``permit_report_attributes``)."""
         if self.materialize:
             return fact_report_attributes(self.permit_facts, self.locations, self.contractors)
-        return self._write("report_attributes",
-                           permit_report_attributes(self.permit_staging, self.contractors_for_reports))
+        return permit_report_attributes(self.permit_staging, self.contractors_for_reports)
 
     @property
     def permit_days(self) -> DataFrame:
@@ -822,8 +821,7 @@ class Warehouse:
     def report_daily_counts(self) -> DataFrame:
         if self.materialize:
             return self.daily_counts
-        return self._write("report_daily_counts",
-                           counts_by_date(self.calendar, self.permit_days, self.planning_days))
+        return counts_by_date(self.calendar, self.permit_days, self.planning_days)
 
     @property
     def housing_rows(self) -> DataFrame:
