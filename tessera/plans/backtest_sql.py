@@ -110,3 +110,61 @@ WHERE r.split = 'test'
 
 PREDICT_NEXT_DIRECTION_SQL = _predictions(False)
 PREDICT_NEXT_DIRECTION_TRAIN_ONLY_SQL = _predictions(True)
+
+ENSEMBLE_DIRECTION_VOTE_SQL = f"""
+SELECT ticker, trade_date,
+       CASE WHEN row_number() OVER (PARTITION BY ticker ORDER BY trade_date) = 1 THEN NULL
+            WHEN (CASE WHEN w2 = '+' THEN 1 ELSE 0 END) + (CASE WHEN w3 = '+' THEN 1 ELSE 0 END) >= 2 THEN '+'
+            ELSE '-' END AS ensemble
+FROM ({PREDICT_NEXT_DIRECTION_SQL})
+"""
+
+_VOTED_SQL = f"""
+SELECT p.*, e.ensemble FROM ({PREDICT_NEXT_DIRECTION_SQL}) p
+JOIN ({ENSEMBLE_DIRECTION_VOTE_SQL}) e ON e.ticker = p.ticker AND e.trade_date = p.trade_date
+"""
+
+SCORE_DIRECTION_PREDICTIONS_SQL = f"""
+WITH v AS ({_VOTED_SQL}),
+long AS (
+  SELECT ticker, direction, 'w2' AS predictor, w2 AS pred FROM v
+  UNION ALL SELECT ticker, direction, 'w3', w3 FROM v
+  UNION ALL SELECT ticker, direction, 'w4', w4 FROM v
+  UNION ALL SELECT ticker, direction, 'ensemble', ensemble FROM v
+),
+c AS (
+  SELECT ticker, predictor,
+         count(*) FILTER (WHERE pred = '+' AND direction = '+') AS tp,
+         count(*) FILTER (WHERE pred = '+' AND direction = '-') AS fp,
+         count(*) FILTER (WHERE pred = '-' AND direction = '-') AS tn,
+         count(*) FILTER (WHERE pred = '-' AND direction = '+') AS fn,
+         count(*) AS n
+  FROM long GROUP BY ticker, predictor
+)
+SELECT ticker, predictor, tp::BIGINT AS tp, fp::BIGINT AS fp, tn::BIGINT AS tn, fn::BIGINT AS fn,
+       (tp + tn) * 100.0 / n AS accuracy,
+       CASE WHEN tp + fp > 0 THEN tp * 100.0 / (tp + fp) END AS precision_pos,
+       CASE WHEN tn + fn > 0 THEN tn * 100.0 / (tn + fn) END AS precision_neg,
+       CASE WHEN tp + fn > 0 THEN tp * 100.0 / (tp + fn) END AS tpr,
+       CASE WHEN tn + fp > 0 THEN tn * 100.0 / (tn + fp) END AS tnr
+FROM c
+"""
+
+SIGNAL_STRATEGY_EQUITY_SQL = f"""
+WITH v AS ({_VOTED_SQL}),
+r AS (SELECT ticker, trade_date, daily_return FROM ({SERIES_SQL}) WHERE split = 'test'),
+long AS (
+  SELECT v.ticker, v.trade_date, r.daily_return, s.strategy,
+         CASE s.strategy WHEN 'w2' THEN v.w2 WHEN 'w3' THEN v.w3 WHEN 'w4' THEN v.w4 ELSE v.ensemble END AS signal
+  FROM v JOIN r ON r.ticker = v.ticker AND r.trade_date = v.trade_date,
+       (VALUES ('w2'), ('w3'), ('w4'), ('ensemble')) s(strategy)
+)
+SELECT ticker, strategy, trade_date,
+       100.0 * product(f) OVER (PARTITION BY ticker, strategy ORDER BY trade_date
+                                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS equity
+FROM (
+  SELECT *, CASE WHEN row_number() OVER (PARTITION BY ticker, strategy ORDER BY trade_date) = 1 THEN 1.0
+                 WHEN signal = '+' AND daily_return IS NOT NULL AND NOT isnan(daily_return) THEN 1.0 + daily_return
+                 ELSE 1.0 END AS f
+  FROM long)
+"""

@@ -228,3 +228,48 @@ by_key AS (
 SELECT f.permit_number, b.o AS applicant_name, f.plan_review_type, f.application_status AS permit_status
 FROM fact f JOIN by_key b ON b.k = upper(trim(f.property_owner_name))
 """
+
+# Applicant dimension rows without ids: permit keys first, then planning keys absent from them.
+_APPLICANT_ROWS_SQL = """
+pk AS (
+  SELECT property_owner_name AS o, permit_address AS a, parcel_number AS p FROM sp
+  WHERE property_owner_name IS NOT NULL AND permit_address IS NOT NULL AND parcel_number IS NOT NULL
+  GROUP BY 1, 2, 3
+),
+plan_counts AS (
+  SELECT applicant AS o, address AS a, count(*) AS n FROM sl
+  WHERE applicant IS NOT NULL AND address IS NOT NULL GROUP BY 1, 2
+),
+applicants AS (
+  SELECT o, a, p, CAST(NULL AS BIGINT) AS n FROM pk
+  UNION ALL
+  SELECT property_owner_name, permit_address, parcel_number, NULL FROM sp
+  WHERE property_owner_name IS NULL OR permit_address IS NULL OR parcel_number IS NULL
+  UNION ALL
+  SELECT k.o, k.a, k.p, coalesce(c.n, 0) FROM (
+    SELECT DISTINCT applicant AS o, address AS a, parcel_name AS p FROM sl
+    WHERE applicant IS NOT NULL AND address IS NOT NULL AND parcel_name IS NOT NULL
+      AND NOT EXISTS (SELECT 1 FROM pk WHERE pk.o = sl.applicant AND pk.a = sl.address AND pk.p = sl.parcel_name)
+  ) k LEFT JOIN plan_counts c ON c.o = k.o AND c.a = k.a
+  UNION ALL
+  SELECT l.applicant, l.address, l.parcel_name, coalesce(c.n, 0) FROM sl l
+  LEFT JOIN plan_counts c ON c.o = l.applicant AND c.a = l.address
+  WHERE l.applicant IS NULL OR l.address IS NULL OR l.parcel_name IS NULL
+)
+"""
+
+TOP_PLANNING_APPLICANTS_SQL = f"""
+WITH {WAREHOUSE_CTES_SQL}, {_APPLICANT_ROWS_SQL}
+SELECT (row_number() OVER (ORDER BY n DESC NULLS LAST, o ASC NULLS LAST, a ASC NULLS LAST, p ASC NULLS LAST))::INTEGER AS position,
+       o AS property_owner_name, a AS applicant_address, p AS parcel_number, n AS curr_plan_permits
+FROM applicants
+ORDER BY n DESC NULLS LAST, o ASC NULLS LAST, a ASC NULLS LAST, p ASC NULLS LAST
+LIMIT 10
+"""
+
+PROPAGATE_OWNER_NAME_CHANGES_SQL = f"""
+WITH resolved AS ({RESOLVED_PERMIT_FACTS_SQL}),
+{WAREHOUSE_CTES_SQL}
+SELECT f.permit_number, upper(trim(r.applicant_name)) AS applicant_name
+FROM fact f LEFT JOIN resolved r ON r.permit_number = f.permit_number
+"""

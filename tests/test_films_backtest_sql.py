@@ -25,6 +25,9 @@ CASES = [
     (backtest.buy_and_hold_equity, bsql.BUY_AND_HOLD_EQUITY_SQL),
     (backtest.predict_next_direction, bsql.PREDICT_NEXT_DIRECTION_SQL),
     (backtest.predict_next_direction_train_only, bsql.PREDICT_NEXT_DIRECTION_TRAIN_ONLY_SQL),
+    (backtest.ensemble_direction_vote, bsql.ENSEMBLE_DIRECTION_VOTE_SQL),
+    (backtest.score_direction_predictions, bsql.SCORE_DIRECTION_PREDICTIONS_SQL),
+    (backtest.signal_strategy_equity, bsql.SIGNAL_STRATEGY_EQUITY_SQL),
 ]
 
 
