@@ -26,28 +26,32 @@ def to_long(df: DataFrame, cols: Sequence[str], keep: Sequence[str] = ()) -> Dat
 def describe(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """count, mean, sample SD, min, linear-interpolated quartiles and max per column.
 
-    Quartiles are exact (``percentile`` interpolates at (n-1)p of the sorted
-    non-null values); SD is NULL below two values.
+    Quartiles are exact, interpolated at (n-1)p of the sorted non-null
+    values, from the bucketed selection of ``exact_quantiles`` (no column's
+    values are held in one task); SD is NULL below two values.
     """
+    from tessera.operators.quantiles import exact_quantiles
+
     long = to_long(df, cols).where(F.col("value").isNotNull())
     agg = long.groupBy("column").agg(
         F.count("value").alias("count"),
         F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("std"),
         F.min("value").alias("min"),
-        F.percentile("value", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("_q"),
         F.max("value").alias("max"),
     )
+    q = exact_quantiles(long, ["column"], "value", [0.25, 0.5, 0.75]).groupBy("column").agg(
+        *[F.max(F.when(F.col("p") == p, F.col("quantile"))).alias(name)
+          for p, name in ((0.25, "q25"), (0.5, "q50"), (0.75, "q75"))]
+    )
     names = df.sparkSession.createDataFrame([(c, i) for i, c in enumerate(cols)], "column string, _i int")
-    full = names.join(agg, "column", "left")
+    full = names.join(agg, "column", "left").join(q, "column", "left")
     return full.orderBy("_i").select(
         "column",
         F.coalesce("count", F.lit(0)).cast("bigint").alias("count"),
         "mean",
         F.when(F.col("count") >= 2, F.col("std")).alias("std"),
-        "min",
-        F.col("_q")[0].alias("q25"), F.col("_q")[1].alias("q50"), F.col("_q")[2].alias("q75"),
-        "max",
+        "min", "q25", "q50", "q75", "max",
     )
 
 

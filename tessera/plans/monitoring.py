@@ -17,24 +17,33 @@ from tessera.sources.feeds import read_feed
 
 def _days_per_permit(wh: Warehouse) -> DataFrame:
     """One days-to-issue value per permit number with the fact's attributes."""
-    days = wh.permit_bridge.groupBy("permit_number").agg(F.min("permit_days_to_issue").alias("days"))
-    return wh.permit_facts.select("permit_number", "app_type", "plan_review_type", "neighborhood").join(
+    days = wh.permit_days.groupBy("permit_number").agg(F.min("permit_days_to_issue").alias("days"))
+    return wh.report_attributes.select("permit_number", "app_type", "plan_review_type", "neighborhood").join(
         days, "permit_number", "left"
     )
 
 
 def permit_turnaround_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Permits, issued permits, mean, median and 90th percentile of days to issue per type."""
+    from tessera.operators.quantiles import exact_quantiles
+
     wh = Warehouse(spark, tables_dir)
-    per = _days_per_permit(wh)
+    per = wh._write("turnaround_days", _days_per_permit(wh))
     d = F.col("days")
-    return wh.finish("turnaround_by_type", per.groupBy("app_type", "plan_review_type").agg(
+    keys = ["app_type", "plan_review_type"]
+    base = per.groupBy(*keys).agg(
         F.count(F.lit(1)).cast("bigint").alias("permits"),
         F.count(d).cast("bigint").alias("issued"),
         F.avg(d).alias("mean_days"),
-        F.percentile(d, F.lit(0.5)).alias("median_days"),
-        F.percentile(d, F.lit(0.9)).alias("p90_days"),
-    ))
+    )
+    q = exact_quantiles(per, keys, "days", [0.5, 0.9]).groupBy(*keys).agg(
+        F.max(F.when(F.col("p") == 0.5, F.col("quantile"))).alias("median_days"),
+        F.max(F.when(F.col("p") == 0.9, F.col("quantile"))).alias("p90_days"),
+    )
+    joined = base.join(q, [base[k].eqNullSafe(q[k]) for k in keys], "left").select(
+        *[base[k] for k in keys], "permits", "issued", "mean_days", "median_days", "p90_days"
+    )
+    return wh.finish("turnaround_by_type", joined)
 
 
 def approx_turnaround_quantiles(spark: SparkSession, tables_dir: str, accuracy: int = 10000) -> DataFrame:
@@ -100,10 +109,10 @@ def duplicate_permit_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def monthly_permit_cost_by_neighborhood(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Facts, costed facts and total estimated cost per neighborhood and processing month."""
     wh = Warehouse(spark, tables_dir)
-    months = wh.permit_bridge.groupBy("permit_number").agg(
+    months = wh.permit_days.groupBy("permit_number").agg(
         F.date_format(F.min("processed_date"), "yyyy-MM").alias("year_month")
     )
-    facts = wh.permit_facts.select("permit_number", "neighborhood", "est_cost").join(months, "permit_number")
+    facts = wh.report_attributes.select("permit_number", "neighborhood", "est_cost").join(months, "permit_number")
     c = F.col("est_cost")
     return wh.finish("monthly_cost", facts.groupBy("neighborhood", "year_month").agg(
         F.count(F.lit(1)).cast("bigint").alias("permits"),

@@ -467,7 +467,8 @@ def permit_report_attributes(sp: DataFrame, contractors: DataFrame) -> DataFrame
     classified contractor dimension (ids not needed).
     """
     first = first_per_key(sp, ["permit_number"], PERMIT_STAGE_COLUMNS[1:]).select(
-        "permit_number", "plan_review_type", "permit_address", "contractor_name"
+        "permit_number", "plan_review_type", "permit_address", "contractor_name",
+        F.col("application_type").alias("app_type"), "neighborhood", F.col("estimated_cost").alias("est_cost"),
     )
     loc = location_by_address(location_rows(sp))
     types = contractor_types(contractors)
@@ -477,7 +478,7 @@ def permit_report_attributes(sp: DataFrame, contractors: DataFrame) -> DataFrame
     return f.select(
         "permit_number", "plan_review_type", F.col("_loc_address").isNotNull().alias("has_location"),
         "location_neighborhood", F.coalesce("has_contractor", F.lit(False)).alias("has_contractor"),
-        "contractor_type",
+        "contractor_type", "app_type", "neighborhood", "est_cost",
     )
 
 
@@ -488,13 +489,18 @@ def fact_report_attributes(facts: DataFrame, locations: DataFrame, contractors:
     return facts.join(loc, "location_id", "left").join(con, "contractor_id", "left").select(
         "permit_number", "plan_review_type", F.col("location_id").isNotNull().alias("has_location"),
         "location_neighborhood", F.col("contractor_id").isNotNull().alias("has_contractor"), "contractor_type",
+        "app_type", "neighborhood", "est_cost",
     )
 
 
 def permit_day_rows(sp: DataFrame) -> DataFrame:
-    """Bridge rows without surrogate keys: permit number and processed date (with its key)."""
+    """Bridge rows without surrogate keys: permit number, dates, processed-date key, days to issue."""
     p = F.col("processed_date")
-    return sp.select("permit_number", p.alias("processed_date"), calendar_date_id(p).alias("processed_date_id"))
+    i = F.col("issue_permit_date")
+    return sp.select(
+        "permit_number", p.alias("processed_date"), calendar_date_id(p).alias("processed_date_id"),
+        i.alias("issue_date"), F.datediff(i, p).cast("int").alias("permit_days_to_issue"),
+    )
 
 
 def planning_day_rows(sl: DataFrame) -> DataFrame:
