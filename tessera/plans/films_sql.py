@@ -11,7 +11,7 @@ FROM (
 """
 
 FILM_SCORE_HISTOGRAM_SQL = """
-WITH bins AS (SELECT b::INTEGER AS bin, (b - 1) * 10.0 AS lower, b * 10.0 AS upper FROM range(1, 11) t(b)),
+WITH bins AS (SELECT b::INTEGER AS bin, ((b - 1) * 10)::DOUBLE AS lower, (b * 10)::DOUBLE AS upper FROM range(1, 11) t(b)),
 hits AS (
   SELECT greatest(ceil(rotten_tomatoes / 10.0), 1)::INTEGER AS bin, count(*) AS n FROM game_films
   WHERE rotten_tomatoes BETWEEN 0 AND 100 GROUP BY 1
