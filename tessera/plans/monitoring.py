@@ -178,3 +178,36 @@ def permit_feed_quarantine(spark: SparkSession, tables_dir: str, out_dir: str |
     clean_p.write.parquet(f"{out_dir}/clean_permit_applications")
     clean_l.write.parquet(f"{out_dir}/clean_planning_applications")
     return write_and_reload(bad, f"{out_dir}/quarantine")
+
+
+def planning_approval_turnaround(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days from application to approval per planning application type.
+
+    One value per staged application number (its row as chosen for the
+    planning fact); the type is the number's letter prefix. Counts all
+    applications and approved ones; mean, median and 90th percentile over
+    approved ones (exact, interpolated at (n-1)p).
+    """
+    from tessera.operators.quantiles import exact_quantiles
+    from tessera.plans.warehouse import PLANNING_STAGE_COLUMNS
+
+    wh = Warehouse(spark, tables_dir)
+    first = first_per_key(wh.planning_staging, ["application_number"], PLANNING_STAGE_COLUMNS[1:])
+    per = first.select(
+        F.regexp_extract("application_number", r"^([A-Za-z]+)", 1).alias("application_type"),
+        F.datediff("approval_date", "application_date").alias("days"),
+    )
+    per = wh._write("approval_days", per)
+    d = F.col("days")
+    base = per.groupBy("application_type").agg(
+        F.count(F.lit(1)).cast("bigint").alias("applications"),
+        F.count(d).cast("bigint").alias("approved"),
+        F.avg(d).alias("mean_days"),
+    )
+    q = exact_quantiles(per, ["application_type"], "days", [0.5, 0.9]).groupBy("application_type").agg(
+        F.max(F.when(F.col("p") == 0.5, F.col("quantile"))).alias("median_days"),
+        F.max(F.when(F.col("p") == 0.9, F.col("quantile"))).alias("p90_days"),
+    )
+    return wh.finish("approval_turnaround", base.join(q, "application_type", "left").select(
+        "application_type", "applications", "approved", "mean_days", "median_days", "p90_days"
+    ))

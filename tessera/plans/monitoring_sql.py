@@ -102,3 +102,23 @@ per_day AS (
 SELECT p.export_date, p.row_count, p.distinct_permits, coalesce(n.n, 0)::BIGINT AS new_permits
 FROM per_day p LEFT JOIN new_per_day n ON n.d = p.export_date
 """
+
+PLANNING_APPROVAL_TURNAROUND_SQL = f"""
+WITH {WAREHOUSE_CTES_SQL},
+apps AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY application_number ORDER BY application_name NULLS LAST,
+        applicant NULLS LAST, address NULLS LAST, parcel_name NULLS LAST, commissioner_district NULLS LAST,
+        mainstreet_district NULLS LAST, application_description NULLS LAST, neighborhood NULLS LAST,
+        application_status NULLS LAST, application_date NULLS LAST, approval_date NULLS LAST,
+        last_action_date NULLS LAST) AS r FROM sl) WHERE r = 1
+),
+per AS (
+  SELECT regexp_extract(application_number, '^([A-Za-z]+)', 1) AS application_type,
+         (approval_date - application_date)::INTEGER AS days FROM apps
+)
+SELECT application_type, count(*)::BIGINT AS applications, count(days)::BIGINT AS approved,
+       avg(days) AS mean_days, quantile_cont(days::DOUBLE, 0.5) AS median_days,
+       quantile_cont(days::DOUBLE, 0.9) AS p90_days
+FROM per GROUP BY application_type
+"""

@@ -24,6 +24,7 @@ CASES = [
     (current_state.permit_current_state_merge, msql.PERMIT_CURRENT_STATE_MERGE_SQL),
     (current_state.planning_current_state_merge, msql.PLANNING_CURRENT_STATE_MERGE_SQL),
     (export_volume.permit_export_daily_volume, msql.PERMIT_EXPORT_DAILY_VOLUME_SQL),
+    (monitoring.planning_approval_turnaround, msql.PLANNING_APPROVAL_TURNAROUND_SQL),
 ]
 
 
