@@ -59,12 +59,23 @@ def _select_ranks(x: DataFrame, keys: list[str], ranks: DataFrame, max_sort: int
     return constant.unionByName(back.select(*keys, "_r", "_v"))
 
 
+def linear_position(n, p):
+    """0-based position (n-1)p: linear interpolation between order statistics."""
+    return (n - 1) * p
+
+
+def box_plot_position(n, p):
+    """0-based position of the 1-based rule np + 0.5, clamped to the sample."""
+    return F.least(F.greatest(n * p - 0.5, F.lit(0.0)), (n - 1).cast("double"))
+
+
 def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Sequence[float],
-                    max_sort: int = 2_000_000, buckets: int = 256) -> DataFrame:
+                    max_sort: int = 2_000_000, buckets: int = 256, position=linear_position) -> DataFrame:
     """Quantiles interpolated at position (n-1)p of each group's sorted non-null values.
 
     Returns (keys..., p, quantile), one row per group with values and p.
-    When every group has at most ``max_sort`` values, Spark's exact
+    ``position(n, p)`` gives the 0-based position read (linear
+    interpolation between its neighbours). When every group has at most ``max_sort`` values, Spark's exact
     ``percentile`` aggregate does the work (its memory is bounded by that
     size); otherwise groups are narrowed by range buckets (computed
     eagerly), so no task ever holds more than ``max_sort`` values of a group.
@@ -75,7 +86,7 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Seque
     v = F.col(value).cast("double")
     sizes_by_key = df.where(v.isNotNull()).groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
     biggest = sizes_by_key.agg(F.max("_n")).first()[0] or 0
-    if biggest <= max_sort:
+    if biggest <= max_sort and position is linear_position:
         # Every group fits the sort bound: the exact aggregate holds at most max_sort values.
         q = df.where(v.isNotNull()).groupBy(*keys).agg(
             F.percentile(v, F.array(*[F.lit(float(p)) for p in probs])).alias("_q")
@@ -94,7 +105,7 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Seque
     x = tagged.select("_g", "_x")
     sizes = x.groupBy("_g").agg(F.count(F.lit(1)).alias("_n"))
     targets = sizes.select("_g", "_n", F.explode(F.array(*[F.lit(float(p)) for p in probs])).alias("p"))
-    pos = (F.col("_n") - 1) * F.col("p")
+    pos = position(F.col("_n"), F.col("p"))
     targets = targets.select(
         "_g", "p", F.floor(pos).cast("bigint").alias("_rlo"), F.ceil(pos).cast("bigint").alias("_rhi"),
         (pos - F.floor(pos)).alias("_frac"),

@@ -242,31 +242,23 @@ def density_histogram(df: DataFrame, col: str, hint: int = 6) -> DataFrame:
 def box_stats(df: DataFrame, value: str, by: str) -> DataFrame:
     """Quartiles read at 1-based position np + 0.5 (clamped, interpolated), whiskers, outliers.
 
-    Whiskers are the least and greatest values within 1.5 IQR of the
-    quartiles; outliers counts the values outside.
+    Quartiles come from the exact bucketed selection (no group is ranked in
+    one window); whiskers are the least and greatest values within 1.5 IQR
+    of the quartiles and outliers counts the values outside, as one
+    conditional aggregate over the rows joined to their group's fences.
     """
-    x = F.col(value)
-    w = Window.partitionBy(by).orderBy(x)
-    ranked = df.where(x.isNotNull()).select(
-        by, x.alias("x"), F.row_number().over(w).alias("_r"),
-        F.count(F.lit(1)).over(Window.partitionBy(by)).alias("_n"),
-    )
-
-    def quantile(p: float) -> Column:
-        h = F.least(F.greatest(F.col("_n") * p + 0.5, F.lit(1.0)), F.col("_n").cast("double"))
-        lo = F.floor(h)
-        frac = h - lo
-        at_lo = F.max(F.when(F.col("_r") == lo, F.col("x")))
-        at_hi = F.max(F.when(F.col("_r") == F.least(lo + 1, F.col("_n")), F.col("x")))
-        return at_lo + F.max(frac) * (at_hi - at_lo)
+    from tessera.operators.quantiles import box_plot_position, exact_quantiles
 
-    q = ranked.groupBy(by).agg(
-        quantile(0.25).alias("q1"), quantile(0.5).alias("median"), quantile(0.75).alias("q3")
+    x = F.col(value)
+    rows = df.where(x.isNotNull()).select(by, x.alias("x"))
+    q = exact_quantiles(rows, [by], "x", [0.25, 0.5, 0.75], position=box_plot_position).groupBy(by).agg(
+        *[F.max(F.when(F.col("p") == p, F.col("quantile"))).alias(name)
+          for p, name in ((0.25, "q1"), (0.5, "median"), (0.75, "q3"))]
     )
     iqr = F.col("q3") - F.col("q1")
     fences = q.select(by, "q1", "median", "q3",
                       (F.col("q1") - 1.5 * iqr).alias("_lo"), (F.col("q3") + 1.5 * iqr).alias("_hi"))
-    joined = ranked.join(fences, by)
+    joined = rows.join(fences, by)
     inside = (F.col("x") >= F.col("_lo")) & (F.col("x") <= F.col("_hi"))
     return joined.groupBy(by, "q1", "median", "q3").agg(
         F.min(F.when(inside, F.col("x"))).alias("whisker_low"),

@@ -31,3 +31,15 @@ def test_whole_table(spark):
     df = spark.createDataFrame([(float(v),) for v in [1, 2, 3, 10]], "x double")
     got = {r["p"]: r["quantile"] for r in exact_quantiles(df, [], "x", [0.25, 0.5, 0.75], max_sort=2, buckets=2).collect()}
     assert got == {0.25: 1.75, 0.5: 2.5, 0.75: 4.75}
+
+
+def test_box_plot_positions_through_buckets(spark):
+    from tessera.operators.quantiles import box_plot_position
+
+    df = spark.createDataFrame([(1, float(v)) for v in [1, 2, 3, 10]] + [(2, float(v)) for v in range(40)],
+                               "g int, x double")
+    got = {(r["g"], r["p"]): r["quantile"]
+           for r in exact_quantiles(df, ["g"], "x", [0.25, 0.5, 0.75], max_sort=3, buckets=4,
+                                    position=box_plot_position).collect()}
+    assert (got[(1, 0.25)], got[(1, 0.5)], got[(1, 0.75)]) == (1.5, 2.5, 6.5)
+    assert (got[(2, 0.25)], got[(2, 0.5)], got[(2, 0.75)]) == (9.5, 19.5, 29.5)
