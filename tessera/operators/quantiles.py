@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.hashing import row_key
+from tessera.session import shared_root
 
 
 def _select_ranks(x: DataFrame, keys: list[str], ranks: DataFrame, max_sort: int, buckets: int,
@@ -95,6 +96,7 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Seque
             *keys, F.element_at(F.array(*[F.lit(float(p)) for p in probs]), F.col("_i") + 1).alias("p"),
             "quantile",
         )
+    shared_root(df.sparkSession)  # checkpoints below go to the shared folder
     gkey = row_key(*keys) if keys else F.lit("")
     tagged = df.select(gkey.alias("_g"), *keys, F.col(value).cast("double").alias("_x")).where(
         F.col("_x").isNotNull()
