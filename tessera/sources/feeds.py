@@ -73,3 +73,21 @@ def read_feed_stream(
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.option("pathGlobFilter", f"{name}*.parquet").parquet(source_dir)
+
+
+def read_feed_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """A feed exported as comma-separated text with a header, typed by the feed's schema."""
+    return spark.read.schema(FEED_SCHEMAS[name]).option("header", True).csv(path)
+
+
+def write_table(df: DataFrame, target: str, mode: str = "overwrite", jdbc_properties: dict | None = None) -> None:
+    """Replace (or append to) a table: a Parquet folder, or a database table for ``jdbc:`` targets.
+
+    For a database, ``target`` is ``jdbc:<url>#<table>`` and ``jdbc_properties``
+    carries the driver and credentials.
+    """
+    if target.startswith("jdbc:"):
+        url, _, table = target.partition("#")
+        df.write.jdbc(url, table, mode=mode, properties=jdbc_properties or {})
+    else:
+        df.write.mode(mode).parquet(target)
