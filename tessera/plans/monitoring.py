@@ -28,7 +28,7 @@ def permit_turnaround_by_type(spark: SparkSession, tables_dir: str) -> DataFrame
     from tessera.operators.quantiles import exact_quantiles
 
     wh = Warehouse(spark, tables_dir)
-    per = wh._write("turnaround_days", _days_per_permit(wh))
+    per = wh.keep("turnaround_days", _days_per_permit(wh))
     d = F.col("days")
     keys = ["app_type", "plan_review_type"]
     base = per.groupBy(*keys).agg(
@@ -197,7 +197,7 @@ def planning_approval_turnaround(spark: SparkSession, tables_dir: str) -> DataFr
         F.regexp_extract("application_number", r"^([A-Za-z]+)", 1).alias("application_type"),
         F.datediff("approval_date", "application_date").alias("days"),
     )
-    per = wh._write("approval_days", per)
+    per = wh.keep("approval_days", per)
     d = F.col("days")
     base = per.groupBy("application_type").agg(
         F.count(F.lit(1)).cast("bigint").alias("applications"),

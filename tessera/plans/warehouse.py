@@ -672,12 +672,13 @@ class Warehouse:
             self._run_dir = new_run_dir(self.spark, "warehouse")
         return self._run_dir
 
-    def _write(self, name: str, df: DataFrame) -> DataFrame:
+    def keep(self, name: str, df: DataFrame) -> DataFrame:
+        """Keep a table for the rest of the job: written when materializing, else persisted."""
         if not self.materialize:
             kept = df.persist(StorageLevel.MEMORY_AND_DISK)
             self._persisted.append(kept)
             return kept
-        return self._save(name, df)
+        return self.save(name, df)
 
     def release(self) -> None:
         """Drop the tables this warehouse persisted."""
@@ -687,11 +688,12 @@ class Warehouse:
 
     def finish(self, name: str, result: DataFrame) -> DataFrame:
         """Write a job's result, release persisted tables, and return the written result."""
-        out = self._save(f"result_{name}", result)
+        out = self.save(f"result_{name}", result)
         self.release()
         return out
 
-    def _save(self, name: str, df: DataFrame) -> DataFrame:
+    def save(self, name: str, df: DataFrame) -> DataFrame:
+        """Write a table under the run folder and return the written copy."""
         path = f"{self.run_dir}/{name}"
         self.written[name] = path
         return write_and_reload(df, path)
@@ -701,7 +703,7 @@ class Warehouse:
         name = table_name or attribute
         if name in self.written:
             return self.spark.read.parquet(self.written[name])
-        out = self._save(name, getattr(self, attribute))
+        out = self.save(name, getattr(self, attribute))
         self.release()
         return out
 
@@ -710,55 +712,55 @@ class Warehouse:
 
     @cached_property
     def permit_staging(self) -> DataFrame:
-        return self._write(
+        return self.keep(
             "permit_staging", stage_permits(self.raw("permit_applications"), self.load_ts)
         )
 
     @cached_property
     def planning_staging(self) -> DataFrame:
-        return self._write(
+        return self.keep(
             "planning_staging", stage_planning(self.raw("planning_applications"), self.load_ts)
         )
 
     @cached_property
     def housing_staging(self) -> DataFrame:
-        return self._write("housing_staging", self.raw("housing_monthly"))
+        return self.keep("housing_staging", self.raw("housing_monthly"))
 
     @cached_property
     def workforce_staging(self) -> DataFrame:
-        return self._write("workforce_staging", self.raw("workforce_monthly"))
+        return self.keep("workforce_staging", self.raw("workforce_monthly"))
 
     @cached_property
     def calendar(self) -> DataFrame:
-        return self._write("date_dim", date_dimension(self.spark))
+        return self.keep("date_dim", date_dimension(self.spark))
 
     @cached_property
     def locations(self) -> DataFrame:
-        return self._write("location_dim", location_dimension(self.permit_staging))
+        return self.keep("location_dim", location_dimension(self.permit_staging))
 
     @cached_property
     def applicants(self) -> DataFrame:
-        return self._write(
+        return self.keep(
             "applicant_dim",
             applicant_dimension(self.permit_staging, self.planning_staging, self.as_of_ts),
         )
 
     @cached_property
     def contractors_unclassified(self) -> DataFrame:
-        return self._write(
+        return self.keep(
             "contractor_dim_refreshed", contractor_dimension(self.permit_staging, self.as_of)
         )
 
     @cached_property
     def contractors(self) -> DataFrame:
-        return self._write(
+        return self.keep(
             "contractor_dim",
             classify_contractors(self.contractors_unclassified, self.permit_staging),
         )
 
     @cached_property
     def permit_facts(self) -> DataFrame:
-        return self._write(
+        return self.keep(
             "permit_fact",
             permit_fact(self.permit_staging, self.locations, self.applicants,
                         self.contractors_unclassified),
@@ -766,34 +768,34 @@ class Warehouse:
 
     @cached_property
     def planning_facts(self) -> DataFrame:
-        return self._write(
+        return self.keep(
             "planning_fact",
             planning_fact(self.planning_staging, self.locations, self.applicants),
         )
 
     @cached_property
     def permit_bridge(self) -> DataFrame:
-        return self._write(
+        return self.keep(
             "permit_date_bridge", permit_date_bridge(self.permit_staging, self.permit_facts)
         )
 
     @cached_property
     def planning_bridge(self) -> DataFrame:
-        return self._write(
+        return self.keep(
             "planning_date_bridge",
             planning_date_bridge(self.planning_staging, self.planning_facts),
         )
 
     @cached_property
     def daily_counts(self) -> DataFrame:
-        return self._write(
+        return self.keep(
             "counts_by_date",
             counts_by_date(self.calendar, self.permit_bridge, self.planning_bridge),
         )
 
     @cached_property
     def location_counts(self) -> DataFrame:
-        return self._write(
+        return self.keep(
             "counts_by_location",
             counts_by_location(self.locations, self.permit_facts, self.planning_facts),
         )
@@ -843,8 +845,8 @@ class Warehouse:
 
     @cached_property
     def housing_facts(self) -> DataFrame:
-        return self._write("housing_fact", housing_fact(self.housing_staging))
+        return self.keep("housing_fact", housing_fact(self.housing_staging))
 
     @cached_property
     def workforce_facts(self) -> DataFrame:
-        return self._write("workforce_fact", workforce_fact(self.workforce_staging))
+        return self.keep("workforce_fact", workforce_fact(self.workforce_staging))
