@@ -122,7 +122,7 @@ def _as_fraction(x: float) -> tuple[int, int]:
 
 def _initial_cell(train: DataFrame, test: DataFrame, features: Sequence[str], k: int, id_col: str,
                   n_train: int, sample_train: int = 20000, sample_test: int = 256,
-                  quantile: float = 0.75) -> float:
+                  quantile: float = 0.5) -> float:
     """A starting cell side from a bounded sample.
 
     The k-th neighbour distances of a few test rows among a hash sample of
