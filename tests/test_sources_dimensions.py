@@ -20,6 +20,7 @@ def test_csv_round_trip(spark, sf0001):
 
 
 def _dim(spark, rows):
+    # Dimension rows made up for the test.
     return spark.createDataFrame(rows, "id long, name string, addr string, n long")
 
 

@@ -9,6 +9,7 @@ COLS = wh.PERMIT_STAGE_COLUMNS
 
 
 def _sp(spark, rows):
+    # Permit rows, owners and addresses here are made up for the test.
     base = dict(application_type="Building Permit", plan_review_type="Commercial", project_name=None,
                 permit_address="1 MAIN ST", parcel_number="P1", parcel_owner_name=None,
                 property_owner_name="ACME", square_footage=None, neighborhood="NORTH",
@@ -27,6 +28,7 @@ def _sp(spark, rows):
 
 
 def _sl(spark, rows):
+    # Planning rows are made up for the test.
     schema = ("application_number string, application_name string, applicant string, address string, "
               "parcel_name string, commissioner_district string, mainstreet_district string, "
               "application_description string, neighborhood string, application_status string, "
