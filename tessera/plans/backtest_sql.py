@@ -168,3 +168,17 @@ FROM (
                  ELSE 1.0 END AS f
   FROM long)
 """
+
+DIRECTION_STRATEGY_BACKTEST_SQL = f"""
+WITH sig AS ({SIGNAL_STRATEGY_EQUITY_SQL}),
+hold AS ({BUY_AND_HOLD_EQUITY_SQL}),
+curves AS (
+  SELECT ticker, strategy, trade_date, equity FROM sig
+  UNION ALL SELECT ticker, 'hold', trade_date, equity FROM hold
+),
+final AS (SELECT ticker, strategy, arg_max(equity, trade_date) AS final_equity FROM curves GROUP BY ticker, strategy),
+days AS (SELECT ticker, count(*)::BIGINT AS test_days FROM ({SERIES_SQL}) WHERE split = 'test' GROUP BY ticker),
+acc AS (SELECT ticker, predictor AS strategy, accuracy FROM ({SCORE_DIRECTION_PREDICTIONS_SQL}))
+SELECT f.ticker, f.strategy, d.test_days, f.final_equity, a.accuracy
+FROM final f JOIN days d ON d.ticker = f.ticker LEFT JOIN acc a ON a.ticker = f.ticker AND a.strategy = f.strategy
+"""

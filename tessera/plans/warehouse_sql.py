@@ -273,3 +273,28 @@ WITH resolved AS ({RESOLVED_PERMIT_FACTS_SQL}),
 SELECT f.permit_number, upper(trim(r.applicant_name)) AS applicant_name
 FROM fact f LEFT JOIN resolved r ON r.permit_number = f.permit_number
 """
+
+CLASSIFY_CONTRACTOR_TYPES_SQL = f"""
+WITH {WAREHOUSE_CTES_SQL},
+dim AS (
+  SELECT contractor_name AS contractor_co, contractor_address, count(*)::BIGINT AS curr_permits FROM sp
+  WHERE application_status IS NOT NULL AND application_status <> 'Closed'
+  GROUP BY contractor_name, contractor_address
+),
+dominant AS (
+  SELECT contractor_name, application_type FROM (
+    SELECT contractor_name, application_type,
+           row_number() OVER (PARTITION BY contractor_name
+                              ORDER BY count(*) DESC, application_type ASC NULLS LAST) AS r
+    FROM sp WHERE contractor_name IS NOT NULL GROUP BY contractor_name, application_type) WHERE r = 1
+)
+SELECT d.contractor_co, d.contractor_address,
+       CASE WHEN m.contractor_name IS NULL THEN 'Default Type'
+            WHEN m.application_type = 'Building Permit' THEN 'General'
+            WHEN m.application_type = 'Mechanical Permit' THEN 'Mechanical'
+            WHEN m.application_type = 'Fire Permit' THEN 'Fire'
+            WHEN m.application_type = 'Demolition Permit' THEN 'Demolition'
+            ELSE m.application_type END AS contractor_type,
+       d.curr_permits, true AS is_active
+FROM dim d LEFT JOIN dominant m ON m.contractor_name = d.contractor_co
+"""

@@ -28,6 +28,7 @@ CASES = [
     (backtest.ensemble_direction_vote, bsql.ENSEMBLE_DIRECTION_VOTE_SQL),
     (backtest.score_direction_predictions, bsql.SCORE_DIRECTION_PREDICTIONS_SQL),
     (backtest.signal_strategy_equity, bsql.SIGNAL_STRATEGY_EQUITY_SQL),
+    (backtest.direction_strategy_backtest, bsql.DIRECTION_STRATEGY_BACKTEST_SQL),
 ]
 
 
