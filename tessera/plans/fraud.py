@@ -49,10 +49,12 @@ class FraudStudy:
 
     @cached_property
     def modelling_rows(self) -> DataFrame:
+        """Transactions with all five features. Rows sharing an id are copies, so the
+        filter runs before the dedupe and reaches the Parquet scan."""
         cond = F.lit(True)
         for c in FEATURES:
             cond = cond & F.col(c).isNotNull()
-        return self.transactions.where(cond).select("id", "class", *FEATURES)
+        return self.raw.where(cond).select("id", "class", *FEATURES).dropDuplicates(["id"])
 
     @cached_property
     def scaler(self) -> dict:
