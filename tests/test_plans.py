@@ -34,3 +34,8 @@ def test_filters_reach_the_scan(spark, sf0001):
     plan = _plan(fraud.FraudStudy(spark, sf0001).modelling_rows)
     pushed = plan[plan.index("PushedFilters"):].split("]")[0]
     assert all(f"IsNotNull({c})" in pushed for c in fraud.FEATURES)
+
+
+def test_replicate_samples_limit_before_the_shuffle(spark, sf0001):
+    plan = _plan(films.replicate_sample_means(spark, sf0001))
+    assert plan.count("WindowGroupLimit") >= 2
