@@ -29,6 +29,15 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(32))
 
 
+def lower_latin(data: np.ndarray) -> np.ndarray:
+    """UTF-8 bytes with A-Z and the accented capitals from À to Þ in lower case."""
+    lower = LOWER[data]
+    after = np.flatnonzero(data[:-1] == 0xC3) + 1
+    capital = after[(data[after] >= 0x80) & (data[after] <= 0x9E) & (data[after] != 0x97)]
+    lower[capital] += 32
+    return lower
+
+
 def text_chunks(column: pa.Array, max_bytes: int = 2 << 20) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """(first row, bytes, offsets) for runs of rows of about ``max_bytes``.
 
