@@ -1,15 +1,24 @@
-"""Plain arrays in the folder that all machines share, read by memory mapping."""
+"""Arrays of 64-bit hashes: packed for shuffles, and kept in the shared folder.
+
+Tasks gather hashes in NumPy and shuffle them as one packed row per bucket.
+Merged arrays are stored sorted, a file per bucket, where workers map them
+into memory to look hashes up. The bucket follows from the top 20 bits.
+"""
 
 from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+HEAD = np.uint64(44)
+
 
 def bucket_count(docs: DataFrame, text: str = "text", bytes_each: int = 16 << 20) -> int:
     """Into how many parts to deal what is gathered from the texts, so that a part's size stays the same."""
@@ -17,6 +26,31 @@ def bucket_count(docs: DataFrame, text: str = "text", bytes_each: int = 16 << 20
     return max(int(total // bytes_each) + 1, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
+def buckets_of(keys: np.ndarray, n: int) -> np.ndarray:
+    return ((keys >> HEAD) * np.uint64(n) >> np.uint64(20)).astype(np.int64)
+
+
+def blob_rows(bucket: np.ndarray, n: int, *arrays: np.ndarray) -> pa.RecordBatch:
+    """A row for each bucket with its part of the arrays, which are in order of ``bucket``."""
+    cuts = np.searchsorted(bucket, np.arange(n + 1))
+    some = np.flatnonzero(np.diff(cuts))
+    return pa.RecordBatch.from_arrays(
+        [pa.array(some, pa.int32())] + [pa.array([x[cuts[i] : cuts[i + 1]].tobytes() for i in some], pa.binary()) for x in arrays],
+        names=["bucket", *"abcdefg"[: len(arrays)]])
+
+
+def joined(batches: Iterator[pa.RecordBatch], column: str, dtype) -> np.ndarray:
+    return np.frombuffer(b"".join(x.as_py() for batch in batches for x in batch[column]), dtype)
+
+
+def summed(keys: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Equal keys as one: (keys in order, a place of each, and the sums of their values)."""
+    order = np.argsort(keys)
+    keys = keys[order]
+    starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
+    return (keys[starts], order[starts], *(np.add.reduceat(v[order], starts) if len(starts) else v for v in values))
+
+
 class ArrayStore:
     """Arrays by name below a folder, which may be a path or the URI of a remote store.
 
@@ -47,3 +81,32 @@ class ArrayStore:
                 copy.write(block)
             copy.flush()
             return np.memmap(copy, dtype, "r")
+
+
+class HashTables:
+    """Sorted hash arrays of an ``ArrayStore``, with values beside them."""
+
+    def __init__(self, folder: str, buckets: int):
+        self.store, self.buckets = ArrayStore(folder), buckets
+        self.arrays: dict[str, np.ndarray] = {}
+
+    def _array(self, name: str, dtype) -> np.ndarray:
+        if name not in self.arrays:
+            try:
+                self.arrays[name] = self.store.read(name, dtype)
+            except FileNotFoundError:  # nothing fell into this bucket
+                self.arrays[name] = np.zeros(0, dtype)
+        return self.arrays[name]
+
+    def find(self, keys: np.ndarray, names: str, values: str | None, dtype=np.int64, width: int = 1) -> np.ndarray:
+        """The stored values of sorted ``keys``, 0 where there are none; 1 for those found if no values are stored."""
+        out = np.zeros((len(keys), width), np.int64)
+        cuts = np.searchsorted(buckets_of(keys, self.buckets), np.arange(self.buckets + 1))
+        for bucket in np.flatnonzero(np.diff(cuts)):
+            part = slice(cuts[bucket], cuts[bucket + 1])
+            stored = self._array(f"{names}-{bucket}", np.uint64)
+            if len(stored):
+                at = np.minimum(np.searchsorted(stored, keys[part]), len(stored) - 1)
+                hit = np.flatnonzero(stored[at] == keys[part])
+                out[part][hit] = self._array(f"{values}-{bucket}", dtype).reshape(-1, width)[at[hit]] if values else 1
+        return out

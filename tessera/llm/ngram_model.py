@@ -27,14 +27,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tessera.llm.array_store import ArrayStore, bucket_count
+from tessera.llm.array_store import HEAD, ArrayStore, HashTables, blob_rows, bucket_count, buckets_of, joined, summed
 from tessera.llm.words import hash_words, mix, text_chunks
 from tessera.session import new_run_dir
 
 START, END = np.uint64(0x5555555555555555), np.uint64(0x3333333333333333)
 #: Pairs are gathered over this many tokens before they are shuffled.
 HELD_TOKENS = 3_000_000
-_HEAD = np.uint64(44)
 ADDED = {"n_tokens": "long", "n_known": "long", "base_score": "double", "score": "double"}
 
 
@@ -50,11 +49,7 @@ def tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 def pair_keys(before: np.ndarray, token: np.ndarray) -> np.ndarray:
     """Hashes of word pairs, ordered by the first 20 bits of the first word's hash."""
-    return (before >> _HEAD << _HEAD) | (mix(before ^ mix(token)) >> np.uint64(20))
-
-
-def buckets_of(keys: np.ndarray, n: int) -> np.ndarray:
-    return ((keys >> _HEAD) * np.uint64(n) >> np.uint64(20)).astype(np.int64)
+    return (before >> HEAD << HEAD) | (mix(before ^ mix(token)) >> np.uint64(20))
 
 
 @dataclass
@@ -80,27 +75,6 @@ def discounts(n: np.ndarray) -> list[float]:
     return [0.0, *(float(min(max(k - (k + 1) * y * n[k] / n[k - 1], 0.0), k)) for k in (1, 2, 3))]
 
 
-def _blob_rows(kind: str, bucket: np.ndarray, n: int, *arrays: np.ndarray) -> pa.RecordBatch:
-    """A row for each bucket with its part of the arrays, which are in order of ``bucket``."""
-    cuts = np.searchsorted(bucket, np.arange(n + 1))
-    some = np.flatnonzero(np.diff(cuts))
-    return pa.RecordBatch.from_arrays(
-        [pa.array(some, pa.int32())] + [pa.array([x[cuts[i] : cuts[i + 1]].tobytes() for i in some], pa.binary()) for x in arrays],
-        names=["bucket", *"abcd"[: len(arrays)]])
-
-
-def _joined(batches: Iterator[pa.RecordBatch], column: str, dtype) -> np.ndarray:
-    return np.frombuffer(b"".join(x.as_py() for batch in batches for x in batch[column]), dtype)
-
-
-def _summed(keys: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Equal keys as one: (keys in order, a place of each, and the sums of their values)."""
-    order = np.argsort(keys)
-    keys = keys[order]
-    starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
-    return (keys[starts], order[starts], *(np.add.reduceat(v[order], starts) if len(starts) else v for v in values))
-
-
 def train(docs: DataFrame, folder: str | None = None) -> PairModel:
     """Count the word pairs of all ``docs`` (``text``; null is an empty text) and store the model."""
     spark = docs.sparkSession
@@ -122,32 +96,32 @@ def train(docs: DataFrame, folder: str | None = None) -> PairModel:
     def counted(held: list) -> pa.RecordBatch:
         before, token = (np.concatenate(x) for x in zip(*held))
         held.clear()
-        keys, at, counts = _summed(pair_keys(before, token), np.ones(len(token), np.uint32))
-        return _blob_rows("pairs", buckets_of(keys, n), n, before[at], token[at], counts.astype(np.uint32))
+        keys, at, counts = summed(pair_keys(before, token), np.ones(len(token), np.uint32))
+        return blob_rows(buckets_of(keys, n), n, before[at], token[at], counts.astype(np.uint32))
 
     def merge_pairs(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         batches, bucket = list(batches), key[0].as_py()
-        before, token = _joined(batches, "a", np.uint64), _joined(batches, "b", np.uint64)
-        keys, at, counts = _summed(pair_keys(before, token), _joined(batches, "c", np.uint32).astype(np.int64))
+        before, token = joined(batches, "a", np.uint64), joined(batches, "b", np.uint64)
+        keys, at, counts = summed(pair_keys(before, token), joined(batches, "c", np.uint32).astype(np.int64))
         before, token = before[at], token[at]
         store.write(f"once-{bucket}", keys[counts == 1])
         store.write(f"pairs-{bucket}", keys[counts > 1])
         store.write(f"counts-{bucket}", counts[counts > 1].astype(np.uint32))
         kinds = [(counts == k).astype(np.int64) for k in (1, 2)] + [(counts > 2).astype(np.int64)]
-        contexts, _, *sums = _summed(before, counts, *kinds)
+        contexts, _, *sums = summed(before, counts, *kinds)
         store.write(f"contexts-{bucket}", contexts)
         store.write(f"followers-{bucket}", np.stack(sums, 1))
-        words, _, preceding, uses = _summed(token, np.ones(len(token), np.int64), counts)
+        words, _, preceding, uses = summed(token, np.ones(len(token), np.int64), counts)
         of_counts = np.array([(counts == k).sum() for k in (1, 2, 3, 4)])
-        yield _with_totals(_blob_rows("words", buckets_of(words, n), n, words, preceding.astype(np.uint32), uses), of_counts)
+        yield _with_totals(blob_rows(buckets_of(words, n), n, words, preceding.astype(np.uint32), uses), of_counts)
 
     def merge_words(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         batches, bucket = list(batches), key[0].as_py()
-        words, _, preceding, uses = _summed(
-            _joined(batches, "a", np.uint64), _joined(batches, "b", np.uint32).astype(np.int64), _joined(batches, "c", np.int64))
+        words, _, preceding, uses = summed(
+            joined(batches, "a", np.uint64), joined(batches, "b", np.uint32).astype(np.int64), joined(batches, "c", np.int64))
         store.write(f"words-{bucket}", words)
         store.write(f"uses-{bucket}", np.stack([preceding, uses], 1))
-        of_pairs = _joined(batches, "d", np.int64).reshape(-1, 4).sum(0)
+        of_pairs = joined(batches, "d", np.int64).reshape(-1, 4).sum(0)
         of_words = [(preceding == k).sum() for k in (1, 2, 3, 4)]
         yield pa.RecordBatch.from_arrays([pa.array([[len(words), uses.sum(), preceding.sum(), *of_pairs, *of_words]], pa.list_(pa.int64()))],
                                          names=["totals"])
@@ -172,29 +146,7 @@ class Scorer:
     """Log-probabilities under a stored model."""
 
     def __init__(self, model: PairModel):
-        self.model, self.store = model, ArrayStore(model.folder)
-        self.arrays: dict[str, np.ndarray] = {}
-
-    def _array(self, name: str, dtype) -> np.ndarray:
-        if name not in self.arrays:
-            try:
-                self.arrays[name] = self.store.read(name, dtype)
-            except FileNotFoundError:  # nothing fell into this bucket
-                self.arrays[name] = np.zeros(0, dtype)
-        return self.arrays[name]
-
-    def _find(self, keys: np.ndarray, names: str, values: str | None, dtype, width: int) -> np.ndarray:
-        """The stored values of sorted ``keys``, 0 where there are none; 1 for those found if no values are stored."""
-        out = np.zeros((len(keys), width), np.int64)
-        cuts = np.searchsorted(buckets_of(keys, self.model.buckets), np.arange(self.model.buckets + 1))
-        for bucket in np.flatnonzero(np.diff(cuts)):
-            part = slice(cuts[bucket], cuts[bucket + 1])
-            stored = self._array(f"{names}-{bucket}", np.uint64)
-            if len(stored):
-                at = np.minimum(np.searchsorted(stored, keys[part]), len(stored) - 1)
-                hit = np.flatnonzero(stored[at] == keys[part])
-                out[part][hit] = self._array(f"{values}-{bucket}", dtype).reshape(-1, width)[at[hit]] if values else 1
-        return out
+        self.model, self.tables = model, HashTables(model.folder, model.buckets)
 
     def score(self, before: np.ndarray, token: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(log10 probability of each token after the one before, how often each token was seen in training)."""
@@ -202,8 +154,8 @@ class Scorer:
         which, words = pd.factorize(np.append(token, START))
         order = np.argsort(words)
         place = np.argsort(order)
-        uses = self._find(words[order], "words", "uses", np.int64, 2)[place]
-        followers = self._find(words[order], "contexts", "followers", np.int64, 4)[place]
+        uses = self.tables.find(words[order], "words", "uses", np.int64, 2)[place]
+        followers = self.tables.find(words[order], "contexts", "followers", np.int64, 4)[place]
         off = np.array(m.word_discounts)
         left = uses[:, 0] - off[np.minimum(uses[:, 0], 3)]
         alone = left / max(m.pairs, 1) + m.freed / (m.words + 1)
@@ -211,7 +163,7 @@ class Scorer:
         which_pair, pairs = pd.factorize(pair_keys(before, token))
         order = np.argsort(pairs)
         sorted_pairs = pairs[order]
-        counts = self._find(sorted_pairs, "pairs", "counts", np.uint32, 1)[:, 0] + self._find(sorted_pairs, "once", None, None, 1)[:, 0]
+        counts = self.tables.find(sorted_pairs, "pairs", "counts", np.uint32, 1)[:, 0] + self.tables.find(sorted_pairs, "once", None, None, 1)[:, 0]
         counts = counts[np.argsort(order)][which_pair]
         context = np.append(which[-1], which[:-2])
         context[before == START] = which[-1]
