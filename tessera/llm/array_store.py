@@ -17,6 +17,8 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.llm.words import mix
+
 HEAD = np.uint64(44)
 
 
@@ -65,7 +67,7 @@ class ArrayStore:
         files.create_dir(path, recursive=True)
         part = f"{path}/{name}.{uuid.uuid4().hex}"
         with files.open_output_stream(part) as out:
-            out.write(memoryview(np.ascontiguousarray(array)).cast("B") if len(array) else b"")
+            out.write(memoryview(np.ascontiguousarray(array)).cast("B") if array.size else b"")
         files.move(part, f"{path}/{name}")
 
     def read(self, name: str, dtype) -> np.ndarray:
@@ -90,7 +92,8 @@ class HashTables:
         self.store, self.buckets = ArrayStore(folder), buckets
         self.arrays: dict[str, np.ndarray] = {}
 
-    def _array(self, name: str, dtype) -> np.ndarray:
+    def array(self, name: str, dtype) -> np.ndarray:
+        """A stored array, mapped once; empty if there is none of that name."""
         if name not in self.arrays:
             try:
                 self.arrays[name] = self.store.read(name, dtype)
@@ -104,9 +107,48 @@ class HashTables:
         cuts = np.searchsorted(buckets_of(keys, self.buckets), np.arange(self.buckets + 1))
         for bucket in np.flatnonzero(np.diff(cuts)):
             part = slice(cuts[bucket], cuts[bucket + 1])
-            stored = self._array(f"{names}-{bucket}", np.uint64)
+            stored = self.array(f"{names}-{bucket}", np.uint64)
             if len(stored):
                 at = np.minimum(np.searchsorted(stored, keys[part]), len(stored) - 1)
                 hit = np.flatnonzero(stored[at] == keys[part])
-                out[part][hit] = self._array(f"{values}-{bucket}", dtype).reshape(-1, width)[at[hit]] if values else 1
+                out[part][hit] = self.array(f"{values}-{bucket}", dtype).reshape(-1, width)[at[hit]] if values else 1
         return out
+
+    def of_ids(self, ids: np.ndarray, name: str, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """(whether each id is in a table of ``store_by_id``, its values)."""
+        keys = id_keys(ids)
+        order = np.argsort(keys)
+        back = np.argsort(order)
+        found = self.find(keys[order], name, None)[back, 0] > 0
+        return found, self.find(keys[order], name, f"{name}_values", np.int64, width)[back] if width else np.zeros((len(ids), 0), np.int64)
+
+
+def id_keys(ids: np.ndarray) -> np.ndarray:
+    """Hashes of integer ids; different ids have different hashes."""
+    return mix(ids.astype(np.int64).view(np.uint64) + np.uint64(0x9E3779B97F4A7C15))
+
+
+def store_by_id(rows: DataFrame, folder: str, buckets: int, name: str) -> None:
+    """Store a table of longs by the ids in its first column, for ``HashTables.of_ids``.
+
+    Of rows with the same id, the one that sorts first is kept.
+    """
+    width = len(rows.columns) - 1
+    store = ArrayStore(folder)
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            table = np.stack([column.to_numpy() for column in batch.columns], 1)
+            table = table[np.argsort(id_keys(table[:, 0]))]
+            yield blob_rows(buckets_of(id_keys(table[:, 0]), buckets), buckets, table)
+
+    def write(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = np.unique(joined(batches, "a", np.int64).reshape(-1, width + 1), axis=0)
+        table = table[np.append(True, table[1:, 0] != table[:-1, 0])]
+        keys = id_keys(table[:, 0])
+        order = np.argsort(keys)
+        store.write(f"{name}-{key[0].as_py()}", keys[order])
+        store.write(f"{name}_values-{key[0].as_py()}", table[order, 1:])
+        yield pa.RecordBatch.from_arrays([pa.array([key[0].as_py()], pa.int32())], names=["bucket"])
+
+    rows.mapInArrow(pack, "bucket int, a binary").groupBy("bucket").applyInArrow(write, "bucket int").collect()

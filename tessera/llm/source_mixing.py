@@ -52,13 +52,19 @@ def source_targets(sizes: DataFrame, weights=(5, 2, 1), share: float = 1.5, max_
     )
 
 
+def turn_of(doc_id: Column, seed: int) -> Column:
+    """A document's place in the random order of its source."""
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), doc_id), 33)
+
+
 def mix_sources(docs: DataFrame, weights=(5, 2, 1), share: float = 1.5, max_repeats: int = 2, seed: int = 0) -> DataFrame:
     """How often the mix takes each document.
 
     ``docs`` needs ``doc_id`` and ``source``, and the word count ``size``.
     Returns a row for each row of ``docs``: ``row`` (all its columns),
     ``source_size``, ``target`` (of its source), ``copies`` (0 to
-    ``max_repeats``) and ``finish`` (virtual time of its first copy).
+    ``max_repeats``), ``finish`` (virtual time of its first copy) and ``turn``
+    (its place in the random order, from 0 to 2**31).
 
     Null sources form a source of their own. Rows without words cost nothing
     and are taken like their neighbours in the queue; a source without any
@@ -68,7 +74,7 @@ def mix_sources(docs: DataFrame, weights=(5, 2, 1), share: float = 1.5, max_repe
     spark = docs.sparkSession
     queued = docs.select(
         F.struct(*[docs[c] for c in docs.columns]).alias("row"), docs["source"], docs["size"],
-        F.shiftrightunsigned(F.xxhash64(F.lit(seed), docs["doc_id"]), 33).alias("turn"),
+        turn_of(docs["doc_id"], seed).alias("turn"),
     )
     sizes = write_and_reload(
         queued.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n")), new_run_dir(spark, "source-sizes"))
@@ -87,14 +93,14 @@ def mix_sources(docs: DataFrame, weights=(5, 2, 1), share: float = 1.5, max_repe
         queued.withColumn("sent", F.sum("size").over(by_piece))
         .join(starts, F.col("source").eqNullSafe(F.col("of")) & (F.col("piece") == F.col("at")))
         .join(targets, F.col("source").eqNullSafe(F.col("name")))
-        .select("row", "size", "source_size", "target", (F.col("start") + F.col("sent")).alias("sent"))
+        .select("row", "turn", "size", "source_size", "target", (F.col("start") + F.col("sent")).alias("sent"))
     )
     finish = [F.when(F.col("target") > 0, (F.col("sent") + F.col("source_size") * k) / F.col("target")).otherwise(F.lit(float(k)))
               for k in range(max_repeats)]
     timed = timed.withColumn("finish", finish[0])
     last = _last_finish(timed.select("size", F.explode(F.array(*finish)).alias("finish")), budget, pieces)
     copies = sum((F.when(f <= F.lit(last), 1).otherwise(0) for f in finish), F.lit(0))
-    return timed.select("row", "source_size", "target", copies.alias("copies"), "finish")
+    return timed.select("row", "source_size", "target", copies.alias("copies"), "finish", "turn")
 
 
 def _last_finish(copies: DataFrame, budget: float, pieces: int) -> float:
@@ -111,14 +117,22 @@ def _last_finish(copies: DataFrame, budget: float, pieces: int) -> float:
     return end if end is not None else full["slot"] / pieces - 1e-12
 
 
-def mixed_documents(docs: DataFrame, text: str = "text", **options) -> DataFrame:
-    """The mix itself: documents with their repeats, sorted by virtual finish time."""
-    sized = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("document"), docs["doc_id"], docs["source"],
-                        word_count(docs[text]).alias("size"))
-    mixed = mix_sources(sized, **options).filter("copies > 0")
-    later = F.when(F.col("target") > 0, F.col("source_size") / F.col("target")).otherwise(F.lit(1.0))
-    copies = mixed.withColumn("copy", F.explode(F.expr("sequence(0, copies - 1)")))
-    return copies.orderBy(F.col("finish") + F.col("copy") * later).select("row.document.*")
+def mixed_documents(docs: DataFrame, max_repeats: int = 2, seed: int = 0, **options) -> DataFrame:
+    """The mix itself: the rows of ``docs`` with their repeats, in order of virtual finish time.
+
+    Only ids, sources and sizes are queued. What the mix takes from a source is
+    the first part of its random order, so texts need no more than the turn at
+    which each copy ends, and are moved once, to sort the result.
+    """
+    sized = write_and_reload(
+        docs.select("doc_id", "source", word_count(docs["text"]).alias("size")), new_run_dir(docs.sparkSession, "document-sizes"))
+    last = [F.max(F.when(F.col("copies") > k, F.col("turn"))) for k in range(max_repeats)]
+    ends = mix_sources(sized, max_repeats=max_repeats, seed=seed, **options).groupBy(F.col("row.source").alias("source")).agg(
+        F.struct(F.array(*last).alias("last"), F.max(F.when(F.col("target") > 0, F.col("source_size") / F.col("target")).otherwise(1.0)).alias("pace")).alias("end"))
+    turn = turn_of(F.col("row.doc_id"), seed)
+    copies = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row")).join(ends, F.col("row.source").eqNullSafe(F.col("source"))).select(
+        "row", "end.pace", turn.alias("turn"), F.posexplode("end.last").alias("copy", "last"))
+    return copies.filter("turn <= last").orderBy((F.col("copy") + F.col("turn") / 2**31) * F.col("pace")).select("row.*")
 
 
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
