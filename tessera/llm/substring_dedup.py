@@ -42,7 +42,7 @@ WIDTH = -(-(DEPTH + REACH - 1) // 8) * 8
 #: Bytes looked at together; small enough for the processor's cache.
 BLOCK = 1 << 17
 #: Anchors or stretches gathered before they are shuffled.
-HELD_ANCHORS, HELD_STRETCHES = 2_000_000, 300_000
+HELD_ANCHORS, HELD_STRETCHES = 1_500_000, 200_000
 _A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 NO_ID = np.iinfo(np.int64).min
 
@@ -73,7 +73,7 @@ def stretches(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
         new[1:] |= ~inside[:-1]
         first = np.flatnonzero(new & inside)
         ends = np.flatnonzero(np.append((new | ~inside)[1:], True) & inside) + 1
-        found.append((first + at, ends - first, anchor[first] - first, gram[anchor[first]]))
+        found.append((first + at, ends - first, anchor[first] - first, mix(gram[anchor[first]])))
     if not found:
         return tuple(np.zeros(0, t) for t in (np.int64, np.int64, np.int64, np.uint64))
     return tuple(map(np.concatenate, zip(*found)))
@@ -143,12 +143,16 @@ def find_repeats(docs: DataFrame, folder: str, buckets: int) -> None:
     def packed(held: list[tuple]) -> pa.RecordBatch:
         key, doc, many, anchor, place, windows, text = map(np.concatenate, zip(*held))
         key, at, doc, many = _distinct(key, doc, many)
-        return blob_rows(buckets_of(key, buckets), buckets, key, doc, many, anchor[at], place[at], windows[at], text[at])
+        rows = blob_rows(buckets_of(key, buckets), buckets, key, doc, many, anchor[at], place[at], windows[at], text[at])
+        return rows.set_column(7, "g", pa.array([pa.compress(x.as_py(), "zstd", asbytes=True) for x in rows["g"]], pa.binary()))
 
     def sort_windows(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         batches = list(batches)
-        kinds = (np.uint64, np.int64, bool, np.uint64, np.uint8, np.uint8, np.uint8)
-        stretch, doc, many, anchor, place, windows, text = (joined(batches, c, t) for c, t in zip("abcdefg", kinds))
+        kinds = (np.uint64, np.int64, bool, np.uint64, np.uint8, np.uint8)
+        stretch, doc, many, anchor, place, windows = (joined(batches, c, t) for c, t in zip("abcdef", kinds))
+        text = np.frombuffer(b"".join(
+            pa.decompress(text.as_py(), len(each.as_py()) * WIDTH, "zstd", asbytes=True)
+            for batch in batches for text, each in zip(batch["g"], batch["f"])), np.uint8)
         stretch, at, doc, many = _distinct(stretch, doc, many)
         earlier = earlier_windows(doc, anchor[at], place[at], windows[at], text.reshape(-1, WIDTH)[at])
         used = many | (earlier > 0)
@@ -183,7 +187,7 @@ def earlier_windows(doc: np.ndarray, anchor: np.ndarray, place: np.ndarray, wind
     # A part of the anchors at a time, to bound the memory for their windows.
     order = np.argsort(anchor)
     cuts = np.flatnonzero(np.append(True, anchor[order][1:] != anchor[order][:-1]))
-    parts = np.unique(np.append(cuts[np.searchsorted(cuts, np.arange(0, len(order), 50_000), "right") - 1], len(order)))
+    parts = np.unique(np.append(cuts[np.searchsorted(cuts, np.arange(0, len(order), 20_000), "right") - 1], len(order)))
     digits = [*range(0, DEPTH - 8, 8), DEPTH - 8]
     for a, b in zip(parts[:-1], parts[1:]):
         own = order[a:b]
