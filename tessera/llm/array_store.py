@@ -25,7 +25,7 @@ HEAD = np.uint64(44)
 def bucket_count(docs: DataFrame, text: str = "text", bytes_each: int = 16 << 20) -> int:
     """Into how many parts to deal what is gathered from the texts, so that a part's size stays the same."""
     total = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
-    return max(int(total // bytes_each) + 1, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return int(total // bytes_each) + docs.sparkSession.sparkContext.defaultParallelism
 
 
 def buckets_of(keys: np.ndarray, n: int) -> np.ndarray:

@@ -16,16 +16,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
     all edges are stars. Nodes without an edge have no row.
     """
     spark = edges.sparkSession
-    edges = edges.filter("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    edges = write_and_reload(edges, new_run_dir(spark, "edges"))
+    edges = edges.filter("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    edges = write_and_reload(edges.distinct(), new_run_dir(spark, "edges"))
     before = None
     while (now := edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()) != before:
         before = now
-        both = edges.union(edges.select("b", "a"))
-        least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least")).withColumnRenamed("a", "node")
-        large = both.filter("b > a").join(least, F.col("a") == F.col("node")).select(F.col("b").alias("a"), F.col("least").alias("b"))
-        large = large.union(least.select("node", "least")).filter("a != b").distinct()
-        least = large.groupBy("a").agg(F.min("b").alias("least")).withColumnRenamed("a", "node")
-        small = large.join(least, F.col("a") == F.col("node")).select("b", "least").union(least.select("node", "least"))
-        edges = write_and_reload(small.toDF("a", "b").filter("a != b").distinct(), new_run_dir(spark, "edges"))
-    return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(edges.select("b", "b")).distinct()
+        edges = _contract(edges.union(edges.select("b", "a")), "b > a")
+        edges = _contract(edges, "true").distinct()
+        edges = write_and_reload(edges, new_run_dir(spark, "edges"))
+    return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(edges.select("b", "b").distinct())
+
+
+def _contract(edges: DataFrame, moved: str) -> DataFrame:
+    """Point each ``a`` and those of its neighbours ``b`` that are ``moved`` at the smallest node it knows."""
+    edges = write_and_reload(edges, new_run_dir(edges.sparkSession, "edges"))
+    least = edges.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("least")).withColumnRenamed("a", "node")
+    # A node's own edge comes with the one to its smallest neighbour.
+    both = F.when(F.expr(moved) & (F.col("b") != F.col("least")), F.array("b", "a")).otherwise(F.array("a"))
+    return edges.join(least, F.col("a") == F.col("node")).select(F.explode(both).alias("a"), F.col("least").alias("b")).filter("a != b")

@@ -6,7 +6,7 @@ together: documents that agree on the first ``DEPTH`` values of an order form
 a region, in which those with the longest common prefix are neighbours. In
 small regions all documents are candidates of each other. In crowded ones,
 each is a candidate of its neighbours and of the region's most central
-documents; a further pass compares what is still apart. Candidates are linked
+documents; a further pass compares in full what is still in different groups. Candidates are linked
 if their full sets are similar enough, and links give the groups.
 """
 
@@ -91,22 +91,22 @@ def region_candidates(values: np.ndarray, tree: int, least_equal: float) -> tupl
     return a[close], b[close]
 
 
-def candidates_apart(values: np.ndarray, group: np.ndarray, least_equal: float, most: int) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of rows of one region that are in different groups so far.
+def rows_apart(values: np.ndarray, tree: int, group: np.ndarray, least_equal: float) -> Iterator[tuple[int, np.ndarray]]:
+    """Each row outside the largest group of a region, with the rows of other groups that may be similar.
 
-    Each row outside the largest group is paired with the ``most`` likely rows
-    of every other group.
+    Rows that already met in the region of an earlier tree are left to it.
     """
     _, group, size = np.unique(group, return_inverse=True, return_counts=True)
-    a, b = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-    for row in np.flatnonzero(group != size.argmax()) if len(size) > 1 else ():
-        equal = (values == values[row]).sum(1)
-        close = np.flatnonzero((equal >= least_equal) & (group != group[row]))
-        close = close[np.lexsort((-equal[close], group[close]))]
-        rank = np.arange(len(close)) - np.searchsorted(group[close], group[close])
-        b.append(close[rank < most])
-        a.append(np.full(len(b[-1]), row))
-    return np.concatenate(a), np.concatenate(b)
+    if len(size) == 1:
+        return
+    outside = group != size.argmax()
+    for row in np.flatnonzero(outside):
+        equal = values == values[row]
+        count = equal.sum(1)
+        close = np.flatnonzero((count >= least_equal) & (group != group[row]) & (~outside | (np.arange(len(values)) > row)))
+        met = equal[close].reshape(-1, TREES, DEPTH).all(2)[:, :tree].any(1)
+        close = close[~met]
+        yield row, close[np.argsort(-count[close], kind="stable")]
 
 
 class _Groups:
@@ -125,6 +125,11 @@ class _Groups:
         a, b = self.find(a), self.find(b)
         self.of[max(a, b)] = min(a, b)
 
+    def links(self) -> pa.RecordBatch:
+        """Each document that is not the smallest of its group, with that one."""
+        rows = [(x, top) for x in list(self.of) if (top := self.find(x)) != x]
+        return pa.RecordBatch.from_arrays([pa.array([row[i] for row in rows], pa.int64()) for i in (0, 1)], names=["a", "b"])
+
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """The group of each document: ``doc_id``, ``n_shingles``, ``component_id``, ``kept``.
@@ -186,84 +191,90 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     longs = [F.conv(F.hex(F.substring("values", 8 * i + 1, 8)), 16, -10).cast("long").alias(f"v{i}") for i in range(VALUES // 8)]
     store_by_id(distinct.select("doc_id", *longs), folder, buckets, "signatures")
 
-    def candidates(groups: str | None, most: int) -> DataFrame:
-        def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            tables = HashTables(folder, buckets)
-            for bucket in (x for batch in batches for x in batch["id"].to_pylist()):
-                regions, members, trees = (tables.array(f"{n}-{bucket}", t) for n, t in (("regions", np.uint64), ("members", np.int64), ("trees", np.uint8)))
-                cuts = np.append(np.flatnonzero(np.append(True, regions[1:] != regions[:-1])), len(regions)) if len(regions) else [0]
-                found = [np.zeros((2, 0), np.int64)]
-                for a, b in zip(cuts[:-1], cuts[1:]):
-                    if groups and b - a <= SMALL_REGION:
-                        continue
-                    ids = members[a:b]
-                    values = np.ascontiguousarray(tables.of_ids(ids, "signatures", VALUES // 8)[1]).byteswap().view(np.uint8)
-                    if groups:
-                        linked, group = tables.of_ids(ids, groups, 1)
-                        x, y = candidates_apart(values, np.where(linked, group[:, 0], ids), least_equal, most)
-                    else:
-                        x, y = region_candidates(values, int(trees[a]), least_equal)
-                    found.append(np.stack([ids[x], ids[y]]))
-                pairs = np.concatenate(found, axis=1)
-                pairs = np.unique(np.stack([pairs.min(0), pairs.max(0)]), axis=1)
-                yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], names=["a", "b"])
-
-        return spark.range(buckets).repartition(buckets, "id").mapInArrow(compare, "a bigint, b bigint").filter("a != b").distinct()
-
-    def linked(pairs: DataFrame, name: str) -> DataFrame:
-        """Those of the candidate pairs whose full sets are similar, as far as needed to connect them."""
-        wanted = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-        store_by_id(wanted, folder, buckets, f"wanted_{name}")
-
-        def write_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            tables, part, number = HashTables(folder, buckets), TaskContext.get().partitionId(), 0
-            for batch in batches:
-                batch = batch.filter(batch["doc_id"].is_valid())
-                batch = batch.filter(pa.array(tables.of_ids(batch["doc_id"].to_numpy(), f"wanted_{name}", 0)[0]))
-                for row, data, offsets in text_chunks(batch["text"]):
-                    sets = shingle_sets(data, offsets, shingle_words)
-                    ends = np.cumsum([0, *map(len, sets)])
-                    store.write(f"sets_{name}-{part << 20 | number}", np.concatenate(sets))
-                    yield pa.RecordBatch.from_arrays(
-                        [batch["doc_id"].slice(row, len(sets)), pa.array(np.full(len(sets), part << 20 | number)), pa.array(ends[:-1]), pa.array(ends[1:])],
-                        names=["doc_id", "file", "start", "stop"])
-                    number += 1
-
-        store_by_id(docs.mapInArrow(write_sets, "doc_id bigint, file bigint, start bigint, stop bigint"), folder, buckets, f"places_{name}")
-
-        def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            tables, groups = HashTables(folder, buckets), _Groups()
-
-            def shingles(place: list[int]) -> np.ndarray:
-                return tables.array(f"sets_{name}-{place[0]}", np.uint64)[place[1] : place[2]]
-
-            for batch in batches:
-                a, b = batch["a"].to_numpy(), batch["b"].to_numpy()
-                places = [tables.of_ids(x, f"places_{name}", 3)[1].tolist() for x in (a, b)]
-                for x, y, at_x, at_y in zip(a.tolist(), b.tolist(), *places):
-                    if groups.find(x) != groups.find(y):
-                        one, two = shingles(at_x), shingles(at_y)
-                        both = len(np.intersect1d(one, two, assume_unique=True))
-                        if 100 * both >= percent * (len(one) + len(two) - both):
+    def regions_of(tables: HashTables, bucket: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """(tree, ids, signature bytes) of each region with several documents."""
+        regions, members, trees = (tables.array(f"{n}-{bucket}", t) for n, t in (("regions", np.uint64), ("members", np.int64), ("trees", np.uint8)))
+        cuts = np.append(np.flatnonzero(np.append(True, regions[1:] != regions[:-1])), len(regions)) if len(regions) else [0]
+        for a, b in zip(cuts[:-1], cuts[1:]):
+            ids = np.unique(members[a:b])
+            values = np.ascontiguousarray(tables.of_ids(ids, "signatures", VALUES // 8)[1]).byteswap().view(np.uint8)
+            yield int(trees[a]), ids, values
+
+    def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tables = HashTables(folder, buckets)
+        for bucket in (x for batch in batches for x in batch["id"].to_pylist()):
+            found = [np.zeros((2, 0), np.int64)]
+            for tree, ids, values in regions_of(tables, bucket):
+                a, b = region_candidates(values, tree, least_equal)
+                found.append(np.stack([ids[a], ids[b]]))
+                if len(ids) > SMALL_REGION:  # the sets of all its documents are needed later
+                    found.append(np.stack([ids, ids]))
+            pairs = np.concatenate(found, axis=1)
+            pairs = np.unique(np.stack([pairs.min(0), pairs.max(0)]), axis=1)
+            yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], names=["a", "b"])
+
+    links = "a bigint, b bigint"
+    parts = spark.range(0, buckets, 1, buckets)
+    pairs = write_and_reload(parts.mapInArrow(candidates, links).distinct(), f"{folder}-pairs")
+    store_by_id(pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct(), folder, buckets, "wanted")
+
+    def write_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tables, file = HashTables(folder, buckets), TaskContext.get().partitionId() << 20
+        for batch in batches:
+            batch = batch.filter(batch["doc_id"].is_valid())
+            batch = batch.filter(pa.array(tables.of_ids(batch["doc_id"].to_numpy(), "wanted", 0)[0]))
+            for row, data, offsets in text_chunks(batch["text"]):
+                found = shingle_sets(data, offsets, shingle_words)
+                ends = np.cumsum([0, *map(len, found)])
+                store.write(f"sets-{file}", np.concatenate(found))
+                yield pa.RecordBatch.from_arrays(
+                    [batch["doc_id"].slice(row, len(found)), pa.array(np.full(len(found), file)), pa.array(ends[:-1]), pa.array(ends[1:])],
+                    names=["doc_id", "file", "start", "stop"])
+                file += 1
+
+    store_by_id(docs.mapInArrow(write_sets, "doc_id bigint, file bigint, start bigint, stop bigint"), folder, buckets, "places")
+
+    def similar(tables: HashTables, one: list[int], two: list[int]) -> bool:
+        """Whether two documents are linked, given where their sets are."""
+        a, b = (tables.array(f"sets-{file}", np.uint64)[start:stop] for file, start, stop in (one, two))
+        if 100 * min(len(a), len(b)) < percent * max(len(a), len(b)):
+            return False
+        both = len(np.intersect1d(a, b, assume_unique=True))
+        return 100 * both >= percent * (len(a) + len(b) - both)
+
+    def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tables, groups = HashTables(folder, buckets), _Groups()
+        for batch in batches:
+            a, b = batch["a"].to_numpy(), batch["b"].to_numpy()
+            places = [tables.of_ids(x, "places", 3)[1].tolist() for x in (a, b)]
+            for x, y, at_x, at_y in zip(a.tolist(), b.tolist(), *places):
+                if groups.find(x) != groups.find(y) and similar(tables, at_x, at_y):
+                    groups.link(x, y)
+        yield groups.links()
+
+    def join_apart(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tables, groups = HashTables(folder, buckets), _Groups()
+        for bucket in (x for batch in batches for x in batch["id"].to_pylist()):
+            for tree, ids, values in regions_of(tables, bucket):
+                if len(ids) <= SMALL_REGION:
+                    continue
+                known, group = tables.of_ids(ids, "groups", 1)
+                group = np.where(known, group[:, 0], ids)
+                places = tables.of_ids(ids, "places", 3)[1].tolist()
+                for row, others in rows_apart(values, tree, group, least_equal):
+                    for other in others.tolist():
+                        x, y = int(group[row]), int(group[other])
+                        if groups.find(x) != groups.find(y) and similar(tables, places[row], places[other]):
                             groups.link(x, y)
-            rows = [(x, top) for x in list(groups.of) if (top := groups.find(x)) != x]
-            yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], pa.int64()) for i in (0, 1)], names=["a", "b"])
-
-        return write_and_reload(pairs.mapInArrow(confirm, "a bigint, b bigint"), f"{folder}-links-{name}")
-
-    tested = write_and_reload(candidates(None, 0), f"{folder}-pairs")
-    links = linked(tested, "first")
-    groups = connected_components(links)
-    most = 4
-    while True:
-        # In crowded regions, try what is still apart, with ever more partners, until no pair is new.
-        store_by_id(groups, folder, buckets, f"groups_{most}")
-        more = write_and_reload(candidates(f"groups_{most}", most).join(tested, ["a", "b"], "left_anti"), f"{folder}-pairs-{most}")
-        if more.isEmpty():
-            break
-        links, tested = links.union(linked(more, str(most))), tested.union(more)
-        groups = connected_components(links)
-        most *= 16
+        yield groups.links()
+
+    found = write_and_reload(pairs.filter("a != b").mapInArrow(confirm, links), f"{folder}-links")
+    groups = connected_components(found)
+    # What crowded regions hold in several groups is compared in full.
+    store_by_id(groups, folder, buckets, "groups")
+    more = write_and_reload(parts.mapInArrow(join_apart, links), f"{folder}-more-links")
+    if not more.isEmpty():
+        groups = connected_components(found.union(more))
     groups = groups.select(F.col("node").alias("first"), "component")
     firsts = first.join(groups, "first", "left").select(
         "n_shingles", "set_a", "set_b", F.coalesce("component", "first").alias("component"))
