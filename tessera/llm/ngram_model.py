@@ -151,7 +151,7 @@ class Scorer:
     def score(self, before: np.ndarray, token: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(log10 probability of each token after the one before, how often each token was seen in training)."""
         m = self.model
-        which, words = pd.factorize(np.append(token, START))
+        which, words = pd.factorize(np.append(token, before))
         order = np.argsort(words)
         place = np.argsort(order)
         uses = self.tables.find(words[order], "words", "uses", np.int64, 2)[place]
@@ -165,14 +165,13 @@ class Scorer:
         sorted_pairs = pairs[order]
         counts = self.tables.find(sorted_pairs, "pairs", "counts", np.uint32, 1)[:, 0] + self.tables.find(sorted_pairs, "once", None, None, 1)[:, 0]
         counts = counts[np.argsort(order)][which_pair]
-        context = np.append(which[-1], which[:-2])
-        context[before == START] = which[-1]
+        which, context = np.split(which, 2)
         seen = followers[context]
         off = np.array(m.pair_discounts)
         total = np.maximum(seen[:, 0], 1)
         freed = np.where(seen[:, 0] > 0, seen[:, 1:] @ off[1:] / total, 1.0)
-        p = (counts - off[np.minimum(counts, 3)]) / total + freed * alone[which[:-1]]
-        return np.log10(p), uses[which[:-1], 1]
+        p = (counts - off[np.minimum(counts, 3)]) / total + freed * alone[which]
+        return np.log10(p), uses[which, 1]
 
 
 def score_texts(docs: DataFrame, model: PairModel) -> DataFrame:
