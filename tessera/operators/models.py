@@ -174,7 +174,7 @@ def knn_search(train: DataFrame, test: DataFrame, features: Sequence[str], k: in
     done_parts: list[DataFrame] = []
     rnd = 0
     while True:
-        covers_all = h >= extent
+        covers_all = h >= extent * d**0.5  # the greatest distance between two rows
         tr = train.select(
             F.col(id_col).alias("_nid"), F.col(label_col).alias("_nlabel"),
             *[F.col(c).alias(f"_n_{c}") for c in features],

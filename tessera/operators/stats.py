@@ -77,7 +77,7 @@ def grouped_moments(df: DataFrame, cols: Sequence[str], by: str) -> DataFrame:
 
     One rollup aggregate gives both levels.
     """
-    long = to_long(df, cols, keep=[by]).where(F.col("value").isNotNull())
+    long = to_long(df, cols, keep=[by])
     agg = long.rollup("column", by).agg(
         F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("std"),
@@ -140,7 +140,8 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     vxx = n * saa - sa * sa
     vyy = n * sbb - sb * sb
     cxy = n * sab - sa * sb
-    ok = (n >= 2) & (vxx > 0) & (vyy > 0)
+    # A constant column has a variance of rounding errors only.
+    ok = (n >= 2) & (vxx > 1e-12 * n * saa) & (vyy > 1e-12 * n * sbb)
     r = F.when(F.col("i") == F.col("j"), F.when(ok, F.lit(1.0))).otherwise(
         F.when(ok, F.least(F.lit(1.0), F.greatest(F.lit(-1.0), cxy / F.sqrt(vxx * vyy))))
     )

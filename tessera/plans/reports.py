@@ -274,7 +274,9 @@ def top_planning_applicants(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def permits_by_turnaround_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     wh = _wh(spark, tables_dir)
-    return wh.finish("permits_by_turnaround", permits_by_turnaround(wh.permit_bridge))
+    # Several files are read back in any order, so the written rows are sorted again.
+    return wh.finish("permits_by_turnaround", permits_by_turnaround(wh.permit_bridge)).orderBy(
+        F.col("permit_days_to_issue").asc_nulls_last())
 
 
 def resolved_permit_facts(spark: SparkSession, tables_dir: str) -> DataFrame:

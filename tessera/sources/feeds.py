@@ -66,13 +66,13 @@ def read_feed_stream(
 ) -> DataFrame:
     """Stream read of a feed: every ``<name>*.parquet`` file landing in ``source_dir``.
 
-    A tables folder holds ``<name>.parquet``; an export folder may hold one
-    file per export run. ``max_files`` bounds the files taken per micro-batch.
+    A tables folder holds ``<name>.parquet``, as one file or a folder of part
+    files; an export folder may hold one of them per export run. ``max_files`` bounds the files taken per micro-batch.
     """
     reader = spark.readStream.schema(FEED_SCHEMAS[name])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.option("pathGlobFilter", f"{name}*.parquet").parquet(source_dir)
+    return reader.parquet(f"{source_dir.rstrip('/')}/{name}*.parquet")
 
 
 def read_feed_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
