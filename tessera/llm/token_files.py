@@ -31,7 +31,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.llm.words import hash_slices, text_chunks, word_bounds
+from tessera.llm.words import LOWER, hash_slices, text_chunks, word_bounds
 from tessera.session import new_run_dir
 
 BLOCK_TOKENS = 1 << 20
@@ -39,7 +39,8 @@ CHUNK_BYTES = 4 << 20
 #: A pair becomes a rule if it occurs this often in its block; a rule takes the space of about six symbols.
 MIN_PAIRS = 12
 PASSES = 4
-CACHED_WORDS = 600_000
+CACHED_WORDS = 1_000_000
+_MARK = np.isin(np.arange(256), list(b".,;:!?"))
 
 BLOCK_SCHEMA = ("shard int, block int, doc_ids array<bigint>, doc_symbols binary, alphabet binary, rules binary, "
                 "lengths binary, symbols binary, n_tokens bigint")
@@ -48,54 +49,74 @@ BLOCK_SCHEMA = ("shard int, block int, doc_ids array<bigint>, doc_symbols binary
 class WordEncoder:
     """Token ids of texts, encoding each distinct word once.
 
-    For tokenizers that lower-case, drop white space, and cut between letters
-    and punctuation, encoding such pieces one by one gives the ids of the
-    whole text.
+    For tokenizers that lower-case, drop white space, cut between letters and
+    punctuation, and mark the last token of each word, encoding such pieces one
+    by one gives the ids of the whole text. What is known is kept in arrays:
+    sorted hashes of pieces, and where each one's ids start and how many it has.
     """
 
     def __init__(self, tokenizer_json: str):
         from tokenizers import Tokenizer
 
+        # A task has one core; more threads would each keep memory of their own.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.words: dict[int, bytes] = {}
-        self.stems: dict[str, bytes] = {}
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[number for token, number in vocabulary.items() if token.endswith("</w>")]] = True
+        self.forget()
+
+    def forget(self) -> None:
+        self.keys, self.ids = np.zeros(0, np.uint64), np.zeros(0, np.uint32)
+        self.start, self.size = np.zeros(0, np.int64), np.zeros(0, np.int64)
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and where each text's ids start (one more entry than texts)."""
-        begin, end = word_bounds(data, offsets)
+        data = LOWER[data]
+        begin, end = _without_marks(data, *word_bounds(data, offsets))
         which, distinct = pd.factorize(hash_slices(data, begin, end))
-        if len(self.words) > CACHED_WORDS:
-            self.words.clear()
-            self.stems.clear()
-        keys = distinct.tolist()
-        if new := [i for i, key in enumerate(keys) if key not in self.words]:
-            first = np.zeros(len(keys), np.int64)
+        if len(self.keys) > CACHED_WORDS:
+            self.forget()
+        new = np.flatnonzero(np.searchsorted(self.keys, distinct, "right") == np.searchsorted(self.keys, distinct))
+        if len(new):
+            first = np.zeros(len(distinct), np.int64)
             first[which[::-1]] = np.arange(len(which))[::-1]
-            self._learn([keys[i] for i in new], [data[begin[i] : end[i]].tobytes().decode() for i in first[new]])
-        each = [self.words[key] for key in keys]
-        size = np.fromiter(map(len, each), np.int64, len(each)) // 4
-        ids, at = np.frombuffer(b"".join(each), "<u4"), np.cumsum(size) - size
-        size, at = size[which], at[which]
+            text = data.tobytes()
+            self._learn(distinct[new], [text[a:b].decode() for a, b in zip(begin[first[new]].tolist(), end[first[new]].tolist())])
+        at = np.searchsorted(self.keys, distinct)
+        size, start = self.size[at][which], self.start[at][which]
         ends = np.append(0, np.cumsum(size))
-        ids = ids[np.repeat(at - ends[:-1], size) + np.arange(ends[-1])]
+        ids = self.ids[np.repeat(start - ends[:-1], size) + np.arange(ends[-1])]
         return ids, ends[np.searchsorted(begin, offsets)]
 
-    def _learn(self, keys: list[int], words: list[str]) -> None:
-        pairs = [_stem(word) for word in words]
-        pieces = list({piece for pair in pairs for piece in pair} - self.stems.keys())
-        for piece, ids in zip(pieces, self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)):
-            self.stems[piece] = np.array(ids.ids, "<u4").tobytes()
-        for key, (stem, mark) in zip(keys, pairs):
-            self.words[key] = self.stems[stem] + self.stems[mark]
-
-
-def _stem(word: str) -> tuple[str, str]:
-    """A word without the mark that ends it and without its capital, and that mark."""
-    mark = word[-1] if word[-1] in ".,;:!?" and word[-2:-1].isalpha() else ""
-    stem = word[:-1] if mark else word
-    if "A" <= stem[0] <= "Z" and stem.isalpha():
-        stem = stem[0].lower() + stem[1:]
-    return stem, mark
+    def _learn(self, keys: np.ndarray, pieces: list[str]) -> None:
+        # Words of letters only are encoded many at a time, and cut where a word ends.
+        plain = np.fromiter(map(str.isalpha, pieces), bool, len(pieces))
+        letters, others = np.flatnonzero(plain), np.flatnonzero(~plain)
+        together = self._encode([" ".join(pieces[i] for i in letters[k : k + 64]) for k in range(0, len(letters), 64)])
+        ids = np.concatenate([np.zeros(0, np.uint32), *together])
+        cuts = np.append(0, np.flatnonzero(self.ends_word[ids]) + 1)
+        if len(cuts) != len(letters) + 1:  # the tokenizer knows other letters than Python
+            ids, cuts, others = ids[:0], cuts[:1], np.concatenate([letters, others])
+            letters = letters[:0]
+        alone = self._encode([pieces[i] for i in others])
+        size = np.concatenate([np.diff(cuts), np.fromiter(map(len, alone), np.int64, len(alone))])
+        start = len(self.ids) + np.cumsum(size) - size
+        self.ids = np.concatenate([self.ids, ids, *alone])
+        keys = np.concatenate([self.keys, keys[letters], keys[others]])
+        order = np.argsort(keys, kind="stable")
+        self.keys, self.start, self.size = keys[order], np.append(self.start, start)[order], np.append(self.size, size)[order]
+
+    def _encode(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(x.ids, np.uint32) for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+
+def _without_marks(data: np.ndarray, begin: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Bounds of words, with a mark after a final letter as a piece of its own."""
+    last, before = data[end - 1], data[np.maximum(end - 2, 0)]
+    marked = np.flatnonzero(_MARK[last] & (before >= 97) & (before <= 122) & (end - begin > 1))
+    cut = end[marked] - 1
+    return np.insert(begin, marked + 1, cut), np.insert(end, marked, cut)
 
 
 @functools.cache

@@ -100,6 +100,20 @@ def test_token_files_round_trip(spark, docs, none, tmp_path):
     assert token_files.encode_table(none).count() == 0
 
 
+def test_words_encoded_one_by_one_give_the_ids_of_the_text():
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    # Made-up texts: contractions, marks after letters and symbols, combining accents, other scripts and spaces.
+    texts = ["It's D'S. 'LL ..a. a.b. x€. e\u0301a. A\u0301. \u0130I. ª. ẞ.", "", "a.", ".", "\u3000x\u00a0y. \u2028z 12,5% 東京. Привет!"]
+    data = np.frombuffer("".join(texts).encode(), np.uint8)
+    offsets = np.append(0, np.cumsum([len(t.encode()) for t in texts]))
+    encoder = token_files.WordEncoder(tokenizer.to_str())
+    for _ in range(2):  # the second time every word is known
+        ids, starts = encoder.encode(data, offsets)
+        assert [ids[a:b].tolist() for a, b in zip(starts[:-1], starts[1:])] == [tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+
+
 def test_languages_of_unseen_texts(spark, docs, none):
     text = {"en": "the weather is nice and the people are happy with it", "de": "das Wetter ist schön und die Leute sind zufrieden damit"}
     labelled = spark.createDataFrame([(t, lang) for lang, t in text.items()] * 3, "text string, lang string")
@@ -111,7 +125,6 @@ def test_languages_of_unseen_texts(spark, docs, none):
 
 def test_personal_data_spans(spark):
     # Addresses and numbers are made up for the test.
-    # Made-up addresses and numbers.
     text = "é a.b@mail.example.org, 10.0.0.256 10.0.0.25 +1 (555) 010-9999, 4111111111111112"
     asked = spark.createDataFrame([(1, text), (2, None), (3, "@" * 5000 + "9" * 5000)], "doc_id long, text string")
     got = {r.doc_id: [(s.kind, text[s.start : s.end]) for s in r.base] for r in personal_data.find_personal_data(asked).collect()}
