@@ -27,17 +27,18 @@ def _scored(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def film_score_moments(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Count, mean and sample SD of each score and of box office, half-even to cents."""
+    """Count, mean and sample SD of each score and of box office, half-even to cents.
+
+    A measure that no film has keeps its row, with 0 films.
+    """
     films = _films(spark, tables_dir)
-    long = stats.to_long(films, ["rotten_tomatoes", "metacritic", "wwbo"]).where(
-        F.col("value").isNotNull()
-    )
+    long = stats.to_long(films, ["rotten_tomatoes", "metacritic", "wwbo"])
     agg = long.groupBy(F.col("column").alias("measure")).agg(
         F.count("value").cast("bigint").alias("films"),
         F.avg("value").alias("_mean"),
         F.stddev_samp("value").alias("_std"),
     )
-    text = F.format_string("%.2f", F.col("_mean"))
+    text = F.when(F.col("_mean").isNotNull(), F.format_string("%.2f", F.bround("_mean", 2)))
     return agg.select(
         "measure", "films",
         F.bround("_mean", 2).alias("mean"),

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.dates import previous_years_window
-from tessera.plans.warehouse import DEFAULT_AS_OF, Warehouse
+from tessera.plans.warehouse import DEFAULT_AS_OF, Warehouse, permit_staging_report
 
 COMMERCIAL = ["Commercial"]
 RESIDENTIAL = ["Residential 1/2", "Residential 3 or more"]
@@ -161,8 +161,10 @@ def _wh(spark, tables_dir, as_of=DEFAULT_AS_OF, load_ts=None) -> Warehouse:
 
 
 def stage_permit_feed(spark: SparkSession, tables_dir: str, load_ts=DEFAULT_AS_OF) -> DataFrame:
-    """Write and return the permit staging table."""
-    return _wh(spark, tables_dir, load_ts=load_ts).write("permit_staging")
+    """Write and return the permit staging table; a report beside it counts the dropped rows."""
+    wh = _wh(spark, tables_dir, load_ts=load_ts)
+    wh.save("permit_staging_report", permit_staging_report(wh.raw("permit_applications")))
+    return wh.write("permit_staging")
 
 
 def stage_planning_feed(spark: SparkSession, tables_dir: str, load_ts=DEFAULT_AS_OF) -> DataFrame:

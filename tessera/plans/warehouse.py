@@ -201,14 +201,20 @@ def location_rows(sp: DataFrame) -> DataFrame:
 
 
 def location_dimension(sp: DataFrame, existing: DataFrame | None = None) -> DataFrame:
-    """The location dimension: location tuples with unique, never reused ids."""
+    """The location dimension: location tuples with unique, never reused ids.
+
+    Rows of an ``existing`` dimension stay as they are. New locations are
+    numbered after them; a tuple with a NULL part is new if no row equals it.
+    """
     rows = location_rows(sp)
     order = ["parcel_number", "address", "commissioner_district", "mainstreet_district", "neighborhood"]
     if existing is not None:
         start = existing.agg(F.coalesce(F.max("location_id"), F.lit(0)) + 1).first()[0]
-        new = rows.join(
-            existing.select("parcel_number", "address"), ["parcel_number", "address"], "left_anti"
-        )
+        key = ["parcel_number", "address"]
+        complete = F.col(key[0]).isNotNull() & F.col(key[1]).isNotNull()
+        known = existing.where(~complete).select(*[F.col(c).alias(f"_{c}") for c in order])
+        new = rows.where(complete).join(existing.select(*key), key, "left_anti").unionByName(
+            rows.where(~complete).join(known, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in order], "left_anti"))
         return existing.unionByName(
             assign_ids(new, "location_id", order, start=start).select(*existing.columns)
         )
@@ -645,6 +651,9 @@ class Warehouse:
     blocks are recomputed from lineage); surrogate keys are a function of
     the data, so both ways give the same keys. ``write(name)`` writes one
     table on demand.
+
+    ``previous_dir`` is the run folder of an earlier load. Its dimensions are
+    refreshed, so that their rows keep their keys.
     """
 
     def __init__(
@@ -655,6 +664,7 @@ class Warehouse:
         load_ts: dt.datetime | str | None = None,
         run_dir: str | None = None,
         materialize: bool = False,
+        previous_dir: str | None = None,
     ) -> None:
         self.spark = spark
         self.tables_dir = tables_dir
@@ -663,6 +673,7 @@ class Warehouse:
         self.load_ts = to_timestamp_value(load_ts) if load_ts is not None else self.as_of_ts
         self.materialize = materialize
         self._run_dir = run_dir
+        self.previous_dir = previous_dir
         self.written: dict[str, str] = {}
         self._persisted: list[DataFrame] = []
 
@@ -710,6 +721,10 @@ class Warehouse:
     def raw(self, name: str) -> DataFrame:
         return read_feed(self.spark, self.tables_dir, name)
 
+    def previous(self, name: str) -> DataFrame | None:
+        """A table of the earlier load, if there is one."""
+        return self.spark.read.parquet(f"{self.previous_dir}/{name}") if self.previous_dir else None
+
     @cached_property
     def permit_staging(self) -> DataFrame:
         return self.keep(
@@ -736,20 +751,23 @@ class Warehouse:
 
     @cached_property
     def locations(self) -> DataFrame:
-        return self.keep("location_dim", location_dimension(self.permit_staging))
+        return self.keep("location_dim", location_dimension(self.permit_staging, self.previous("location_dim")))
 
     @cached_property
     def applicants(self) -> DataFrame:
-        return self.keep(
-            "applicant_dim",
-            applicant_dimension(self.permit_staging, self.planning_staging, self.as_of_ts),
-        )
+        from tessera.plans.history import refresh_applicants
+
+        staged = self.permit_staging, self.planning_staging, self.as_of_ts
+        known = self.previous("applicant_dim")
+        return self.keep("applicant_dim", refresh_applicants(known, *staged) if known is not None else applicant_dimension(*staged))
 
     @cached_property
     def contractors_unclassified(self) -> DataFrame:
+        from tessera.plans.history import refresh_contractors
+
+        staged, known = (self.permit_staging, self.as_of), self.previous("contractor_dim")
         return self.keep(
-            "contractor_dim_refreshed", contractor_dimension(self.permit_staging, self.as_of)
-        )
+            "contractor_dim_refreshed", refresh_contractors(known, *staged) if known is not None else contractor_dimension(*staged))
 
     @cached_property
     def contractors(self) -> DataFrame:

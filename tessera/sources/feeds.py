@@ -8,6 +8,8 @@ hold and lets the scan prune columns and push filters down.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 _V_COLUMNS = ", ".join(f"v{i} double" for i in range(1, 29))
 
@@ -76,8 +78,24 @@ def read_feed_stream(
 
 
 def read_feed_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """A feed exported as comma-separated text with a header, typed by the feed's schema."""
-    return spark.read.schema(FEED_SCHEMAS[name]).option("header", True).csv(path)
+    """A feed exported as comma-separated text, typed by the feed's schema.
+
+    Columns are found by the names in the header, in any order; others are
+    left out, and a missing one is an error. Values that do not fit their
+    type are NULL.
+    """
+    text = spark.read.option("header", True).csv(path)
+    fields = StructType.fromDDL(FEED_SCHEMAS[name]).fields
+    present = {c.lower() for c in text.columns}
+    if missing := [f.name for f in fields if f.name not in present]:
+        raise ValueError(f"{path} lacks columns of {name}: {', '.join(missing)}")
+    return text.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in fields])
+
+
+def import_csv_feeds(spark: SparkSession, csv_dir: str, tables_dir: str, names: list[str]) -> None:
+    """Replace feeds of ``tables_dir`` by the exports ``<csv_dir>/<name>.csv`` (files or folders), for jobs to read."""
+    for name in names:
+        write_table(read_feed_csv(spark, f"{csv_dir.rstrip('/')}/{name}.csv", name), feed_path(tables_dir, name))
 
 
 def write_table(df: DataFrame, target: str, mode: str = "overwrite", jdbc_properties: dict | None = None) -> None:
