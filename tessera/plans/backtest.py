@@ -7,6 +7,8 @@ daily returns feed with its schema and works on all tickers at once.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -134,3 +136,62 @@ def direction_strategy_backtest(spark: SparkSession, tables_dir: str, out_dir: s
         seq.equity_curve(series.where(F.col("split") == "test"), None), f"{out_dir}/hold_equity"
     )
     return backtest_summary(voted, signal_curves, hold, seq.score_predictions(voted))
+
+
+def ticker_pattern_stability(spark: SparkSession, tables_dir: str, cut: str = "2017-07-01") -> DataFrame:
+    """How the chance of an up day after each three-day pattern changed between the halves of the training years."""
+    train = _series(spark, tables_dir).where(F.col("split") == "train")
+    first = F.col("trade_date") < F.lit(cut).cast("date")
+    label, pattern = F.substring("pattern", 4, 1), F.substring("pattern", 1, 3)
+    counts = [
+        seq.pattern_counts(train.where(half), [4]).groupBy("ticker", pattern.alias("pattern")).agg(
+            F.sum("non_overlapping").alias(f"{name}_count"),
+            F.sum(F.when(label == seq.UP, F.col("non_overlapping")).otherwise(0)).alias(f"{name}_up"))
+        for name, half in (("first", first), ("second", ~first))
+    ]
+    rows = train.select("ticker").distinct().select(
+        "ticker", F.explode(F.array(*map(F.lit, seq.all_patterns([3])))).alias("pattern"))
+    for half in counts:
+        rows = rows.join(half, ["ticker", "pattern"], "left")
+    rows = rows.na.fill(0).select("ticker", "pattern", "first_count", "second_count", *[
+        F.when(F.col(f"{name}_count") > 0, F.col(f"{name}_up") / F.col(f"{name}_count")).otherwise(0.0).alias(f"{name}_probability")
+        for name in ("first", "second")])
+    return rows.withColumn("change", F.col("second_probability") - F.col("first_probability"))
+
+
+def strategy_drawdown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The greatest loss of each strategy from an earlier peak, and the days of that peak and trough."""
+    curves = signal_strategy_equity(spark, tables_dir).unionByName(
+        buy_and_hold_equity(spark, tables_dir).withColumn("strategy", F.lit("hold")))
+    near = 1e-9  # equities and losses this close are equal
+    whole = Window.partitionBy("ticker", "strategy")
+    top = F.max("equity").over(whole.orderBy("trade_date"))
+    day = F.col("trade_date")
+    falls = curves.withColumn("fall", 1 - F.col("equity") / top).withColumn("max_drawdown", F.max("fall").over(whole))
+    falls = falls.withColumn("trough_date", F.min(F.when(F.col("fall") >= F.col("max_drawdown") - near, day)).over(whole))
+    until = falls.where(day <= F.col("trough_date")).withColumn("top", F.max("equity").over(whole))
+    return until.groupBy("ticker", "strategy", "max_drawdown", "trough_date").agg(
+        F.min(F.when(F.col("equity") >= F.col("top") * (1 - near), day)).alias("peak_date")
+    ).select("ticker", "strategy", "max_drawdown", "peak_date", "trough_date")
+
+
+def walk_forward_direction_backtest(spark: SparkSession, tables_dir: str, years=(2017, 2018, 2019, 2020)) -> DataFrame:
+    """Accuracy and growth of each pattern width in each year, with patterns counted in earlier years only."""
+    raw = read_feed(spark, tables_dir, "daily_returns")
+    parts = []
+    for year in years:
+        series = seq.label_series(raw.where(F.col("year") <= year), train_before_year=year)
+        known = series.where(F.col("split") == "train").select("ticker").distinct()
+        parts.append(seq.predict_directions(series, fit_split="train", shift=False).join(known, "ticker", "left_semi").withColumn(
+            "year", F.lit(year)))
+    days = functools.reduce(DataFrame.unionByName, parts)
+    ret = F.col("daily_return")
+    growth = F.when(ret.isNull() | F.isnan(ret), 1.0).otherwise(1 + ret)
+    rows = days.select("ticker", "year", "direction", growth.alias("growth"), F.explode(F.array(*[
+        F.struct(F.lit(w).alias("width"), F.col(f"w{w}").alias("predicted")) for w in seq.WIDTHS])).alias("_p"))
+    right = F.count_if(F.col("_p.predicted") == F.col("direction"))
+    return rows.groupBy("ticker", "year", F.col("_p.width").alias("width")).agg(
+        F.count(F.lit(1)).alias("days"), right.alias("correct"), (right / F.count(F.lit(1)) * 100).alias("accuracy"),
+        F.product(F.when(F.col("_p.predicted") == seq.UP, F.col("growth")).otherwise(1.0)).alias("strategy_growth"),
+        F.product("growth").alias("hold_growth"),
+    )

@@ -182,3 +182,53 @@ acc AS (SELECT ticker, predictor AS strategy, accuracy FROM ({SCORE_DIRECTION_PR
 SELECT f.ticker, f.strategy, d.test_days, f.final_equity, a.accuracy
 FROM final f JOIN days d ON d.ticker = f.ticker LEFT JOIN acc a ON a.ticker = f.ticker AND a.strategy = f.strategy
 """
+
+_AFTER = {f"{half}{sign}": _count(half, f"(p || '{sign}')") for half in ("s1", "s2") for sign in "+-"}
+TICKER_PATTERN_STABILITY_SQL = f"""
+WITH halves AS (
+  SELECT ticker, coalesce(string_agg(direction, '' ORDER BY trade_date) FILTER (WHERE trade_date < DATE '2017-07-01'), '') AS s1,
+         coalesce(string_agg(direction, '' ORDER BY trade_date) FILTER (WHERE trade_date >= DATE '2017-07-01'), '') AS s2
+  FROM ({SERIES_SQL}) WHERE split = 'train' GROUP BY ticker
+),
+patterns AS (SELECT a || b || c AS p FROM (VALUES ('+'), ('-')) x(a), (VALUES ('+'), ('-')) y(b), (VALUES ('+'), ('-')) z(c)),
+n AS (SELECT ticker, p, {_AFTER['s1+']} AS u1, {_AFTER['s1-']} AS d1, {_AFTER['s2+']} AS u2, {_AFTER['s2-']} AS d2 FROM halves, patterns),
+shares AS (SELECT *, coalesce(u1 / nullif(u1 + d1, 0), 0) AS p1, coalesce(u2 / nullif(u2 + d2, 0), 0) AS p2 FROM n)
+SELECT ticker, p AS pattern, u1 + d1 AS first_count, u2 + d2 AS second_count, p1 AS first_probability, p2 AS second_probability,
+       p2 - p1 AS change
+FROM shares
+"""
+
+STRATEGY_DRAWDOWN_SQL = f"""
+WITH curves AS (
+  SELECT ticker, strategy, trade_date, equity FROM ({SIGNAL_STRATEGY_EQUITY_SQL})
+  UNION ALL SELECT ticker, 'hold', trade_date, equity FROM ({BUY_AND_HOLD_EQUITY_SQL})
+),
+falls AS (SELECT *, 1 - equity / max(equity) OVER (PARTITION BY ticker, strategy ORDER BY trade_date) AS fall FROM curves),
+worst AS (SELECT ticker, strategy, max(fall) AS most FROM falls GROUP BY ALL),
+troughs AS (SELECT ticker, strategy, most, min(trade_date) AS trough FROM falls JOIN worst USING (ticker, strategy)
+            WHERE fall >= most - 1e-9 GROUP BY ALL),
+tops AS (SELECT ticker, strategy, most, trough, max(equity) AS top FROM troughs JOIN curves USING (ticker, strategy)
+         WHERE trade_date <= trough GROUP BY ALL)
+SELECT ticker, strategy, most AS max_drawdown, min(trade_date) AS peak_date, trough AS trough_date
+FROM tops JOIN curves USING (ticker, strategy)
+WHERE trade_date <= trough AND equity >= top * (1 - 1e-9) GROUP BY ticker, strategy, most, trough
+"""
+
+WALK_FORWARD_DIRECTION_BACKTEST_SQL = f"""
+WITH series AS ({SERIES_SQL}),
+pos AS (SELECT *, row_number() OVER (PARTITION BY ticker ORDER BY trade_date) AS pos FROM series),
+al AS ({ALL_STRINGS_SQL}),
+earlier AS (SELECT ticker, y, string_agg(direction, '' ORDER BY trade_date) AS e
+            FROM series, (VALUES (2017), (2018), (2019), (2020)) t(y) WHERE year < y GROUP BY ticker, y),
+contexts AS (
+  SELECT r.ticker, r.year, r.direction, w, e, CASE WHEN pos > w THEN substr(al.s, (pos - w)::INTEGER, w) END AS c,
+         CASE WHEN daily_return IS NULL OR isnan(daily_return) THEN 1.0 ELSE 1.0 + daily_return END AS growth
+  FROM pos r JOIN al ON al.ticker = r.ticker JOIN earlier ON earlier.ticker = r.ticker AND y = r.year, (VALUES (2), (3), (4)) v(w)
+),
+predicted AS (SELECT *, CASE WHEN c IS NULL THEN NULL WHEN {_count('e', "(c || '+')")} > {_count('e', "(c || '-')")} THEN '+' ELSE '-' END AS p
+              FROM contexts)
+SELECT ticker, year, w AS width, count(*) AS days, count(*) FILTER (WHERE p = direction) AS correct,
+       count(*) FILTER (WHERE p = direction) / count(*) * 100 AS accuracy,
+       product(CASE WHEN p = '+' THEN growth ELSE 1.0 END) AS strategy_growth, product(growth) AS hold_growth
+FROM predicted GROUP BY ticker, year, w
+"""

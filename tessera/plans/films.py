@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.dates import MONTH_NAMES, parse_iso_date
+from tessera.functions.dates import MONTH_NAMES, parse_iso_date, parse_us_date
 from tessera.operators import sampling, stats
 from tessera.sources.feeds import read_feed
 
@@ -272,3 +272,16 @@ def film_analysis_report(spark: SparkSession, tables_dir: str, out_dir: str | No
         written = write_and_reload(job(spark, tables_dir), f"{out_dir}/{name}")
         rows.append((name, written.count()))
     return spark.createDataFrame(rows, "analysis string, rows bigint")
+
+
+def film_game_sales_match(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Box office of every film beside the games of the same title: how many, their sales and first release.
+
+    Titles are compared without regard to case, edge spaces and the kind of space.
+    """
+    name = F.upper(F.trim(F.translate("title", "\u00a0", " "))).alias("_name")
+    games = read_feed(spark, tables_dir, "best_selling_games").groupBy(name).agg(
+        F.count(F.lit(1)).alias("games"), F.sum("sales").alias("game_sales"), F.min(parse_us_date("rel_date")).alias("first_game_release"))
+    films = _films(spark, tables_dir).select("title", parse_iso_date("rel_date").alias("rel_date"), "wwbo", name)
+    return films.join(games, "_name", "left").select(
+        "title", "rel_date", "wwbo", F.coalesce("games", F.lit(0)).alias("games"), "game_sales", "first_game_release")

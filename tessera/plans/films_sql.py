@@ -1,5 +1,7 @@
 """DuckDB SQL stating what the deterministic film and game jobs return, for tests."""
 
+from tessera.plans.warehouse_sql import ISO_DATE_SQL, US_DATE_SQL
+
 FILM_SCORE_MOMENTS_SQL = """
 SELECT measure, count(v)::BIGINT AS films, round_even(avg(v), 2) AS mean, round_even(stddev_samp(v), 2) AS std,
        CASE WHEN measure = 'wwbo' THEN '$' || printf('%.2f', avg(v)) ELSE printf('%.2f', avg(v)) END AS mean_text
@@ -112,3 +114,14 @@ SELECT quart.cohort::INTEGER AS cohort, q1, median, q3,
        count(*) FILTER (WHERE x NOT BETWEEN q1 - 1.5 * (q3 - q1) AND q3 + 1.5 * (q3 - q1))::BIGINT AS outliers
 FROM quart JOIN v ON v.cohort = quart.cohort GROUP BY quart.cohort, q1, median, q3
 """
+
+_TITLE = "upper(trim(replace({t}.title, chr(160), ' '), ' '))"
+FILM_GAME_SALES_MATCH_SQL = f"""
+WITH games AS (
+  SELECT {_TITLE.format(t='g')} AS name, count(*) AS n, sum(sales)::BIGINT AS sales, min({US_DATE_SQL.format(c='g.rel_date')}) AS first
+  FROM best_selling_games g GROUP BY name
+)
+SELECT f.title, {ISO_DATE_SQL.format(c='f.rel_date')} AS rel_date, f.wwbo, coalesce(n, 0) AS games, sales AS game_sales,
+       first AS first_game_release
+FROM game_films f LEFT JOIN games ON name = {_TITLE.format(t='f')}
+"""

@@ -29,6 +29,10 @@ CASES = [
     (backtest.score_direction_predictions, bsql.SCORE_DIRECTION_PREDICTIONS_SQL),
     (backtest.signal_strategy_equity, bsql.SIGNAL_STRATEGY_EQUITY_SQL),
     (backtest.direction_strategy_backtest, bsql.DIRECTION_STRATEGY_BACKTEST_SQL),
+    (backtest.ticker_pattern_stability, bsql.TICKER_PATTERN_STABILITY_SQL),
+    (backtest.strategy_drawdown, bsql.STRATEGY_DRAWDOWN_SQL),
+    (backtest.walk_forward_direction_backtest, bsql.WALK_FORWARD_DIRECTION_BACKTEST_SQL),
+    (films.film_game_sales_match, fsql.FILM_GAME_SALES_MATCH_SQL),
 ]
 
 
