@@ -1,15 +1,22 @@
-"""Word-pair language model with interpolated modified Kneser-Ney smoothing.
+"""N-gram language model with interpolated modified Kneser-Ney smoothing.
 
-Spark counts the word pairs of the training texts. The counts are kept as
-sorted hash arrays in the shared folder, which workers map into memory to
-score texts. Words are lower-cased (A-Z); every text ends with an end token,
-and its first token follows a start mark.
+Spark counts the runs of ``order`` words of the training texts, and from them
+those of the lower orders. The counts are kept as sorted hash arrays in the
+shared folder, which workers map into memory to score texts. Words are
+lower-cased (A-Z); every text ends with an end token, and start marks stand
+before its first one.
 
-Arrays of the model, in files by bucket of the first word's hash:
+A run counts as often as it occurs in the highest order, and in lower ones as
+often as different words precede it. Runs from a text's start have nothing
+before them and count as often as they occur.
 
-* ``once``: pairs seen once; ``pairs`` and ``counts``: the others.
-* ``contexts``: first words, and ``followers``: for each, how often it stands
-  first and how many different words follow it once, twice, and more often.
+Arrays of each order from two up, in files by bucket of the context's hash:
+
+* ``once``: runs counted once; ``often`` and ``counts``: the others.
+* ``contexts``: the words before the last one, and ``followers``: for each, the
+  sum of its runs' counts, and how many of them count once, twice, and more.
+  ``large_contexts`` has those whose sum takes more than 16 bits. Contexts of
+  several words with a sum of one are left out: they are runs of the order below.
 
 And by bucket of the word's hash: ``words``, and ``uses``: for each, how many
 different words precede it, and how often it occurs.
@@ -32,37 +39,56 @@ from tessera.llm.words import hash_words, mix, text_chunks
 from tessera.session import new_run_dir
 
 START, END = np.uint64(0x5555555555555555), np.uint64(0x3333333333333333)
-#: Pairs are gathered over this many tokens before they are shuffled.
+#: Runs are gathered over this many tokens before they are shuffled.
 HELD_TOKENS = 3_000_000
 ADDED = {"n_tokens": "long", "n_known": "long", "base_score": "double", "score": "double"}
+_A = np.uint64(0x9E3779B97F4A7C15)
 
 
-def tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(token before, token, first token of each text and the end of the last)."""
+def tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(token, first token of each text and the end of the last)."""
     words, rows = hash_words(data, offsets)
-    token = np.insert(words, rows[1:], END)
-    starts = rows + np.arange(len(rows))
-    before = np.append(START, token[:-1])
-    before[starts[:-1]] = START
-    return before, token, starts
+    return np.insert(words, rows[1:], END), rows + np.arange(len(rows))
+
+
+def runs(token: np.ndarray, starts: np.ndarray, order: int) -> np.ndarray:
+    """A column for each token: the ``order - 1`` tokens before it, then itself."""
+    place = np.arange(len(token)) - np.repeat(starts[:-1], np.diff(starts))
+    out = np.full((order, len(token)), START)
+    for back in range(order):
+        some = np.flatnonzero(place >= back)
+        out[order - 1 - back, some] = token[some - back]
+    return out
+
 
+def context_hashes(before: np.ndarray) -> np.ndarray:
+    """The hash of each column of words; a single word is its own."""
+    total = before[0]
+    for word in before[1:]:
+        total = mix(total * _A + word)
+    return total
 
-def pair_keys(before: np.ndarray, token: np.ndarray) -> np.ndarray:
-    """Hashes of word pairs, ordered by the first 20 bits of the first word's hash."""
-    return (before >> HEAD << HEAD) | (mix(before ^ mix(token)) >> np.uint64(20))
+
+def run_keys(grams: np.ndarray) -> np.ndarray:
+    """Hashes of runs (columns), ordered by the first 20 bits of the hash of all words but the last."""
+    if len(grams) == 1:
+        return grams[0]
+    context = context_hashes(grams[:-1])
+    return (context >> HEAD << HEAD) | (mix(context ^ mix(grams[-1])) >> np.uint64(20))
 
 
 @dataclass
-class PairModel:
+class NgramModel:
     """Where the arrays are, and the totals of the training texts."""
 
     folder: str
     buckets: int
+    order: int
     tokens: int
     words: int
     pairs: int
-    pair_discounts: list[float]
-    word_discounts: list[float]
+    #: By order, from 1 on; the first entry is unused.
+    discounts: list[list[float]]
     #: Probability that the discounts take from all words, for words never seen.
     freed: float
 
@@ -75,106 +101,169 @@ def discounts(n: np.ndarray) -> list[float]:
     return [0.0, *(float(min(max(k - (k + 1) * y * n[k] / n[k - 1], 0.0), k)) for k in (1, 2, 3))]
 
 
-def train(docs: DataFrame, folder: str | None = None) -> PairModel:
-    """Count the word pairs of all ``docs`` (``text``; null is an empty text) and store the model."""
+def _packed(grams: np.ndarray, n: int, counts: np.ndarray, uses: np.ndarray, totals: np.ndarray) -> pa.RecordBatch:
+    """A row for each bucket with its different runs, their summed counts and uses; the first also has the totals.
+
+    The hash of a word is written once a row, and its place wherever it occurs.
+    """
+    keys, at, counts, uses = summed(run_keys(grams), counts, uses)
+    bucket = buckets_of(keys, n)
+    rows = blob_rows(bucket, n, counts, uses)
+    cuts = np.append(np.searchsorted(bucket, rows["bucket"].to_numpy()), len(bucket))
+    words, places = [], []
+    for a, b in zip(cuts[:-1], cuts[1:]):
+        place, word = pd.factorize(grams[:, at[a:b]].ravel())
+        words.append(word.tobytes())
+        places.append(place.astype(_place_type(len(word))).tobytes())
+    totals = [totals.tobytes()] + [b""] * (len(rows) - 1)
+    return pa.RecordBatch.from_arrays([*rows.columns, *(pa.array(x, pa.binary()) for x in (words, places, totals))],
+                                      names=["bucket", "counts", "uses", "words", "places", "totals"])
+
+
+_PACKED = "bucket int, counts binary, uses binary, words binary, places binary, totals binary"
+
+
+def _place_type(words: int) -> type:
+    return np.uint16 if words <= 1 << 16 else np.uint32
+
+
+def _unpacked(batches: list[pa.RecordBatch], order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(runs, counts, uses) of all rows."""
+    grams = []
+    for batch in batches:
+        for words, places in zip(batch["words"].to_pylist(), batch["places"].to_pylist()):
+            words = np.frombuffer(words, np.uint64)
+            grams.append(words[np.frombuffer(places, _place_type(len(words)))].reshape(order, -1))
+    return np.concatenate(grams, axis=1), joined(batches, "counts", np.int64), joined(batches, "uses", np.int64)
+
+
+def _numbers_of_counts(counts: np.ndarray) -> list[int]:
+    return [int((counts == k).sum()) for k in (1, 2, 3, 4)]
+
+
+def train(docs: DataFrame, folder: str | None = None, order: int = 3) -> NgramModel:
+    """Count the runs of up to ``order`` words (at least 2) of all ``docs`` and store the model.
+
+    ``docs`` has ``text``; null is an empty text.
+    """
+    if order < 2:
+        raise ValueError("order must be at least 2")
     spark = docs.sparkSession
-    folder, n = folder or new_run_dir(spark, "pair-model"), bucket_count(docs)
+    folder, n = folder or new_run_dir(spark, "ngram-model"), bucket_count(docs)
     store = ArrayStore(folder)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
         for batch in batches:
             for _, data, offsets in text_chunks(batch["text"]):
-                held.append(tokens(data, offsets)[:2])
-                size += len(held[-1][1])
+                held.append(runs(*tokens(data, offsets), order))
+                size += held[-1].shape[1]
                 if size >= HELD_TOKENS:
                     yield counted(held)
-                    held, size = [], 0
+                    size = 0
         if held:
             yield counted(held)
 
     def counted(held: list) -> pa.RecordBatch:
-        before, token = (np.concatenate(x) for x in zip(*held))
+        grams = np.concatenate(held, axis=1)
         held.clear()
-        keys, at, counts = summed(pair_keys(before, token), np.ones(len(token), np.uint32))
-        return blob_rows(buckets_of(keys, n), n, before[at], token[at], counts.astype(np.uint32))
-
-    def merge_pairs(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        batches, bucket = list(batches), key[0].as_py()
-        before, token = joined(batches, "a", np.uint64), joined(batches, "b", np.uint64)
-        keys, at, counts = summed(pair_keys(before, token), joined(batches, "c", np.uint32).astype(np.int64))
-        before, token = before[at], token[at]
-        store.write(f"once-{bucket}", keys[counts == 1])
-        store.write(f"pairs-{bucket}", keys[counts > 1])
-        store.write(f"counts-{bucket}", counts[counts > 1].astype(np.uint32))
-        kinds = [(counts == k).astype(np.int64) for k in (1, 2)] + [(counts > 2).astype(np.int64)]
-        contexts, _, *sums = summed(before, counts, *kinds)
-        store.write(f"contexts-{bucket}", contexts)
-        store.write(f"followers-{bucket}", np.stack(sums, 1))
-        words, _, preceding, uses = summed(token, np.ones(len(token), np.int64), counts)
-        of_counts = np.array([(counts == k).sum() for k in (1, 2, 3, 4)])
-        yield _with_totals(blob_rows(buckets_of(words, n), n, words, preceding.astype(np.uint32), uses), of_counts)
+        one = np.ones(grams.shape[1], np.int64)
+        return _packed(grams, n, one, one, np.zeros(0, np.int64))
+
+    def merge_runs(size: int):
+        def merge(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            batches, bucket = list(batches), key[0].as_py()
+            grams, counts, uses = _unpacked(batches, size)
+            keys, at, counts, uses = summed(run_keys(grams), counts, uses)
+            grams = grams[:, at]
+            # With several start marks, a run is one of a lower order.
+            whole = grams[1] != START
+            kept = counts[whole]
+            store.write(f"once{size}-{bucket}", keys[whole][kept == 1])
+            store.write(f"often{size}-{bucket}", keys[whole][kept > 1])
+            store.write(f"counts{size}-{bucket}", kept[kept > 1].astype(np.uint32))
+            kinds = [(kept == k).astype(np.int64) for k in (1, 2)] + [(kept > 2).astype(np.int64)]
+            contexts, _, *sums = summed(context_hashes(grams[:-1, whole]), kept, *kinds)
+            followers = np.stack(sums, 1)
+            large = followers[:, 0] >= 1 << 16
+            small = ~large & (followers[:, 0] > (size > 2))
+            for name, some, dtype in (("", small, np.uint16), ("large_", large, np.int64)):
+                store.write(f"{name}contexts{size}-{bucket}", contexts[some])
+                store.write(f"{name}followers{size}-{bucket}", followers[some].astype(dtype))
+            totals = joined(batches, "totals", np.int64).reshape(-1, order + 1, 4).sum(0)
+            totals[size] = _numbers_of_counts(kept)
+            yield _packed(grams[1:], n, np.where(whole, 1, counts), uses, totals)
+        return merge
 
     def merge_words(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         batches, bucket = list(batches), key[0].as_py()
-        words, _, preceding, uses = summed(
-            joined(batches, "a", np.uint64), joined(batches, "b", np.uint32).astype(np.int64), joined(batches, "c", np.int64))
+        grams, counts, uses = _unpacked(batches, 1)
+        words, _, preceding, uses = summed(grams[0], counts, uses)
         store.write(f"words-{bucket}", words)
         store.write(f"uses-{bucket}", np.stack([preceding, uses], 1))
-        of_pairs = joined(batches, "d", np.int64).reshape(-1, 4).sum(0)
-        of_words = [(preceding == k).sum() for k in (1, 2, 3, 4)]
-        yield pa.RecordBatch.from_arrays([pa.array([[len(words), uses.sum(), preceding.sum(), *of_pairs, *of_words]], pa.list_(pa.int64()))],
-                                         names=["totals"])
-
-    parts = (
-        docs.select("text").mapInArrow(count, "bucket int, a binary, b binary, c binary")
-        .groupBy("bucket").applyInArrow(merge_pairs, "bucket int, a binary, b binary, c binary, d binary")
-        .groupBy("bucket").applyInArrow(merge_words, "totals array<bigint>").collect())
-    total = np.sum([part["totals"] for part in parts], axis=0) if parts else np.zeros(11, np.int64)
-    n_words, n_tokens, n_pairs = map(int, total[:3])
-    off = discounts(total[7:11])
-    freed = (off[1] * total[7] + off[2] * total[8] + off[3] * (n_words - total[7] - total[8])) / n_pairs if n_pairs else 1.0
-    return PairModel(folder, n, n_tokens, n_words, n_pairs, discounts(total[3:7]), off, float(freed))
-
-
-def _with_totals(rows: pa.RecordBatch, totals: np.ndarray) -> pa.RecordBatch:
-    """``rows`` with the totals in the first one and nothing in the others."""
-    return rows.append_column("d", pa.array([totals.astype(np.int64).tobytes()] + [b""] * (len(rows) - 1), pa.binary()))
+        totals = joined(batches, "totals", np.int64).reshape(-1, order + 1, 4).sum(0)
+        totals[0, :3] = len(words), uses.sum(), preceding.sum()
+        totals[1] = _numbers_of_counts(preceding)
+        yield pa.RecordBatch.from_arrays([pa.array([totals.ravel()], pa.list_(pa.int64()))], names=["totals"])
+
+    parts = docs.select("text").mapInArrow(count, _PACKED)
+    for size in range(order, 1, -1):
+        parts = parts.groupBy("bucket").applyInArrow(merge_runs(size), _PACKED)
+    parts = parts.groupBy("bucket").applyInArrow(merge_words, "totals array<bigint>").collect()
+    total = np.sum([part["totals"] for part in parts] or [[0] * 4 * (order + 1)], axis=0).reshape(-1, 4)
+    n_words, n_tokens, n_pairs = map(int, total[0, :3])
+    off = [discounts(x) for x in total]
+    once, twice = total[1, :2]
+    freed = (off[1][1] * once + off[1][2] * twice + off[1][3] * (n_words - once - twice)) / n_pairs if n_pairs else 1.0
+    return NgramModel(folder, n, order, n_tokens, n_words, n_pairs, off, float(freed))
 
 
 class Scorer:
     """Log-probabilities under a stored model."""
 
-    def __init__(self, model: PairModel):
+    def __init__(self, model: NgramModel):
         self.model, self.tables = model, HashTables(model.folder, model.buckets)
 
+    def _find(self, keys: np.ndarray, *tables: tuple) -> np.ndarray:
+        """The sum of what the tables, as for ``HashTables.find``, hold for each key."""
+        which, keys = pd.factorize(keys)
+        order = np.argsort(keys)
+        found = sum(self.tables.find(keys[order], *table) for table in tables)
+        return found[np.argsort(order)][which]
+
+    def _counts(self, grams: np.ndarray) -> np.ndarray:
+        k = len(grams)
+        return self._find(run_keys(grams), (f"often{k}", f"counts{k}", np.uint32, 1), (f"once{k}", None, None, 1))[:, 0]
+
+    def _followers(self, before: np.ndarray) -> np.ndarray:
+        k = len(before) + 1
+        found = self._find(context_hashes(before), (f"contexts{k}", f"followers{k}", np.uint16, 4), (f"large_contexts{k}", f"large_followers{k}", np.int64, 4))
+        if k > 2:
+            rest = np.flatnonzero(found[:, 0] == 0)
+            found[rest[self._counts(before[:, rest]) > 0]] = 1, 1, 0, 0
+        return found
+
     def score(self, before: np.ndarray, token: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """(log10 probability of each token after the one before, how often each token was seen in training)."""
+        """(log10 probability of each token after those before, how often each token was seen in training).
+
+        ``before`` has a row for each place before the token, the nearest
+        last; one place may be given as a plain array.
+        """
         m = self.model
-        which, words = pd.factorize(np.append(token, before))
-        order = np.argsort(words)
-        place = np.argsort(order)
-        uses = self.tables.find(words[order], "words", "uses", np.int64, 2)[place]
-        followers = self.tables.find(words[order], "contexts", "followers", np.int64, 4)[place]
-        off = np.array(m.word_discounts)
-        left = uses[:, 0] - off[np.minimum(uses[:, 0], 3)]
-        alone = left / max(m.pairs, 1) + m.freed / (m.words + 1)
-
-        which_pair, pairs = pd.factorize(pair_keys(before, token))
-        order = np.argsort(pairs)
-        sorted_pairs = pairs[order]
-        counts = self.tables.find(sorted_pairs, "pairs", "counts", np.uint32, 1)[:, 0] + self.tables.find(sorted_pairs, "once", None, None, 1)[:, 0]
-        counts = counts[np.argsort(order)][which_pair]
-        which, context = np.split(which, 2)
-        seen = followers[context]
-        off = np.array(m.pair_discounts)
-        total = np.maximum(seen[:, 0], 1)
-        freed = np.where(seen[:, 0] > 0, seen[:, 1:] @ off[1:] / total, 1.0)
-        p = (counts - off[np.minimum(counts, 3)]) / total + freed * alone[which]
-        return np.log10(p), uses[which, 1]
-
-
-def score_texts(docs: DataFrame, model: PairModel) -> DataFrame:
+        grams = np.vstack([before, token])[-m.order :]
+        uses = self._find(token, ("words", "uses", np.int64, 2))
+        off = np.array(m.discounts[1])
+        p = (uses[:, 0] - off[np.minimum(uses[:, 0], 3)]) / max(m.pairs, 1) + m.freed / (m.words + 1)
+        for k in range(2, len(grams) + 1):
+            counts, seen = self._counts(grams[-k:]), self._followers(grams[-k:-1])
+            off = np.array(m.discounts[k])
+            total = np.maximum(seen[:, 0], 1)
+            freed = np.where(seen[:, 0] > 0, seen[:, 1:] @ off[1:] / total, 1.0)
+            p = (counts - off[np.minimum(counts, 3)]) / total + freed * p
+        return np.log10(p), uses[:, 1]
+
+
+def score_texts(docs: DataFrame, model: NgramModel) -> DataFrame:
     """``docs`` (``doc_id``, ``text``, and what else is wanted) scored as whole texts.
 
     Adds ``n_tokens`` (words and the end), ``n_known`` (seen in training),
@@ -187,8 +276,8 @@ def score_texts(docs: DataFrame, model: PairModel) -> DataFrame:
         for batch in batches:
             parts = []
             for _, data, offsets in text_chunks(batch["text"]):
-                before, token, starts = tokens(data, offsets)
-                log_p, uses = scorer.score(before, token)
+                token, starts = tokens(data, offsets)
+                log_p, uses = scorer.score(runs(token, starts, model.order)[:-1], token)
                 base = np.log10((uses + 1) / (model.tokens + model.words + 1))
                 parts.append([np.diff(starts), *(np.add.reduceat(x, starts[:-1]) for x in ((uses > 0).astype(np.int64), base, log_p))])
             added = [pa.array(np.concatenate(x)) for x in zip(*parts)]
@@ -208,7 +297,7 @@ def held_out(doc_id: Column) -> Column:
 
 
 def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Probability of every document under the pair model and a unigram baseline."""
+    """Probability of every document under the n-gram model and a unigram baseline."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text", held_out(F.col("doc_id")).alias("held_out"))
     model = train(docs.filter("not held_out"))
     return score_texts(docs, model).select(

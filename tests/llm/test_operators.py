@@ -196,3 +196,43 @@ def test_pair_model_is_a_distribution(spark, docs, none):
     log_p, _ = ngram_model.Scorer(model).score(np.full(len(token), the), token)
     assert (10**log_p).sum() == pytest.approx(1)
     assert ngram_model.score_texts(docs, ngram_model.train(none)).count() == docs.count()
+
+
+@pytest.mark.parametrize("order", [2, 3, 4])
+def test_scores_match_a_plain_ngram_model(spark, docs, order):
+    counts = [Counter() for _ in range(order + 1)]
+    texts = {i: ["<s>", *words(t), "</s>"] for i, t in made_up_texts()}
+    for t in texts.values():
+        for end in range(1, len(t)):
+            counts[min(order, end + 1)][tuple(t[max(0, end + 1 - order) : end + 1])] += 1
+    for k in range(order, 1, -1):
+        for gram in counts[k]:
+            counts[k - 1][gram[1:]] += 1
+    off = [ngram_model.discounts(np.array([sum(c == k for c in x.values()) for k in (1, 2, 3, 4)])) for x in counts]
+    followers = defaultdict(list)
+    for k in range(1, order + 1):
+        for gram, c in counts[k].items():
+            followers[gram[:-1]].append(c)
+
+    def probability(gram):
+        lower = probability(gram[1:]) if len(gram) > 1 else 1 / (len(counts[1]) + 1)
+        after, cut = followers.get(gram[:-1]), off[len(gram)]
+        if not after:
+            return lower
+        c = counts[len(gram)][gram]
+        return (c - cut[min(c, 3)] + sum(cut[min(x, 3)] for x in after) * lower) / sum(after)
+
+    asked = texts | {1000: ["<s>", "the", "quick", "never-seen", "fox", "the", "quick", "brown", "</s>"]}
+    want = {i: sum(np.log10(probability(tuple(t[max(0, end + 1 - order) : end + 1]))) for end in range(1, len(t))) for i, t in asked.items()}
+    model = ngram_model.train(docs, order=order)
+    more = spark.createDataFrame([(1000, " ".join(asked[1000][1:-1]))], "doc_id long, text string")
+    got = {r.doc_id: r.score for r in ngram_model.score_texts(docs.select("doc_id", "text").union(more), model).collect()}
+    assert got == pytest.approx(want)
+
+
+def test_words_further_back_change_the_score(spark):
+    texts = ["red tea cup", "blue tea pot"] * 5
+    model = ngram_model.train(spark.createDataFrame([(t,) for t in texts], "text string"))
+    asked = spark.createDataFrame([(1, "red tea cup"), (2, "red tea pot")], "doc_id long, text string")
+    score = {r.doc_id: r.score for r in ngram_model.score_texts(asked, model).collect()}
+    assert score[1] > score[2] + 0.5
