@@ -5,6 +5,10 @@ their type. Windows of ``WINDOW`` template tokens are hashed and joined with
 those of the benchmark. A bit map of the benchmark's windows lets documents
 emit only windows that can match. Where an item puts one value in several
 places, a document must do so too, with its own value.
+
+A capital at the start of a sentence may or may not be a name's. Each text
+therefore has two forms, with such words as they are and as names, and
+windows of either form match.
 """
 
 from __future__ import annotations
@@ -20,7 +24,7 @@ from tessera.llm.words import hash_slices, lower_latin, mix, text_chunks, word_b
 from tessera.session import new_run_dir, write_and_reload
 
 WINDOW = 8
-#: An item counts as found from so many windows on, or all it has: 13 tokens of its text.
+#: An item counts as found from so many windows of a form on, or all it has: 13 tokens of its text.
 MIN_WINDOWS = 6
 #: Windows need so many tokens that are not marks.
 MIN_LITERALS = 4
@@ -51,28 +55,32 @@ def _hash_of(words: list[str]) -> np.ndarray:
 _UNIT_HASHES = _hash_of(UNITS)
 
 
-def templates(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(row, template token, hash of what stands there) of every token.
+def templates(data: np.ndarray, offsets: np.ndarray) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """(row, template token, hash of what stands there) of every token, in each form of the texts.
 
-    Digits are a number, capitalised words inside a sentence a name, and unit
-    words after a number a unit. Neighbouring marks of a type are one.
+    Digits are a number, capitalised words a name, and unit words after a
+    number a unit. In the first form, words that open a sentence are no names.
+    Neighbouring marks of a type are one.
     """
     begin, end = word_bounds(_TOKEN_BYTES[data], offsets)
     row = np.searchsorted(offsets, begin, "right") - 1
     value = hash_slices(lower_latin(data), begin, end)
     if not len(begin):
-        return row, value, value
+        return [(row, value, value)] * 2
     number = _DIGIT[data[begin]] & _DIGIT[data[end - 1]]
     first = np.diff(row, prepend=-1) != 0
     # A sentence ends if such a mark stands between a word and the one before it.
     ended = np.append(0, np.cumsum(_ENDS_SENTENCE[data]))
     opens = first | (ended[begin] > ended[np.append(0, end[:-1])])
     second = data[np.minimum(begin + 1, end - 1)]
-    name = _UPPER[data[begin]] & _LOWER_CASE[second] & ~opens
+    name = _UPPER[data[begin]] & _LOWER_CASE[second]
     unit = np.isin(value, _UNIT_HASHES) & np.append(False, number[:-1]) & ~first
-    token = np.where(number, NUMBER, np.where(name, NAME, np.where(unit, UNIT, value)))
-    kept = first | (token > UNIT) | (np.append(token[:1] + np.uint64(1), token[:-1]) != token)
-    return row[kept], token[kept], value[kept]
+    forms = []
+    for named in (name & ~opens, name):
+        token = np.where(number, NUMBER, np.where(named, NAME, np.where(unit, UNIT, value)))
+        kept = first | (token > UNIT) | (np.append(token[:1] + np.uint64(1), token[:-1]) != token)
+        forms.append((row[kept], token[kept], value[kept]))
+    return forms
 
 
 def windows(row: np.ndarray, token: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -96,29 +104,31 @@ def _emit(ids: pa.Array, row: np.ndarray, token: np.ndarray, value: np.ndarray,
 
 
 def benchmark_windows(benchmark: DataFrame) -> DataFrame:
-    """Windows of all items (``item_id``, ``text``); an item shorter than a window is one window."""
+    """Windows of all items (``item_id``, ``text``) in each form; a form shorter than a window is one window."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, data, offsets in text_chunks(batch["text"]):
-                row, token, value = templates(data, offsets)
-                length = np.bincount(row, minlength=len(offsets) - 1)
-                for size in np.unique(np.minimum(length[length > 0], WINDOW)):
-                    at, key = windows(row, token, int(size))
-                    fits = np.minimum(length[row[at]], WINDOW) == size
-                    at, key = at[fits], key[fits]
-                    count = np.bincount(row[at], minlength=len(length))[row[at]]
-                    yield pa.RecordBatch.from_arrays(
-                        [*_emit(batch["item_id"].slice(first), row, token, value, at, key, int(size)), pa.array(np.full(len(at), size)), pa.array(count)],
-                        names=["item_id", "item_place", "key", "item_slots", "size", "n_windows"])
+                for form, (row, token, value) in enumerate(templates(data, offsets)):
+                    length = np.bincount(row, minlength=len(offsets) - 1)
+                    for size in np.unique(np.minimum(length[length > 0], WINDOW)):
+                        at, key = windows(row, token, int(size))
+                        fits = np.minimum(length[row[at]], WINDOW) == size
+                        at, key = at[fits], key[fits]
+                        count = np.bincount(row[at], minlength=len(length))[row[at]]
+                        yield pa.RecordBatch.from_arrays(
+                            [*_emit(batch["item_id"].slice(first), row, token, value, at, key, int(size)),
+                             *(pa.array(x) for x in (np.full(len(at), form), np.full(len(at), size), count))],
+                            names=["item_id", "item_place", "key", "item_slots", "item_form", "size", "n_windows"])
 
     return benchmark.select(F.col("item_id").cast("long"), "text").mapInArrow(
-        cut, "item_id bigint, item_place bigint, key bigint, item_slots array<bigint>, size bigint, n_windows bigint")
+        cut, "item_id bigint, item_place bigint, key bigint, item_slots array<bigint>, item_form bigint, size bigint, n_windows bigint")
 
 
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Items found in each document: ``doc_id``, ``item_id``, ``matched`` windows of its ``n_windows``.
 
+    Both are those of the item's form of which most was found.
     ``docs`` has ``doc_id`` and ``text``. Null and empty texts hold nothing, on
     either side. Repeated rows give the same findings once. Clean documents
     have no row.
@@ -137,25 +147,26 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, data, offsets in text_chunks(batch["text"]):
-                row, token, value = templates(data, offsets)
-                for size in sizes:
-                    at, key = windows(row, token, size)
-                    place = key >> np.uint64(64 - BITMAP_BITS)
-                    hit = (known.value[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
-                    yield pa.RecordBatch.from_arrays(_emit(batch["doc_id"].slice(first), row, token, value, at[hit], key[hit], size),
-                                                     names=["doc_id", "place", "key", "slots"])
-
-    suspects = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(match, "doc_id bigint, place bigint, key bigint, slots array<bigint>")
+                for form, (row, token, value) in enumerate(templates(data, offsets)):
+                    for size in sizes:
+                        at, key = windows(row, token, size)
+                        place = key >> np.uint64(64 - BITMAP_BITS)
+                        hit = (known.value[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+                        rows = _emit(batch["doc_id"].slice(first), row, token, value, at[hit], key[hit], size)
+                        yield pa.RecordBatch.from_arrays([*rows, pa.array(np.full(len(rows[0]), form))], names=["doc_id", "place", "key", "slots", "form"])
+
+    suspects = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(match, "doc_id bigint, place bigint, key bigint, slots array<bigint>, form bigint")
     pairs = F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("item_slots", "slots"))))
     return (
         suspects.join(items, "key")
         # One occurrence of an item keeps the distance between its places and the document's.
-        .groupBy("doc_id", "item_id", "n_windows", (F.col("place") - F.col("item_place")).alias("shift"))
+        .groupBy("doc_id", "item_id", "item_form", "n_windows", "form", (F.col("place") - F.col("item_place")).alias("shift"))
         .agg(F.collect_set("item_place").alias("places"), pairs.alias("pairs"))
         .filter(F.size("pairs") == F.size(F.array_distinct(F.col("pairs.item_slots"))))
-        .groupBy("doc_id", "item_id", "n_windows").agg(F.size(F.array_distinct(F.flatten(F.collect_list("places")))).cast("long").alias("matched"))
+        .groupBy("doc_id", "item_id", "item_form", "n_windows").agg(F.size(F.array_distinct(F.flatten(F.collect_list("places")))).cast("long").alias("matched"))
         .filter(F.col("matched") >= F.least(F.col("n_windows"), F.lit(MIN_WINDOWS)))
-        .select("doc_id", "item_id", "matched", "n_windows")
+        .groupBy("doc_id", "item_id").agg(F.max(F.struct("matched", "n_windows")).alias("best"))
+        .select("doc_id", "item_id", "best.matched", "best.n_windows")
     )
 
 

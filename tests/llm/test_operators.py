@@ -184,6 +184,14 @@ def test_benchmark_items_with_other_values(spark, docs, none):
     assert decontamination.find_benchmark_items(none, benchmark).count() == 0
 
 
+def test_benchmark_items_with_names_that_open_sentences(spark):
+    items = ["Tom has 5 apples. Tom eats 2 apples. How many apples does Tom have?", "Why does the river bend near the old stone mill?"]
+    texts = [items[0].replace("Tom", "Ana").replace("5", "7").replace("2", "3"), "as they asked " + items[1],
+             "Tom has 5 apples. Ana eats 2 apples. How many apples does Bob have?"]
+    benchmark, asked = (spark.createDataFrame(list(enumerate(x)), f"{name} long, text string") for name, x in (("item_id", items), ("doc_id", texts)))
+    assert {(r.doc_id, r.item_id) for r in decontamination.find_benchmark_items(asked, benchmark).collect()} == {(0, 0), (1, 1)}
+
+
 def test_pair_model_is_a_distribution(spark, docs, none):
     model = ngram_model.train(docs)
     vocabulary = sorted({w for _, t in made_up_texts() for w in words(t)})
