@@ -8,7 +8,8 @@ places, a document must do so too, with its own value.
 
 A capital at the start of a sentence may or may not be a name's. Each text
 therefore has two forms, with such words as they are and as names, and
-windows of either form match.
+windows of either form match. An item that has too few other words for one
+of them, such as a short sum, is also looked for as it stands.
 """
 
 from __future__ import annotations
@@ -43,6 +44,8 @@ _LOWER_CASE = ((_BYTES >= 97) & (_BYTES <= 122)) | (_BYTES >= 128)
 #: Everything but letters and digits separates tokens.
 _TOKEN_BYTES = np.where(_DIGIT | _UPPER | _LOWER_CASE, _BYTES, 32).astype(np.uint8)
 _ENDS_SENTENCE = np.isin(_BYTES, list(b".!?:;|\"\n"))
+#: Number of the form of a text that keeps its values.
+AS_IT_STANDS = 2
 NUMBER, NAME, UNIT = (np.uint64(x) for x in (1, 2, 3))
 
 
@@ -60,13 +63,13 @@ def templates(data: np.ndarray, offsets: np.ndarray) -> list[tuple[np.ndarray, n
 
     Digits are a number, capitalised words a name, and unit words after a
     number a unit. In the first form, words that open a sentence are no names.
-    Neighbouring marks of a type are one.
+    Neighbouring marks of a type are one. The last form (``AS_IT_STANDS``) has no marks.
     """
     begin, end = word_bounds(_TOKEN_BYTES[data], offsets)
     row = np.searchsorted(offsets, begin, "right") - 1
     value = hash_slices(lower_latin(data), begin, end)
     if not len(begin):
-        return [(row, value, value)] * 2
+        return [(row, value, value)] * 3
     number = _DIGIT[data[begin]] & _DIGIT[data[end - 1]]
     first = np.diff(row, prepend=-1) != 0
     # A sentence ends if such a mark stands between a word and the one before it.
@@ -80,7 +83,7 @@ def templates(data: np.ndarray, offsets: np.ndarray) -> list[tuple[np.ndarray, n
         token = np.where(number, NUMBER, np.where(named, NAME, np.where(unit, UNIT, value)))
         kept = first | (token > UNIT) | (np.append(token[:1] + np.uint64(1), token[:-1]) != token)
         forms.append((row[kept], token[kept], value[kept]))
-    return forms
+    return [*forms, (row, value, value)]
 
 
 def windows(row: np.ndarray, token: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -109,17 +112,21 @@ def benchmark_windows(benchmark: DataFrame) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, data, offsets in text_chunks(batch["text"]):
+                lacking = np.zeros(len(offsets) - 1, bool)
                 for form, (row, token, value) in enumerate(templates(data, offsets)):
                     length = np.bincount(row, minlength=len(offsets) - 1)
+                    found = np.zeros(len(length), bool)
                     for size in np.unique(np.minimum(length[length > 0], WINDOW)):
                         at, key = windows(row, token, int(size))
-                        fits = np.minimum(length[row[at]], WINDOW) == size
+                        fits = (np.minimum(length[row[at]], WINDOW) == size) & (lacking[row[at]] | (form != AS_IT_STANDS))
                         at, key = at[fits], key[fits]
+                        found[row[at]] = True
                         count = np.bincount(row[at], minlength=len(length))[row[at]]
                         yield pa.RecordBatch.from_arrays(
                             [*_emit(batch["item_id"].slice(first), row, token, value, at, key, int(size)),
                              *(pa.array(x) for x in (np.full(len(at), form), np.full(len(at), size), count))],
                             names=["item_id", "item_place", "key", "item_slots", "item_form", "size", "n_windows"])
+                    lacking |= ~found
 
     return benchmark.select(F.col("item_id").cast("long"), "text").mapInArrow(
         cut, "item_id bigint, item_place bigint, key bigint, item_slots array<bigint>, item_form bigint, size bigint, n_windows bigint")
@@ -141,14 +148,15 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         F.bit_or(F.expr("shiftleft(1, int(place & 7))")).alias("bits"))
     for part in bytes_.toArrow().to_batches():
         table[part["byte"].to_numpy()] = part["bits"].to_numpy()
-    sizes = [row["size"] for row in items.select("size").distinct().collect()]
+    as_is = F.col("item_form") == AS_IT_STANDS
+    sizes = {kind: [row["size"] for row in items.filter(as_is == kind).select("size").distinct().collect()] for kind in (False, True)}
     known = spark.sparkContext.broadcast(table)
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, data, offsets in text_chunks(batch["text"]):
                 for form, (row, token, value) in enumerate(templates(data, offsets)):
-                    for size in sizes:
+                    for size in sizes[form == AS_IT_STANDS]:
                         at, key = windows(row, token, size)
                         place = key >> np.uint64(64 - BITMAP_BITS)
                         hit = (known.value[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1).astype(bool)

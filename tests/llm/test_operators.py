@@ -192,6 +192,13 @@ def test_benchmark_items_with_names_that_open_sentences(spark):
     assert {(r.doc_id, r.item_id) for r in decontamination.find_benchmark_items(asked, benchmark).collect()} == {(0, 0), (1, 1)}
 
 
+def test_benchmark_items_of_little_but_values(spark):
+    items = ["What is 12 times 35?", "Ana 5 kg, Bob 7 kg, Tom 9 kg, Eve 3 kg, Kim 8 kg", "12 + 35"]
+    texts = [f"They asked: {items[0]} And more.", f"So {items[1]}.", "What is 12 times 36?", "Ana 5 kg, Bob 7 kg, Tom 9 kg, Eve 4 kg, Kim 8 kg", "12 and 35"]
+    benchmark, asked = (spark.createDataFrame(list(enumerate(x)), f"{name} long, text string") for name, x in (("item_id", items), ("doc_id", texts)))
+    assert {(r.doc_id, r.item_id) for r in decontamination.find_benchmark_items(asked, benchmark).collect()} == {(0, 0), (1, 1)}
+
+
 def test_pair_model_is_a_distribution(spark, docs, none):
     model = ngram_model.train(docs)
     vocabulary = sorted({w for _, t in made_up_texts() for w in words(t)})
