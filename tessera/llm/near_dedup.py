@@ -91,20 +91,20 @@ def region_candidates(values: np.ndarray, tree: int, least_equal: float) -> tupl
     return a[close], b[close]
 
 
-def rows_apart(values: np.ndarray, tree: int, group: np.ndarray, least_equal: float) -> Iterator[tuple[int, np.ndarray]]:
+def rows_apart(values: np.ndarray, keys: np.ndarray, tree: int, group: np.ndarray, least_equal: float) -> Iterator[tuple[int, np.ndarray]]:
     """Each row outside the largest group of a region, with the rows of other groups that may be similar.
 
-    Rows that already met in the region of an earlier tree are left to it.
+    ``keys`` has each row's region in every tree; rows that already met in
+    the region of an earlier tree are left to it.
     """
     _, group, size = np.unique(group, return_inverse=True, return_counts=True)
     if len(size) == 1:
         return
     outside = group != size.argmax()
     for row in np.flatnonzero(outside):
-        equal = values == values[row]
-        count = equal.sum(1)
+        count = (values == values[row]).sum(1)
         close = np.flatnonzero((count >= least_equal) & (group != group[row]) & (~outside | (np.arange(len(values)) > row)))
-        met = equal[close].reshape(-1, TREES, DEPTH).all(2)[:, :tree].any(1)
+        met = (keys[close, :tree] == keys[row, :tree]).any(1)
         close = close[~met]
         yield row, close[np.argsort(-count[close], kind="stable")]
 
@@ -187,9 +187,10 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
 
     distinct.select("doc_id", "regions").mapInArrow(deal, "bucket int, a binary, b binary, c binary").groupBy("bucket").applyInArrow(
         keep_shared, "bucket int").collect()
-    # The bytes of the signatures, eight to a long.
-    longs = [F.conv(F.hex(F.substring("values", 8 * i + 1, 8)), 16, -10).cast("long").alias(f"v{i}") for i in range(VALUES // 8)]
-    store_by_id(distinct.select("doc_id", *longs), folder, buckets, "signatures")
+    # The bytes of the signatures, and those of the regions' keys, eight to a long.
+    for name, column, n in (("signatures", "values", VALUES // 8), ("region_keys", "regions", TREES)):
+        longs = [F.conv(F.hex(F.substring(column, 8 * i + 1, 8)), 16, -10).cast("long").alias(f"v{i}") for i in range(n)]
+        store_by_id(distinct.select("doc_id", *longs), folder, buckets, name)
 
     def regions_of(tables: HashTables, bucket: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """(tree, ids, signature bytes) of each region with several documents."""
@@ -261,7 +262,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
                 known, group = tables.of_ids(ids, "groups", 1)
                 group = np.where(known, group[:, 0], ids)
                 places = tables.of_ids(ids, "places", 3)[1].tolist()
-                for row, others in rows_apart(values, tree, group, least_equal):
+                keys = tables.of_ids(ids, "region_keys", TREES)[1]
+                for row, others in rows_apart(values, keys, tree, group, least_equal):
                     for other in others.tolist():
                         x, y = int(group[row]), int(group[other])
                         if groups.find(x) != groups.find(y) and similar(tables, places[row], places[other]):

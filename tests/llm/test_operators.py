@@ -78,6 +78,15 @@ def test_near_duplicates_match_all_pairs(docs, none, size):
     assert near_dedup.near_duplicates(none).count() == 0
 
 
+def test_rows_meet_only_in_equal_regions():
+    values = np.tile(np.arange(near_dedup.VALUES, dtype=np.uint64), (3, 1))
+    values[1, ::near_dedup.DEPTH] += np.uint64(256)  # the last byte stays
+    values[1, -near_dedup.DEPTH] = values[0, -near_dedup.DEPTH]
+    keys, tree = near_dedup.tree_keys(values), near_dedup.TREES - 1
+    apart = dict(near_dedup.rows_apart(values.astype(np.uint8), keys, tree, np.array([5, 7, 5]), 60))
+    assert {row: sorted(others) for row, others in apart.items()} == {1: [0, 2]}
+
+
 def test_components_of_a_chain(spark):
     chain = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(50, 51), (51, 50), (7, 7)], "a long, b long")
     got = dict(map(tuple, components.connected_components(chain).collect()))
