@@ -29,6 +29,7 @@ from tessera.session import new_run_dir, write_and_reload
 #: Marks of a frame to skip, and of a seek table, in the seekable Zstandard format.
 SKIPPABLE, SEEKABLE = 0x184D2A5E, 0x8F92EAB1
 FRAME_BYTES, BUNDLE_BYTES = 1 << 20, 1 << 30
+FRAMES_PER_TASK = 256
 INDEX = "page_id bigint, bundle string, frame int, at bigint"
 RECORDS = "page_id bigint, url string, record_type string, refers_to bigint, payload_bytes bigint, payload_digest string, payload binary"
 
@@ -195,7 +196,10 @@ def read_archive(index: DataFrame, folder: str, payloads: bool = True) -> DataFr
     their own. Without ``payloads`` that column is left out.
     """
     schema = RECORDS if payloads else RECORDS.rsplit(",", 1)[0]
-    frames = index.groupBy("bundle", "frame").agg(F.collect_list("at").alias("places")).repartition("bundle", "frame").sortWithinPartitions("bundle", "frame")
+    # The index is small beside the frames, so their number says how many tasks to use.
+    n = index.groupBy("bundle").agg(F.countDistinct("frame").alias("n")).agg(F.sum("n")).first()[0] or 0
+    tasks = index.sparkSession.sparkContext.defaultParallelism + n // FRAMES_PER_TASK
+    frames = index.groupBy("bundle", "frame").agg(F.collect_list("at").alias("places")).repartition(tasks, "bundle", "frame").sortWithinPartitions("bundle", "frame")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, path = file_system(folder)
