@@ -1,16 +1,21 @@
 """Explicit schemas of the nine raw feeds and their batch and stream readers.
 
 A feed lives as ``<tables_dir>/<name>.parquet`` (a file or a folder of part
-files). Reading with a declared schema keeps types fixed whatever the files
+files), or where an import of comma-separated exports has put it. Reading with a declared schema keeps types fixed whatever the files
 hold and lets the scan prune columns and push filters down.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tessera.sources.published import new_folder, publish, published_path
+
 _V_COLUMNS = ", ".join(f"v{i} double" for i in range(1, 29))
 
 FEED_SCHEMAS: dict[str, str] = {
@@ -59,8 +64,9 @@ def feed_path(tables_dir: str, name: str) -> str:
 
 
 def read_feed(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Batch read of one feed with its declared schema."""
-    return spark.read.schema(FEED_SCHEMAS[name]).parquet(feed_path(tables_dir, name))
+    """Batch read of one feed with its declared schema: what was last imported, or else the feed's own file."""
+    path = published_path(spark, tables_dir, name) or feed_path(tables_dir, name)
+    return spark.read.schema(FEED_SCHEMAS[name]).parquet(path)
 
 
 def read_feed_stream(
@@ -77,25 +83,57 @@ def read_feed_stream(
     return reader.parquet(f"{source_dir.rstrip('/')}/{name}*.parquet")
 
 
+#: Text in quotes keeps commas and line breaks, a quote in it is doubled, and a damaged record is an error.
+_CSV_OPTIONS = {"header": True, "multiLine": True, "lineSep": "\n", "quote": '"', "escape": '"', "mode": "FAILFAST"}
+
+
+def _headers(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
+    """The files of a path by the column names in their first line."""
+    listed = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path).select("path")
+    files = sorted(r.path for r in listed.collect())
+
+    def header(file: str) -> tuple[str, ...]:
+        return tuple(c.removeprefix("\ufeff").strip(" ").lower() for c in spark.read.options(**_CSV_OPTIONS).csv(file).columns)
+
+    found: dict[tuple[str, ...], list[str]] = {}
+    with ThreadPoolExecutor(16) as pool:
+        for file, names in zip(files, pool.map(header, files)):
+            found.setdefault(names, []).append(file)
+    return found
+
+
 def read_feed_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """A feed exported as comma-separated text, typed by the feed's schema.
+    """A feed exported as comma-separated text, one file or a folder of them, typed by the feed's schema.
 
-    Columns are found by the names in the header, in any order; others are
-    left out, and a missing one is an error. Values that do not fit their
-    type are NULL.
+    Each file's columns are found by the names in its header, in any order;
+    others are left out, and a missing one is an error. Text stays as it is, but
+    empty text is NULL. So are values that do not fit their type. Lines may end
+    in ``\\r\\n``; a last value then loses a ``\\r`` at its own end.
     """
-    text = spark.read.option("header", True).csv(path)
     fields = StructType.fromDDL(FEED_SCHEMAS[name]).fields
-    present = {c.lower() for c in text.columns}
-    if missing := [f.name for f in fields if f.name not in present]:
-        raise ValueError(f"{path} lacks columns of {name}: {', '.join(missing)}")
-    return text.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in fields])
+    parts = []
+    for header, files in _headers(spark, path).items():
+        columns = [c.rstrip("\r") for c in header]
+        if missing := [f.name for f in fields if f.name not in columns]:
+            raise ValueError(f"{files[0]} lacks columns of {name}: {', '.join(missing)}")
+        text = spark.read.options(**_CSV_OPTIONS).schema(", ".join(f"c{i} string" for i in range(len(columns)))).csv(files)
+        if header[-1].endswith("\r"):
+            text = text.withColumn(f"c{len(columns) - 1}", F.regexp_replace(f"c{len(columns) - 1}", r"\r\z", ""))
+        parts.append(text.select(*[F.nullif(F.col(f"c{columns.index(f.name)}"), F.lit("")).try_cast(f.dataType).alias(f.name) for f in fields]))
+    return reduce(DataFrame.unionByName, parts) if parts else spark.createDataFrame([], FEED_SCHEMAS[name])
 
 
 def import_csv_feeds(spark: SparkSession, csv_dir: str, tables_dir: str, names: list[str]) -> None:
-    """Replace feeds of ``tables_dir`` by the exports ``<csv_dir>/<name>.csv`` (files or folders), for jobs to read."""
-    for name in names:
-        write_table(read_feed_csv(spark, f"{csv_dir.rstrip('/')}/{name}.csv", name), feed_path(tables_dir, name))
+    """Replace feeds of ``tables_dir`` by the exports ``<csv_dir>/<name>.csv`` (files or folders), for jobs to read.
+
+    The feeds change together once all are written. If any export lacks a column
+    or is damaged, all feeds stay as they were.
+    """
+    exports = {name: read_feed_csv(spark, f"{csv_dir.rstrip('/')}/{name}.csv", name) for name in names}
+    folder = new_folder(tables_dir, "import")
+    for name, rows in exports.items():
+        write_table(rows, feed_path(folder, name))
+    publish(spark, tables_dir, {name: feed_path(folder, name) for name in names})
 
 
 def write_table(df: DataFrame, target: str, mode: str = "overwrite", jdbc_properties: dict | None = None) -> None:
