@@ -13,6 +13,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -54,6 +56,15 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[OrderItem]
     ).select(*df.columns)
 
 
+def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, null_safe: bool = True) -> DataFrame:
+    """Join on columns of both sides; NULL equals NULL if ``null_safe``. The keys are the left side's."""
+    if not null_safe:
+        return left.join(right, list(keys), how)
+    renamed = right.withColumnsRenamed({k: f"_right_{k}" for k in keys})
+    same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_right_{k}")) for k in keys])
+    return left.join(renamed, same, how).drop(*[f"_right_{k}" for k in keys])
+
+
 def _bucket_count(df: DataFrame, buckets: int | None) -> int:
     if buckets:
         return buckets
@@ -164,3 +175,15 @@ def rank_ascending(
         counts, [key], "_c", "_before", range_key=key, inclusive=False, buckets=buckets
     ).select(value, (F.col("_before") + 1).cast("int").alias(out_col))
     return df.join(ranked, value, "left")
+
+
+def unregistered_keys(register: DataFrame | None, rows: DataFrame, keys: Sequence[str], id_col: str) -> DataFrame:
+    """What a register of keys and ids lacks: each new key of ``rows`` once, with ids above all registered ones.
+
+    NULL equals NULL. A register only grows: append the result to it.
+    """
+    new = rows.select(*keys).distinct()
+    if register is None:
+        return assign_ids(new, id_col, keys)
+    start = register.agg(F.coalesce(F.max(id_col), F.lit(0)) + 1).first()[0]
+    return assign_ids(join_on(new, register.select(*keys), keys, "left_anti"), id_col, keys, start=start)

@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.dates import previous_years_window
-from tessera.plans.warehouse import DEFAULT_AS_OF, Warehouse, permit_staging_report
+from tessera.plans.lasting import LastingWarehouse
+from tessera.plans.warehouse import DEFAULT_AS_OF, Warehouse, permit_staging_report, stage_monthly
+from tessera.session import shared_root
 
 COMMERCIAL = ["Commercial"]
 RESIDENTIAL = ["Residential 1/2", "Residential 3 or more"]
@@ -160,31 +162,49 @@ def _wh(spark, tables_dir, as_of=DEFAULT_AS_OF, load_ts=None) -> Warehouse:
     return Warehouse(spark, tables_dir, as_of=as_of, load_ts=load_ts)
 
 
-def stage_permit_feed(spark: SparkSession, tables_dir: str, load_ts=DEFAULT_AS_OF) -> DataFrame:
-    """Write and return the permit staging table; a report beside it counts the dropped rows."""
-    wh = _wh(spark, tables_dir, load_ts=load_ts)
-    wh.save("permit_staging_report", permit_staging_report(wh.raw("permit_applications")))
-    return wh.write("permit_staging")
+def _replace(spark: SparkSession, tables_dir: str, warehouse_dir: str, *attributes: str, **params) -> list[DataFrame]:
+    """Write tables of a lasting warehouse, and what they need, and make them the current ones in one switch."""
+    wh = LastingWarehouse(spark, tables_dir, warehouse_dir, **params)
+    tables = [getattr(wh, attribute) for attribute in attributes]
+    wh.switch()
+    return tables
+
 
+def staging_dir(spark: SparkSession) -> str:
+    """Where staging tables are if a job names no warehouse."""
+    return f"{shared_root(spark)}/staging"
 
-def stage_planning_feed(spark: SparkSession, tables_dir: str, load_ts=DEFAULT_AS_OF) -> DataFrame:
-    """Write and return the planning staging table."""
-    return _wh(spark, tables_dir, load_ts=load_ts).write("planning_staging")
 
+def stage_permit_feed(spark: SparkSession, tables_dir: str, load_ts=DEFAULT_AS_OF, warehouse_dir: str | None = None) -> DataFrame:
+    """Replace the permit staging table of a warehouse and return it; a report beside it counts the dropped rows."""
+    wh = LastingWarehouse(spark, tables_dir, warehouse_dir or staging_dir(spark), load_ts=load_ts)
+    wh.save("permit_staging_report", permit_staging_report(wh.raw("permit_applications")))
+    staged = wh.permit_staging
+    wh.switch()
+    return staged
 
-def stage_monthly_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write both monthly staging tables and return them tagged by feed."""
-    from tessera.plans.warehouse import stage_monthly
 
-    wh = _wh(spark, tables_dir)
-    return wh.finish("monthly_staging", stage_monthly(wh.write("housing_staging"), wh.write("workforce_staging")))
+def stage_planning_feed(spark: SparkSession, tables_dir: str, load_ts=DEFAULT_AS_OF, warehouse_dir: str | None = None) -> DataFrame:
+    """Replace the planning staging table of a warehouse and return it."""
+    return _replace(spark, tables_dir, warehouse_dir or staging_dir(spark), "planning_staging", load_ts=load_ts)[0]
 
 
-def build_location_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stage_monthly_feeds(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Replace both monthly staging tables of a warehouse together, and return them tagged by feed."""
+    return stage_monthly(*_replace(spark, tables_dir, warehouse_dir or staging_dir(spark), "housing_staging", "workforce_staging"))
+
+
+def build_location_dimension(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """The location dimension. In a ``warehouse_dir`` it grows by the new locations, and known ones keep their ids."""
+    if warehouse_dir:
+        return _replace(spark, tables_dir, warehouse_dir, "locations")[0]
     return _wh(spark, tables_dir).write("locations", "location_dim")
 
 
-def refresh_applicant_dimension(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def refresh_applicant_dimension(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, warehouse_dir: str | None = None) -> DataFrame:
+    """The applicant dimension. In a ``warehouse_dir`` it is refreshed, and known applicants keep their ids."""
+    if warehouse_dir:
+        return _replace(spark, tables_dir, warehouse_dir, "applicants", as_of=as_of)[0]
     return _wh(spark, tables_dir, as_of).write("applicants", "applicant_dim")
 
 
@@ -192,10 +212,13 @@ def refresh_contractor_dimension(spark: SparkSession, tables_dir: str, as_of=DEF
     return _wh(spark, tables_dir, as_of).write("contractors_unclassified", "contractor_dim")
 
 
-def classify_contractor_types(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return _wh(spark, tables_dir, as_of).write("contractors", "contractor_dim").select(
-        "contractor_co", "contractor_address", "contractor_type", "curr_permits", "is_active"
-    )
+def classify_contractor_types(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, warehouse_dir: str | None = None) -> DataFrame:
+    """The contractor dimension with trades. In a ``warehouse_dir`` it takes the place of the one there and keeps its ids."""
+    if warehouse_dir:
+        rows = _replace(spark, tables_dir, warehouse_dir, "contractors", as_of=as_of)[0]
+    else:
+        rows = _wh(spark, tables_dir, as_of).write("contractors", "contractor_dim")
+    return rows.select("contractor_co", "contractor_address", "contractor_type", "curr_permits", "is_active")
 
 
 def load_permit_fact(spark: SparkSession, tables_dir: str) -> DataFrame:

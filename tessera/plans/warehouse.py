@@ -180,8 +180,11 @@ def date_dimension(
 
 # ------------------------------------------------------------- dimensions
 
-def location_rows(sp: DataFrame) -> DataFrame:
-    """Location tuples: one per (parcel, address), tuples with a NULL part never merged."""
+def location_rows(sp: DataFrame, null_safe_keys: bool = False) -> DataFrame:
+    """Location tuples: one per (parcel, address).
+
+    Tuples with a NULL part are never merged, unless NULL equals NULL in keys.
+    """
     tuples = sp.select(
         F.nullif(F.trim("commissioner_district"), F.lit("")).try_cast("int").alias(
             "commissioner_district"
@@ -191,7 +194,7 @@ def location_rows(sp: DataFrame) -> DataFrame:
         "parcel_number",
         F.col("permit_address").alias("address"),
     ).distinct()
-    complete = F.col("parcel_number").isNotNull() & F.col("address").isNotNull()
+    complete = F.lit(null_safe_keys) | (F.col("parcel_number").isNotNull() & F.col("address").isNotNull())
     merged = first_per_key(
         tuples.where(complete),
         ["parcel_number", "address"],
@@ -651,9 +654,6 @@ class Warehouse:
     blocks are recomputed from lineage); surrogate keys are a function of
     the data, so both ways give the same keys. ``write(name)`` writes one
     table on demand.
-
-    ``previous_dir`` is the run folder of an earlier load. Its dimensions are
-    refreshed, so that their rows keep their keys.
     """
 
     def __init__(
@@ -664,7 +664,6 @@ class Warehouse:
         load_ts: dt.datetime | str | None = None,
         run_dir: str | None = None,
         materialize: bool = False,
-        previous_dir: str | None = None,
     ) -> None:
         self.spark = spark
         self.tables_dir = tables_dir
@@ -673,7 +672,6 @@ class Warehouse:
         self.load_ts = to_timestamp_value(load_ts) if load_ts is not None else self.as_of_ts
         self.materialize = materialize
         self._run_dir = run_dir
-        self.previous_dir = previous_dir
         self.written: dict[str, str] = {}
         self._persisted: list[DataFrame] = []
 
@@ -721,10 +719,6 @@ class Warehouse:
     def raw(self, name: str) -> DataFrame:
         return read_feed(self.spark, self.tables_dir, name)
 
-    def previous(self, name: str) -> DataFrame | None:
-        """A table of the earlier load, if there is one."""
-        return self.spark.read.parquet(f"{self.previous_dir}/{name}") if self.previous_dir else None
-
     @cached_property
     def permit_staging(self) -> DataFrame:
         return self.keep(
@@ -751,23 +745,15 @@ class Warehouse:
 
     @cached_property
     def locations(self) -> DataFrame:
-        return self.keep("location_dim", location_dimension(self.permit_staging, self.previous("location_dim")))
+        return self.keep("location_dim", location_dimension(self.permit_staging))
 
     @cached_property
     def applicants(self) -> DataFrame:
-        from tessera.plans.history import refresh_applicants
-
-        staged = self.permit_staging, self.planning_staging, self.as_of_ts
-        known = self.previous("applicant_dim")
-        return self.keep("applicant_dim", refresh_applicants(known, *staged) if known is not None else applicant_dimension(*staged))
+        return self.keep("applicant_dim", applicant_dimension(self.permit_staging, self.planning_staging, self.as_of_ts))
 
     @cached_property
     def contractors_unclassified(self) -> DataFrame:
-        from tessera.plans.history import refresh_contractors
-
-        staged, known = (self.permit_staging, self.as_of), self.previous("contractor_dim")
-        return self.keep(
-            "contractor_dim_refreshed", refresh_contractors(known, *staged) if known is not None else contractor_dimension(*staged))
+        return self.keep("contractor_dim_refreshed", contractor_dimension(self.permit_staging, self.as_of))
 
     @cached_property
     def contractors(self) -> DataFrame:

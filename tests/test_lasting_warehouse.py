@@ -5,9 +5,10 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from tessera.plans import audit
-from tessera.plans.warehouse import Warehouse, location_dimension
+from tessera.plans import audit, reports
+from tessera.plans.warehouse import Warehouse, location_dimension, stage_permits, stage_planning
 from tessera.sources.feeds import feed_path, import_csv_feeds, read_feed, read_feed_csv
+from tessera.sources.published import published_parts, published_path, published_table
 
 LOCATION = "commissioner_district string, mainstreet_district string, neighborhood string, parcel_number string, permit_address string"
 
@@ -64,3 +65,62 @@ def test_csv_columns_are_found_by_name(spark, tmp_path):
     assert {tuple(r) for r in read_feed(spark, str(tmp_path / "tables"), "workforce_monthly").collect()} == {(2023, "May", 120), (2024, "June", None)}
     with pytest.raises(ValueError, match="homes_for_sale"):
         read_feed_csv(spark, str(tmp_path / "workforce_monthly.csv"), "housing_monthly")
+
+
+def test_successive_loads_keep_every_id_and_add_no_key_twice(spark, odd_dir, tmp_path):
+    """The keys of each load, found by plain sets of tuples in which NULL equals NULL."""
+    warehouse = str(tmp_path / "warehouse")
+    got = audit.warehouse_successive_loads(spark, odd_dir, warehouse).collect()
+    first_loads = {}
+    for day in audit.LOADS:
+        before = F.col("exported_at") < F.lit(dt.datetime(day.year, day.month, day.day))
+        sp = stage_permits(read_feed(spark, odd_dir, "permit_applications").where(before), dt.datetime(2024, 1, 1)).collect()
+        sl = stage_planning(read_feed(spark, odd_dir, "planning_applications").where(before), dt.datetime(2024, 1, 1)).collect()
+        keys = ([("applicant", r.property_owner_name, r.permit_address, r.parcel_number) for r in sp]
+                + [("applicant", r.applicant, r.address, r.parcel_name) for r in sl]
+                + [("contractor", r.contractor_name, r.contractor_address, None) for r in sp if r.application_status not in ("Closed", None)]
+                + [("location", None, r.permit_address, r.parcel_number) for r in sp])
+        for key in keys:
+            first_loads.setdefault(key, day)
+    assert sorted(map(repr, ((r.dimension, r.name, r.address, r.parcel_number, r.first_load) for r in got))) == sorted(
+        repr((*key, day)) for key, day in first_loads.items())
+    assert any(None in key[1:3] for key in first_loads if key[0] == "contractor")
+    for dimension in ("applicant", "contractor", "location"):
+        ids = {day: [r.dimension_id for r in got if r.dimension == dimension and r.first_load == day] for day in audit.LOADS}
+        assert max(ids[audit.LOADS[0]]) < min(ids[audit.LOADS[1]]) and max(ids[audit.LOADS[1]]) < min(ids[audit.LOADS[2]])
+        assert len({r.dimension_id for r in got if r.dimension == dimension}) == sum(map(len, ids.values()))
+        table = published_table(spark, warehouse, f"{dimension}_dim")
+        assert {r[0] for r in table.select(f"{dimension}_id").collect()} == {r.dimension_id for r in got if r.dimension == dimension}
+
+
+def test_a_failed_load_leaves_the_last_one(spark, odd_dir, tmp_path, monkeypatch):
+    warehouse = str(tmp_path / "warehouse")
+    audit.permit_warehouse_load(spark, odd_dir, warehouse_dir=warehouse, exported_before=dt.date(2023, 1, 1))
+    before = {name: published_path(spark, warehouse, name) for name in ("permit_staging", "location_dim", "report_commercial_neighborhoods")}
+    keys = published_parts(spark, warehouse, "location_keys").count()
+
+    def broken(*args):
+        raise RuntimeError("made up for the test")
+
+    monkeypatch.setattr(audit.reports, "top_contractor_types", broken)
+    with pytest.raises(RuntimeError, match="made up"):
+        audit.permit_warehouse_load(spark, odd_dir, warehouse_dir=warehouse)
+    assert before == {name: published_path(spark, warehouse, name) for name in before} and all(before.values())
+    assert published_parts(spark, warehouse, "location_keys").count() == keys
+
+
+def test_tables_are_replaced_in_a_warehouse(spark, odd_dir, sf0001, tmp_path):
+    warehouse = str(tmp_path / "warehouse")
+    reports.stage_permit_feed(spark, odd_dir, warehouse_dir=warehouse)
+    staged = reports.stage_permit_feed(spark, sf0001, warehouse_dir=warehouse)
+    current = published_table(spark, warehouse, "permit_staging")
+    assert current.exceptAll(staged).count() == staged.exceptAll(current).count() == 0
+    assert published_table(spark, warehouse, "permit_staging_report").first().staged_rows == staged.count()
+
+    for build, key in ((reports.build_location_dimension, "location_id"), (reports.refresh_applicant_dimension, "applicant_id")):
+        first, again = build(spark, odd_dir, warehouse_dir=warehouse), build(spark, odd_dir, warehouse_dir=warehouse)
+        assert first.exceptAll(again).count() == again.exceptAll(first).count() == 0
+        more = build(spark, sf0001, warehouse_dir=warehouse)
+        assert more.count() > first.count() and first.select(key).exceptAll(more.select(key)).count() == 0
+    trades = [reports.classify_contractor_types(spark, odd_dir, warehouse_dir=warehouse).drop("curr_permits") for _ in range(2)]
+    assert trades[0].exceptAll(trades[1]).count() == 0 and trades[0].count() == trades[1].count()
