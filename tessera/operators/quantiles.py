@@ -1,63 +1,67 @@
 """Exact quantiles without holding a group's values in one task.
 
-A group's values are cut into range buckets at approximate quantiles (a
-bounded sketch per group); counts per bucket locate the bucket holding each
-wanted rank, and only those buckets go on, recursively, until they are
-small enough to rank with a window. A bucket holding one repeated value
-answers every rank inside it at once, so a hot value never needs sorting.
+Values are selected by their bits: doubles become integers of the same order,
+and counts by the highest bits that differ in a group say which of its parts
+holds each wanted rank. Only those parts go on to the next bits, until one value
+is left or they are small enough to sort. The parts follow from the bits alone,
+so every run finds the same values.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from tessera.functions.hashing import row_key
 from tessera.session import shared_root
 
 
-def _select_ranks(x: DataFrame, keys: list[str], ranks: DataFrame, max_sort: int, buckets: int,
-                  depth: int) -> DataFrame:
-    """Values at 0-based ranks ``_r`` of ``_x`` within each (non-null) key group: (keys..., _r, _v)."""
-    stats = x.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_n"), F.min("_x").alias("_lo"), F.max("_x").alias("_hi")
-    )
-    wanted = ranks.join(stats, keys)
-    constant = wanted.where(F.col("_lo") == F.col("_hi")).select(*keys, "_r", F.col("_lo").alias("_v"))
-    open_ = wanted.where(F.col("_lo") != F.col("_hi")).select(*keys, "_r", "_n")
-    biggest = open_.agg(F.max("_n")).first()[0]
-    if biggest is None:
-        return constant
-    if biggest <= max_sort or depth >= 6:
-        groups = open_.select(*keys).distinct()
-        pos = (F.row_number().over(Window.partitionBy(*keys).orderBy("_x")) - 1).cast("bigint")
-        ranked = x.join(groups, keys, "left_semi").select(*keys, pos.alias("_r"), F.col("_x").alias("_v"))
-        found = ranked.join(open_.select(*keys, "_r"), [*keys, "_r"])
-        return constant.unionByName(found.select(*keys, "_r", "_v"))
-    bcol = f"_b{depth}"
-    probs = [i / buckets for i in range(1, buckets)]
-    sub = x.join(open_.select(*keys).distinct(), keys, "left_semi")
-    bounds = sub.groupBy(*keys).agg(F.percentile_approx("_x", probs, 10 * buckets).alias("_bounds"))
-    bucket = F.size(F.filter("_bounds", lambda b: b < F.col("_x")))
-    xb = sub.join(bounds, keys).withColumn(bcol, bucket).drop("_bounds")
-    counts = xb.groupBy(*keys, bcol).agg(F.count(F.lit(1)).alias("_c"))
-    w = Window.partitionBy(*keys).orderBy(bcol).rowsBetween(Window.unboundedPreceding, 0)
-    cum = counts.withColumn("_cum", F.sum("_c").over(w))
-    located = open_.select(*keys, "_r").join(cum, keys).where(
-        (F.col("_cum") - F.col("_c") <= F.col("_r")) & (F.col("_r") < F.col("_cum"))
-    ).select(*keys, bcol, "_r", (F.col("_r") - (F.col("_cum") - F.col("_c"))).alias("_rin"))
-    # Each level's subset is a small fraction of its input; checkpointing it
-    # keeps the next level's plan from re-reading every level above.
-    located = located.checkpoint()
-    inner = xb.join(located.select(*keys, bcol).distinct(), [*keys, bcol], "left_semi").checkpoint()
-    deeper = _select_ranks(
-        inner, [*keys, bcol], located.select(*keys, bcol, F.col("_rin").alias("_r")), max_sort, buckets,
-        depth + 1,
-    )
-    back = located.join(deeper.withColumnRenamed("_r", "_rin"), [*keys, bcol, "_rin"])
-    return constant.unionByName(back.select(*keys, "_r", "_v"))
+@F.pandas_udf(LongType())
+def ordered_bits(x: pd.Series) -> pd.Series:
+    """Integers in the order of the doubles; 0.0 and -0.0 are one value, and NaN comes last."""
+    values = x.to_numpy(np.float64) + 0.0
+    values[np.isnan(values)] = np.nan
+    bits = values.view(np.int64)
+    return pd.Series(bits ^ ((bits >> 63) & np.int64(2**63 - 1)))
+
+
+def _select_ranks(x: DataFrame, ranks: DataFrame, max_sort: int, bits: int) -> DataFrame:
+    """The values at 0-based ranks ``_r`` of each group: (_g, _r, _v).
+
+    ``x`` has ``_g``, ``_x`` and the ordered bits ``_k``. A part of a group are
+    its rows with the same ``_p``, the bits above some place.
+    """
+    part, found = ["_g", "_p"], []
+    parts = x.withColumn("_p", F.lit(0).cast("bigint"))
+    wanted = ranks.select("_g", F.lit(0).cast("bigint").alias("_p"), F.col("_r").alias("_in"), "_r")
+    while True:
+        stats = parts.groupBy(*part).agg(F.count("*").alias("_n"), F.min("_k").alias("_lo"), F.max("_k").alias("_hi"), F.min("_x").alias("_v"))
+        # One row for each rank: written, so that the next step starts from here.
+        located = wanted.join(stats, part).checkpoint()
+        found.append(located.where("_lo = _hi").select("_g", "_r", "_v"))
+        left = located.where("_lo != _hi")
+        largest, differing = left.agg(F.max("_n"), F.bit_or(F.col("_lo").bitwiseXOR(F.col("_hi")))).first()
+        if largest is None:
+            break
+        inside = parts.join(left.select(*part).distinct(), part, "left_semi")
+        if largest <= max_sort:
+            place = F.row_number().over(Window.partitionBy(*part).orderBy("_k")) - 1
+            ranked = inside.select(*part, place.cast("bigint").alias("_in"), F.col("_x").alias("_v"))
+            found.append(left.drop("_v").join(ranked, [*part, "_in"]).select("_g", "_r", "_v"))
+            break
+        shift = max((differing & (2**64 - 1)).bit_length() - bits, 0)
+        counts = inside.groupBy(*part, F.shiftright("_k", shift).alias("_next")).agg(F.count("*").alias("_c"))
+        before = F.sum("_c").over(Window.partitionBy(*part).orderBy("_next")) - F.col("_c")
+        wanted = left.join(counts.withColumn("_before", before), part).where("_before <= _in and _in < _before + _c").select(
+            "_g", F.col("_next").alias("_p"), (F.col("_in") - F.col("_before")).alias("_in"), "_r")
+        parts = x.withColumn("_p", F.shiftright("_k", shift)).join(wanted.select("_g", F.col("_p")).distinct(), part, "left_semi")
+    return reduce(DataFrame.unionByName, found)
 
 
 def linear_position(n, p):
@@ -71,15 +75,16 @@ def box_plot_position(n, p):
 
 
 def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Sequence[float],
-                    max_sort: int = 2_000_000, buckets: int = 256, position=linear_position) -> DataFrame:
+                    max_sort: int = 2_000_000, buckets: int = 1 << 16, position=linear_position) -> DataFrame:
     """Quantiles interpolated at position (n-1)p of each group's sorted non-null values.
 
     Returns (keys..., p, quantile), one row per group with values and p.
     ``position(n, p)`` gives the 0-based position read (linear
     interpolation between its neighbours). When every group has at most ``max_sort`` values, Spark's exact
     ``percentile`` aggregate does the work (its memory is bounded by that
-    size); otherwise groups are narrowed by range buckets (computed
-    eagerly), so no task ever holds more than ``max_sort`` values of a group.
+    size); otherwise groups are narrowed by their values' bits, which cut a
+    group into at most ``buckets`` parts a step, so no task ever holds more
+    than ``max_sort`` values of a group.
     """
     from pyspark import StorageLevel
 
@@ -98,13 +103,11 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Seque
         )
     shared_root(df.sparkSession)  # checkpoints below go to the shared folder
     gkey = row_key(*keys) if keys else F.lit("")
-    tagged = df.select(gkey.alias("_g"), *keys, F.col(value).cast("double").alias("_x")).where(
-        F.col("_x").isNotNull()
-    )
+    tagged = df.where(v.isNotNull()).select(gkey.alias("_g"), *keys, v.alias("_x"), ordered_bits(v).alias("_k"))
     # The narrow (group, value) input is read several times below; keep it once.
     tagged = tagged.persist(StorageLevel.MEMORY_AND_DISK)
     names = tagged.select("_g", *keys).distinct() if keys else None
-    x = tagged.select("_g", "_x")
+    x = tagged.select("_g", "_x", "_k")
     sizes = x.groupBy("_g").agg(F.count(F.lit(1)).alias("_n"))
     targets = sizes.select("_g", "_n", F.explode(F.array(*[F.lit(float(p)) for p in probs])).alias("p"))
     pos = position(F.col("_n"), F.col("p"))
@@ -115,11 +118,12 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Seque
     ranks = targets.select("_g", F.col("_rlo").alias("_r")).unionByName(
         targets.select("_g", F.col("_rhi").alias("_r"))
     ).distinct()
-    vals = _select_ranks(x, ["_g"], ranks, max_sort, buckets, 0)
+    vals = _select_ranks(x, ranks, max_sort, max(buckets.bit_length() - 1, 1))
     lo = vals.select("_g", F.col("_r").alias("_rlo"), F.col("_v").alias("_vlo"))
     hi = vals.select("_g", F.col("_r").alias("_rhi"), F.col("_v").alias("_vhi"))
     out = targets.join(lo, ["_g", "_rlo"]).join(hi, ["_g", "_rhi"]).select(
-        "_g", "p", (F.col("_vlo") + F.col("_frac") * (F.col("_vhi") - F.col("_vlo"))).alias("quantile")
+        "_g", "p", F.when(F.col("_rlo") == F.col("_rhi"), F.col("_vlo"))
+        .otherwise(F.col("_vlo") + F.col("_frac") * (F.col("_vhi") - F.col("_vlo"))).alias("quantile")
     )
     if names is not None:
         out = out.join(names, "_g").select(*keys, "p", "quantile")

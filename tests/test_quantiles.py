@@ -43,3 +43,17 @@ def test_box_plot_positions_through_buckets(spark):
                                     position=box_plot_position).collect()}
     assert (got[(1, 0.25)], got[(1, 0.5)], got[(1, 0.75)]) == (1.5, 2.5, 6.5)
     assert (got[(2, 0.25)], got[(2, 0.5)], got[(2, 0.75)]) == (9.5, 19.5, 29.5)
+
+
+def test_equals_a_full_sort_in_every_run(spark):
+    """Values of both signs and all sizes, with repeats, through steps of a few bits and of many."""
+    rnd = random.Random(5)
+    values = [0.0, -0.0, 1e-310, -1e300, 1e300, float("inf")] + [rnd.choice([-1, 1]) * 10 ** rnd.uniform(-20, 20) for _ in range(200)]
+    values += [7.25] * 100 + [float(i) for i in range(-20, 20)]
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    ordered = sorted(values)
+    probs = [i / (len(values) - 1) for i in range(0, len(values), 23)]
+    for partitions, buckets in ((1, 4), (7, 1 << 16), (3, 1 << 16)):
+        got = {r.p: r.quantile for r in exact_quantiles(df.repartition(partitions), [], "x", probs, max_sort=3, buckets=buckets,
+                                                        position=lambda n, p: F.round((n - 1) * p)).collect()}
+        assert got == {p: ordered[round(p * (len(values) - 1))] for p in probs}
