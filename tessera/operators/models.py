@@ -7,7 +7,6 @@ become literal column expressions for scoring.
 
 from __future__ import annotations
 
-import itertools
 import math
 from collections.abc import Sequence
 
@@ -15,7 +14,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.hashing import hash_int
-from tessera.session import new_run_dir, write_and_reload
 
 # --------------------------------------------------------------- scaling
 
@@ -120,109 +118,6 @@ def _as_fraction(x: float) -> tuple[int, int]:
 # ------------------------------------------------------------ k neighbours
 
 
-def _initial_cell(train: DataFrame, test: DataFrame, features: Sequence[str], k: int, id_col: str,
-                  n_train: int, sample_train: int = 20000, sample_test: int = 256,
-                  quantile: float = 0.5) -> float:
-    """A starting cell side from a bounded sample.
-
-    The k-th neighbour distances of a few test rows among a hash sample of
-    the training rows (at most sample_test x sample_train pairs, on the
-    driver) are scaled by (sample / n) ** (1 / d) to the full training set.
-    Only speed depends on this value; results are exact for any cell size.
-    """
-    import numpy as np
-
-    d = len(features)
-    u = hash_int("knn-sample", F.col(id_col))
-    tr = np.array(train.select(*features, u.alias("_u")).orderBy("_u").limit(sample_train)
-                  .select(*features).collect(), dtype="float64")
-    te = np.array(test.select(*features, u.alias("_u")).orderBy("_u").limit(sample_test)
-                  .select(*features).collect(), dtype="float64")
-    if len(tr) == 0 or len(te) == 0:
-        return 1.0
-    kk = min(k, len(tr))
-    dist2 = ((te[:, None, :] - tr[None, :, :]) ** 2).sum(axis=-1)
-    kth = np.sqrt(np.partition(dist2, kk - 1, axis=1)[:, kk - 1])
-    scale = (len(tr) / max(n_train, 1)) ** (1.0 / d)
-    return max(float(np.quantile(kth, quantile)) * scale, 1e-9)
-
-
-def knn_search(train: DataFrame, test: DataFrame, features: Sequence[str], k: int,
-               id_col: str = "id", label_col: str = "class", work_dir: str | None = None) -> DataFrame:
-    """Exact k nearest training rows of every test row (Euclidean, ties to smaller id).
-
-    Space is cut into cubes of side h; a test row is compared only with
-    training rows in its own and the 3**d adjacent cubes, which hold every
-    row within distance h. A test row is final once its k-th candidate lies
-    within h; the rest go to the next round with h doubled, until h spans
-    the data, so no candidate is ever capped. Each round's neighbours are
-    written once. Returns (test id, rank, neighbour id, neighbour label, dist2).
-    """
-    spark = train.sparkSession
-    work_dir = work_dir or new_run_dir(spark, "knn")
-    d = len(features)
-    n_train = train.count()
-    ext_row = train.select(*features).unionByName(test.select(*features)).agg(
-        *[(F.max(c) - F.min(c)).alias(c) for c in features]
-    ).first()
-    extent = max([v for v in ext_row if v is not None] + [1e-12])
-    h = _initial_cell(train, test, features, k, id_col, n_train)
-    offsets = list(itertools.product((-1, 0, 1), repeat=d))
-    off_arr = F.array(*[F.array(*[F.lit(o) for o in off]) for off in offsets])
-    pending = test.select(F.col(id_col).alias("_tid"), *features)
-    need = min(k, n_train)
-    done_parts: list[DataFrame] = []
-    rnd = 0
-    while True:
-        covers_all = h >= extent * d**0.5  # the greatest distance between two rows
-        tr = train.select(
-            F.col(id_col).alias("_nid"), F.col(label_col).alias("_nlabel"),
-            *[F.col(c).alias(f"_n_{c}") for c in features],
-            *[F.floor(F.col(c) / F.lit(h)).cast("bigint").alias(f"_c{i}") for i, c in enumerate(features)],
-        )
-        # Keep only the adjacent cubes whose nearest point lies within h of the test row.
-        gap2 = F.lit(0.0)
-        for i, c in enumerate(features):
-            x, o = F.col(c), F.col("_off")[i]
-            base = F.floor(x / F.lit(h))
-            g = F.when(o == 1, (base + 1) * F.lit(h) - x).when(o == -1, x - base * F.lit(h)).otherwise(F.lit(0.0))
-            gap2 = gap2 + g * g
-        ex = pending.select("_tid", *features, F.explode(off_arr).alias("_off")).where(
-            gap2 <= F.lit(h * h)
-        ).select(
-            "_tid", *features,
-            *[(F.floor(F.col(c) / F.lit(h)).cast("bigint") + F.col("_off")[i]).alias(f"_c{i}")
-              for i, c in enumerate(features)],
-        )
-        cand = ex.join(tr, [f"_c{i}" for i in range(d)])
-        dist2 = sum(((F.col(c) - F.col(f"_n_{c}")) * (F.col(c) - F.col(f"_n_{c}")) for c in features), F.lit(0.0))
-        w = Window.partitionBy("_tid").orderBy("_dist2", "_nid")
-        top = cand.select("_tid", "_nid", "_nlabel", dist2.alias("_dist2")).withColumn(
-            "rank", F.row_number().over(w)
-        ).where(F.col("rank") <= k)
-        whole = Window.partitionBy("_tid")
-        certified = F.lit(covers_all) | (
-            (F.count(F.lit(1)).over(whole) >= need) & (F.max("_dist2").over(whole) <= F.lit(h * h))
-        )
-        top = write_and_reload(top.withColumn("_final", certified), f"{work_dir}/round{rnd}")
-        final = top.where("_final").drop("_final")
-        done_parts.append(final)
-        pending = write_and_reload(
-            pending.join(final.select("_tid").distinct(), "_tid", "left_anti"), f"{work_dir}/pending{rnd}"
-        )
-        if covers_all or pending.limit(1).count() == 0:
-            break
-        h *= 2.0
-        rnd += 1
-    out = done_parts[0]
-    for p in done_parts[1:]:
-        out = out.unionByName(p)
-    return out.select(
-        F.col("_tid").alias(id_col), "rank", F.col("_nid").alias("neighbor_id"),
-        F.col("_nlabel").alias("neighbor_label"), F.col("_dist2").alias("dist2"),
-    )
-
-
 def knn_vote(neighbors: DataFrame, k: int, id_col: str = "id") -> DataFrame:
     """Majority label among the first ``k`` neighbours; a tied vote goes to the lower label."""
     votes = neighbors.where(F.col("rank") <= k).groupBy(id_col, "neighbor_label").agg(

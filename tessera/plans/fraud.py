@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.operators import models, stats
+from tessera.operators.neighbours import nearest_rows
+from tessera.operators.trees import DecisionTree
 from tessera.session import new_run_dir, write_and_reload
 from tessera.sources.feeds import read_feed
 
@@ -85,7 +87,7 @@ class FraudStudy:
 
     @cached_property
     def neighbors(self) -> DataFrame:
-        return models.knn_search(self.train, self.test, Z, 9, work_dir=f"{self.run_dir}/knn")
+        return nearest_rows(self.train, self.test, Z, 9, work_dir=f"{self.run_dir}/knn")
 
     def knn_predictions(self, k: int = 3) -> DataFrame:
         votes = models.knn_vote(self.neighbors, k)
@@ -135,26 +137,12 @@ class FraudStudy:
         return self.test.select("id", "class", F.when(margin >= 0, 1).otherwise(0).alias("predicted"))
 
     @cached_property
-    def tree_model(self):
-        from pyspark.ml.classification import DecisionTreeClassifier
-        from pyspark.ml.feature import VectorAssembler
-
-        train = VectorAssembler(inputCols=Z, outputCol="features").transform(self.train)
-        n = train.count()
-        dt = DecisionTreeClassifier(
-            featuresCol="features", labelCol="class", impurity="gini", maxDepth=30,
-            maxBins=max(32, min(n, 1 << 16)), minInstancesPerNode=1, minInfoGain=0.0, seed=self.seed,
-        )
-        return dt.fit(train.withColumn("class", F.col("class").cast("double")))
+    def tree_model(self) -> DecisionTree:
+        return DecisionTree(self.train, Z, "class", work_dir=f"{self.run_dir}/tree")
 
     def tree_predictions(self, rows: DataFrame | None = None) -> DataFrame:
-        from pyspark.ml.feature import VectorAssembler
-
         rows = self.test if rows is None else rows
-        feats = VectorAssembler(inputCols=Z, outputCol="features").transform(rows)
-        return self.tree_model.transform(feats).select(
-            "id", "class", F.col("prediction").cast("int").alias("predicted")
-        )
+        return self.tree_model.predict(rows.select("id", "class", *Z)).select("id", "class", "predicted")
 
     def predictions(self) -> dict[str, DataFrame]:
         return {

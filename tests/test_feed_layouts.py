@@ -2,7 +2,8 @@
 
 import numpy as np
 
-from tessera.operators import models, stats
+from tessera.operators import stats
+from tessera.operators.neighbours import nearest_rows
 from tessera.plans import reports
 from tessera.session import new_run_dir
 from tessera.sources.feeds import read_feed
@@ -42,7 +43,7 @@ def test_far_outliers_keep_their_neighbours(spark):
     rows = [(i, *map(float, rng.normal(size=5)), i % 2) for i in range(60)]
     far = [(100, *[40.0] * 5, 0), (101, *[-40.0] * 5, 1)]
     schema = "id long, " + ", ".join(f"{n} double" for n in names) + ", label int"
-    got = models.knn_search(spark.createDataFrame(rows, schema), spark.createDataFrame(far, schema), names, 3, "id", "label",
+    got = nearest_rows(spark.createDataFrame(rows, schema), spark.createDataFrame(far, schema), names, 3, "id", "label",
                             new_run_dir(spark, "neighbours")).collect()
     for query in far:
         near = sorted((sum((a - b) ** 2 for a, b in zip(query[1:6], row[1:6])), row[0]) for row in rows)[:3]

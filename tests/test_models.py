@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from tessera.operators import models
+from tessera.operators.neighbours import nearest_rows
 
 
 def test_smallest_by_hash_matches_brute_force(spark):
@@ -41,7 +42,7 @@ def test_knn_matches_brute_force(spark):
     test[1] = train[140]
     tr = spark.createDataFrame([(i, int(i % 2), *map(float, x)) for i, x in enumerate(train)], "id long, class int, a double, b double, c double")
     te = spark.createDataFrame([(1000 + i, 0, *map(float, x)) for i, x in enumerate(test)], "id long, class int, a double, b double, c double")
-    nb = models.knn_search(tr, te, ["a", "b", "c"], 4).collect()
+    nb = nearest_rows(tr, te, ["a", "b", "c"], 4).collect()
     got = {}
     for r in nb:
         got.setdefault(r["id"], []).append((r["rank"], r["neighbor_id"]))
