@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.operators import models, stats
@@ -27,6 +27,13 @@ ALL_COLUMNS = ["id", *V_COLUMNS, "amount", "class"]
 KMEANS_SAMPLE = 50_000
 
 
+def nb_outcome(rows: DataFrame, model: dict) -> tuple[Column, Column]:
+    """(class, probability of fraud) by naive Bayes from the standardised features."""
+    scores = models.gaussian_nb_scores(rows, model, Z)
+    s0, s1 = (scores.get(c, F.lit(float("-inf"))) for c in (0, 1))
+    return F.when(s1 > s0, F.lit(1)).otherwise(F.lit(0)), F.lit(1.0) / (F.lit(1.0) + F.exp(s0 - s1))
+
+
 class FraudStudy:
     def __init__(self, spark: SparkSession, tables_dir: str, seed: int = SEED, run_dir: str | None = None):
         self.spark = spark
@@ -100,14 +107,8 @@ class FraudStudy:
         return models.fit_gaussian_nb(self.train, Z, "class")
 
     def nb_predictions(self) -> DataFrame:
-        scores = models.gaussian_nb_scores(self.test, self.nb_model, Z)
-        s0 = scores.get(0, F.lit(float("-inf")))
-        s1 = scores.get(1, F.lit(float("-inf")))
-        return self.test.select(
-            "id", "class",
-            F.when(s1 > s0, F.lit(1)).otherwise(F.lit(0)).alias("predicted"),
-            (F.lit(1.0) / (F.lit(1.0) + F.exp(s0 - s1))).alias("p_fraud"),
-        )
+        predicted, p_fraud = nb_outcome(self.test, self.nb_model)
+        return self.test.select("id", "class", predicted.alias("predicted"), p_fraud.alias("p_fraud"))
 
     @cached_property
     def logistic(self) -> tuple[float, list[float]]:
