@@ -36,6 +36,6 @@ def test_filters_reach_the_scan(spark, sf0001):
     assert all(f"IsNotNull({c})" in pushed for c in fraud.FEATURES)
 
 
-def test_replicate_samples_limit_before_the_shuffle(spark, sf0001):
+def test_replicate_samples_do_not_copy_the_table(spark, sf0001):
     plan = _plan(films.replicate_sample_means(spark, sf0001))
-    assert plan.count("WindowGroupLimit") >= 2
+    assert "Generate" not in plan and "Expand" not in plan
