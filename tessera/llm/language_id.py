@@ -16,7 +16,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tessera.llm.words import LOWER, text_chunks
 
@@ -118,6 +117,25 @@ def proportions(row: np.ndarray, gram: np.ndarray, n_rows: int, logs: np.ndarray
     return mix
 
 
+def language_of(text: Column, labelled: DataFrame) -> Column:
+    """``lang_pred`` and ``score`` of each text, as a struct; see ``identify_languages``."""
+    languages, logs, share = learn_languages(labelled)
+    model = labelled.sparkSession.sparkContext.broadcast((logs, share))
+
+    def predict(texts: pa.Array) -> pa.Array:
+        logs, share = model.value
+        names, scores = [UNKNOWN] * len(texts), np.zeros(len(texts))
+        for first, data, offsets in text_chunks(texts, (4 << 20) // max(len(languages), 4)) if languages else ():
+            mix = proportions(*grams(data, offsets), len(offsets) - 1, logs, share)
+            ascii_letters = np.append(0, np.cumsum((LOWER[data] >= 97) & (LOWER[data] <= 122)))[offsets]
+            for i, best in enumerate(mix.argmax(1)):
+                if ascii_letters[i + 1] > ascii_letters[i] or any(map(str.isalpha, data[offsets[i] : offsets[i + 1]].tobytes().decode())):
+                    names[first + i], scores[first + i] = languages[best], min(1.0, mix[i, best])
+        return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores)], names=["lang_pred", "score"])
+
+    return F.arrow_udf(predict, "struct<lang_pred:string,score:double>")(text)
+
+
 def identify_languages(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     """``docs`` with ``lang_pred`` and ``score``, the share of that language.
 
@@ -126,25 +144,8 @@ def identify_languages(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     is every text when nothing is labelled. A text too short for an n-gram gets
     the most common language. Columns of those names in ``docs`` are replaced.
     """
-    spark = docs.sparkSession
-    languages, logs, share = learn_languages(labelled)
-    model = spark.sparkContext.broadcast((logs, share))
-
-    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        logs, share = model.value
-        for batch in batches:
-            names, scores = [UNKNOWN] * len(batch), np.zeros(len(batch))
-            for first, data, offsets in text_chunks(batch["text"], (4 << 20) // max(len(languages), 4)) if languages else ():
-                mix = proportions(*grams(data, offsets), len(offsets) - 1, logs, share)
-                ascii_letters = np.append(0, np.cumsum((LOWER[data] >= 97) & (LOWER[data] <= 122)))[offsets]
-                for i, best in enumerate(mix.argmax(1)):
-                    if ascii_letters[i + 1] > ascii_letters[i] or any(map(str.isalpha, data[offsets[i] : offsets[i + 1]].tobytes().decode())):
-                        names[first + i], scores[first + i] = languages[best], min(1.0, mix[i, best])
-            rest = [batch[c] for c in batch.schema.names]
-            yield pa.RecordBatch.from_arrays([*rest, pa.array(names), pa.array(scores)], names=[*batch.schema.names, "lang_pred", "score"])
-
-    kept = docs.drop("lang_pred", "score")
-    return kept.mapInArrow(predict, StructType(kept.schema.fields[:]).add("lang_pred", "string").add("score", "double"))
+    found = language_of(docs["text"], labelled)
+    return docs.drop("lang_pred", "score").select("*", found.alias("_found")).select("*", "_found.*").drop("_found")
 
 
 def held_out(doc_id: Column) -> Column:

@@ -233,7 +233,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
                     names=["doc_id", "file", "start", "stop"])
                 file += 1
 
-    store_by_id(docs.mapInArrow(write_sets, "doc_id bigint, file bigint, start bigint, stop bigint"), folder, buckets, "places")
+    # Written first, so that a task needs one Python worker at a time.
+    places = write_and_reload(docs.mapInArrow(write_sets, "doc_id bigint, file bigint, start bigint, stop bigint"), f"{folder}-places")
+    store_by_id(places, folder, buckets, "places")
 
     def similar(tables: HashTables, one: list[int], two: list[int]) -> bool:
         """Whether two documents are linked, given where their sets are."""
@@ -289,9 +291,21 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
 
 
 def without_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` with one document of each group of near-duplicates."""
-    gone = near_duplicates(docs, shingle_words, percent).filter("not kept").select(F.col("doc_id").alias("gone")).distinct()
-    return docs.join(gone, docs["doc_id"] == gone["gone"], "left_anti")
+    """``docs`` with one row of each group of near-duplicates, that with the smallest ``doc_id``.
+
+    Rows are compared by their texts alone, so repeated rows, and rows that share
+    an id or have none, are treated like any others. All rows without words stay.
+    """
+    rows = write_and_reload(docs.select(F.monotonically_increasing_id().alias("id"), F.struct(*[docs[c] for c in docs.columns]).alias("row")),
+                            new_run_dir(docs.sparkSession, "near-duplicate-rows"))
+    groups = near_duplicates(rows.select(F.col("id").alias("doc_id"), "row.text"), shingle_words, percent)
+    groups = groups.select(F.col("doc_id").alias("id"), "component_id")
+    several = groups.groupBy("component_id").agg(F.count("*").alias("n")).filter("n > 1").select("component_id")
+    # Only the rows of groups with several need their own ids again.
+    members = groups.join(several, "component_id").join(rows.select("id", "row.doc_id"), "id")
+    first = members.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "id")).alias("first")).select("first.id")
+    gone = members.select("id").join(first, "id", "left_anti")
+    return rows.join(gone, "id", "left_anti").select("row.*")
 
 
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

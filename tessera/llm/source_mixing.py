@@ -13,6 +13,7 @@ many tasks' work.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -117,20 +118,32 @@ def _last_finish(copies: DataFrame, budget: float, pieces: int) -> float:
     return end if end is not None else full["slot"] / pieces - 1e-12
 
 
+def _place_in_file(docs: DataFrame) -> list[Column]:
+    """The row's number in its Parquet file, if the rows come straight from files."""
+    place = F.col("_metadata.row_index")
+    try:
+        docs.select(place)
+    except AnalysisException:
+        return []
+    return [place]
+
+
 def mixed_documents(docs: DataFrame, max_repeats: int = 2, seed: int = 0, **options) -> DataFrame:
     """The mix itself: the rows of ``docs`` with their repeats, in order of virtual finish time.
 
     Only ids, sources and sizes are queued. What the mix takes from a source is
     the first part of its random order, so texts need no more than the turn at
-    which each copy ends, and are moved once, to sort the result.
+    which each copy ends, and are moved once, to sort the result. Rows that share
+    an id, or have none, queue by their texts and their places in their files.
     """
+    key = F.xxhash64(docs["doc_id"], docs["text"], *_place_in_file(docs))
     sized = write_and_reload(
-        docs.select("doc_id", "source", word_count(docs["text"]).alias("size")), new_run_dir(docs.sparkSession, "document-sizes"))
+        docs.select(key.alias("doc_id"), "source", word_count(docs["text"]).alias("size")), new_run_dir(docs.sparkSession, "document-sizes"))
     last = [F.max(F.when(F.col("copies") > k, F.col("turn"))) for k in range(max_repeats)]
     ends = mix_sources(sized, max_repeats=max_repeats, seed=seed, **options).groupBy(F.col("row.source").alias("source")).agg(
         F.struct(F.array(*last).alias("last"), F.max(F.when(F.col("target") > 0, F.col("source_size") / F.col("target")).otherwise(1.0)).alias("pace")).alias("end"))
-    turn = turn_of(F.col("row.doc_id"), seed)
-    copies = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row")).join(ends, F.col("row.source").eqNullSafe(F.col("source"))).select(
+    turn = turn_of(F.col("key"), seed)
+    copies = docs.select(key.alias("key"), F.struct(*[docs[c] for c in docs.columns]).alias("row")).join(ends, F.col("row.source").eqNullSafe(F.col("source"))).select(
         "row", "end.pace", turn.alias("turn"), F.posexplode("end.last").alias("copy", "last"))
     return copies.filter("turn <= last").orderBy((F.col("copy") + F.col("turn") / 2**31) * F.col("pace")).select("row.*")
 

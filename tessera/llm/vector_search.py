@@ -61,7 +61,7 @@ def build_shards(vectors: DataFrame, path: str) -> DataFrame:
                 rows = np.flatnonzero(sizes == dim)
                 for at in range(0, len(rows), SHARD_ROWS):
                     part = batch.take(pa.array(rows[at : at + SHARD_ROWS]))
-                    x = part["vector"].flatten().to_numpy().reshape(-1, dim)
+                    x = part["vector"].flatten().to_numpy().reshape(len(part), dim)
                     leaves = median_leaves(x)
                     order = np.concatenate(leaves)
                     low, high = (np.stack([f(x[leaf], axis=0) for leaf in leaves]) for f in (np.min, np.max))
@@ -92,7 +92,7 @@ class Best:
         """Look through one shard, best boxes first."""
         dim = shard["dim"]
         ids, cuts = (np.frombuffer(shard[x], np.int64) for x in ("ids", "leaves"))
-        x, low, high = (np.frombuffer(shard[c], np.int64).reshape(-1, dim) for c in ("vectors", "low", "high"))
+        x, low, high = (np.frombuffer(shard[c], np.int64).reshape(n, dim) for c, n in (("vectors", len(ids)), ("low", len(cuts) - 1), ("high", len(cuts) - 1)))
         most = np.maximum(queries, 0).astype(float) @ high.T.astype(float) + np.minimum(queries, 0).astype(float) @ low.T.astype(float)
         most += np.abs(most) * 1e-9 + 1  # above any rounding
         order = np.argsort(-most, axis=1)
@@ -118,7 +118,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
 
     Both have ``vec_id`` and ``vector`` (array of longs). Returns ``query_id``,
     ``rank`` (from 1), ``vec_id`` and ``score``; ties go to the smaller id.
-    Rows without an id take no part, a vector meets only those of its length,
+    Rows without an id take no part, a vector meets only those of its length
+    (empty ones score 0 with each other),
     and rows with the query's own id are not its neighbours. Of queries with
     the same id the smallest vector is asked for.
     """
@@ -133,7 +134,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
         own, first = shards.filter(F.col("dim") == dim), None
         for block in range(blocks):
             rows = queries.filter((F.size("vector") == dim) & (F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == block)).toArrow()
-            asked = rows["vec_id"].to_numpy(), rows["vector"].combine_chunks().flatten().to_numpy().reshape(-1, dim)
+            asked = rows["vec_id"].to_numpy(), rows["vector"].combine_chunks().flatten().to_numpy().reshape(len(rows), dim)
             first = first or [row.asDict() for row in own.limit(1).collect()]
             start = Best(asked[0], k, np.full(len(asked[0]), np.iinfo(np.int64).min))
             for shard in first:

@@ -12,7 +12,7 @@ import pyarrow as pa
 import pytest
 import zstandard
 
-from tessera.llm import filter_audit, page_archive, vector_codes
+from tessera.llm import filter_audit, page_archive, vector_codes, vector_search
 from tessera.llm.words import text_chunks
 from tessera.session import new_run_dir
 
@@ -200,3 +200,10 @@ def test_words_with_one_hash_are_told_apart(monkeypatch):
         row = np.searchsorted(offsets, begin, "right") - 1
         assert counts["n_words"].tolist() == [7, 0, 2]
         assert np.bincount(row[filter_audit.first_of_equal(data, begin, end, row)], minlength=3).tolist() == [5, 0, 1]
+
+
+def test_empty_vectors_are_searched(spark):
+    rows = spark.createDataFrame([(1, []), (2, []), (3, [2]), (4, [3])], "vec_id long, vector array<long>")
+    got = {(r.query_id, r.vec_id, r.score) for r in vector_search.nearest(rows, rows).collect()}
+    assert got == {(1, 2, 0), (2, 1, 0), (3, 4, 6), (4, 3, 6)}
+    assert vector_search.nearest(rows.limit(0), rows.limit(0)).count() == 0

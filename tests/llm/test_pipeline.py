@@ -32,8 +32,8 @@ def test_each_stage_takes_effect(spark, tables):
         docs = stage(spark, docs, tables).cache()
         assert docs.columns == columns
         kept[name] = sorted(r.doc_id for r in docs.collect())
-    clean = sorted([*range(1, 21), 5])
-    assert kept["languages"] == [*clean, 30, 31, 50]
+    clean = [*range(1, 21)]
+    assert kept["languages"] == sorted([*clean, 5, 30, 31, 50])
     assert kept["near_duplicates"] == [*clean, 50]
     assert kept["decontamination"] == clean
     assert set(kept["source_mix"]) <= set(clean) and len(kept["source_mix"]) > len(clean)
@@ -47,3 +47,32 @@ def test_empty_tables(spark, tables, tmp_path):
     for name in ("documents", "benchmark"):
         spark.read.parquet(f"{tables}/{name}.parquet").limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def made_up(i):
+    return " ".join(np.random.default_rng(i).choice(WORDS, 80))
+
+
+def test_shared_and_missing_ids(spark, tmp_path):
+    """Of equal texts one row stays, whatever their ids, and different texts under one id all stay."""
+    rows = [(None, made_up(1)), (None, made_up(1)), (7, made_up(1)), (7, made_up(2)), (7, made_up(3)), (None, made_up(4)), (9, None), (9, None)]
+    docs = spark.createDataFrame([(i, t, "xx", None) for i, t in rows], "doc_id long, text string, lang string, source string")
+    kept = corpus_pipeline.one_of_near_duplicates(spark, docs, "").collect()
+    assert sorted((r.doc_id or 0, r.text or "") for r in kept) == sorted(
+        [(7, made_up(1)), (7, made_up(2)), (7, made_up(3)), (0, made_up(4)), (9, ""), (9, "")])
+
+
+def test_a_source_without_ids_meets_its_target(spark, tmp_path):
+    rows = [(None, "one two three four five six", "large")] * 300 + [(i, "one two three", "small") for i in range(300)]
+    spark.createDataFrame([(i, t, None, s) for i, t, s in rows], "doc_id long, text string, lang string, source string").coalesce(1).write.parquet(
+        str(tmp_path / "docs"))
+    mixed = corpus_pipeline.mixed_sources(spark, spark.read.parquet(str(tmp_path / "docs")), "")
+    words = {r.source: 6 * r["count"] if r.source == "large" else 3 * r["count"] for r in mixed.groupBy("source").count().collect()}
+    # 150 % of 2,700 words by 5 to 2.
+    assert abs(words["large"] - 4050 * 5 / 7) <= 12 and abs(words["small"] - 4050 * 2 / 7) <= 12
+
+
+def test_own_columns_stay(spark, tables):
+    docs = spark.read.parquet(f"{tables}/documents.parquet")
+    kept = corpus_pipeline.in_known_language(spark, docs, tables)
+    assert kept.exceptAll(docs).count() == 0 and kept.count() > 0
