@@ -14,8 +14,7 @@ from tessera.session import new_run_dir, write_and_reload
 
 def in_known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents with text in one of the labelled languages."""
-    found = language_id.identify_languages(docs, docs.select("text", "lang"))
-    return found.filter(found["lang_pred"] != language_id.UNKNOWN).select(*docs.columns)
+    return docs.filter(language_id.language_of(docs["text"], docs.select("text", "lang"))["lang_pred"] != language_id.UNKNOWN)
 
 
 def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
