@@ -296,8 +296,11 @@ def without_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: in
     Rows are compared by their texts alone, so repeated rows, and rows that share
     an id or have none, are treated like any others. All rows without words stay.
     """
-    rows = write_and_reload(docs.select(F.monotonically_increasing_id().alias("id"), F.struct(*[docs[c] for c in docs.columns]).alias("row")),
-                            new_run_dir(docs.sparkSession, "near-duplicate-rows"))
+    folder = new_run_dir(docs.sparkSession, "near-duplicate-rows")
+    # A written copy, in which every row keeps the id that it gets here.
+    docs.select(F.monotonically_increasing_id().alias("id"), F.struct(*[docs[c] for c in docs.columns]).alias("row")).write.option(
+        "compression", "zstd").parquet(folder)
+    rows = docs.sparkSession.read.parquet(folder)
     groups = near_duplicates(rows.select(F.col("id").alias("doc_id"), "row.text"), shingle_words, percent)
     groups = groups.select(F.col("doc_id").alias("id"), "component_id")
     several = groups.groupBy("component_id").agg(F.count("*").alias("n")).filter("n > 1").select("component_id")
