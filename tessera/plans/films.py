@@ -91,7 +91,7 @@ def _with_cohorts(films: DataFrame, ranges: list[tuple]) -> DataFrame:
     d = parse_iso_date("rel_date")
     cohort_arr = F.array(*[
         F.struct(F.lit(c).alias("c"), F.lit(a).alias("a"), F.lit(b).alias("b")) for c, a, b in ranges
-    ])
+    ]).cast("array<struct<c:int,a:date,b:date>>")
     dated = films.withColumn("_d", d)
     inside = F.filter(cohort_arr, lambda r: (F.col("_d") >= r["a"]) & (F.col("_d") <= r["b"]))
     return dated.withColumn("_c", F.explode(inside)).withColumn("cohort", F.col("_c")["c"]).drop("_c")
