@@ -199,9 +199,9 @@ def sampling_distribution_summary(spark: SparkSession, tables_dir: str) -> DataF
         F.avg("sample_mean").alias("m"), F.stddev_samp("sample_mean").alias("s")
     )
     pop = _scored(spark, tables_dir).agg(
-        F.avg("rotten_tomatoes").alias("pm"), F.stddev_samp("rotten_tomatoes").alias("ps")
-    )
-    return per.join(F.broadcast(pop), how="left").select(
+        F.avg("rotten_tomatoes"), F.stddev_samp("rotten_tomatoes")
+    ).first()
+    return per.withColumns({name: F.lit(value).cast("double") for name, value in zip(("pm", "ps"), pop)}).select(
         "sample_size",
         F.bround("m", 2).alias("mean_of_means"), F.bround("s", 2).alias("sd_of_means"),
         F.bround("pm", 2).alias("population_mean"), F.bround("ps", 2).alias("population_sd"),

@@ -285,7 +285,7 @@ def transaction_kmeans_clusters(spark: SparkSession, tables_dir: str, sample_siz
     rows = study.modelling_rows
     sample = models.smallest_by_hash(rows, {0: sample_size}, f"sample{seed}", "id").where("_pick").drop("_pick")
     sample = write_and_reload(sample, f"{study.run_dir}/kmeans_sample")
-    scaled = models.scale(sample, models.fit_scaler(sample, FEATURES), keep=["id", "class"]).cache()
+    scaled = write_and_reload(models.scale(sample, models.fit_scaler(sample, FEATURES), keep=["id", "class"]), f"{study.run_dir}/kmeans_scaled")
     cost, centres = models.kmeans_best(scaled, Z, "id", 2, restarts=10, seed=str(seed))
     order = sorted(range(len(centres)), key=lambda j: centres[j][0])
     centres = [centres[j] for j in order]
