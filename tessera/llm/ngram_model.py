@@ -15,7 +15,7 @@ Arrays of each order from two up, in files by bucket of the context's hash:
 * ``once``: runs counted once; ``often`` and ``counts``: the others.
 * ``contexts``: the words before the last one, and ``followers``: for each, the
   sum of its runs' counts, and how many of them count once, twice, and more.
-  ``large_contexts`` has those whose sum takes more than 16 bits. Contexts of
+  ``large_contexts`` has those whose sum takes more than 8 bits. Contexts of
   several words with a sum of one are left out: they are runs of the order below.
 
 And by bucket of the word's hash: ``words``, and ``uses``: for each, how many
@@ -30,11 +30,13 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tessera.llm.array_store import HEAD, ArrayStore, HashTables, blob_rows, bucket_count, buckets_of, joined, summed
+from tessera.llm.array_store import HEAD, ArrayStore, bucket_count, buckets_of, joined, summed
+from tessera.llm.short_hashes import ShortHashTables, write_hashes
 from tessera.llm.words import hash_words, mix, text_chunks
 from tessera.session import new_run_dir
 
@@ -101,40 +103,54 @@ def discounts(n: np.ndarray) -> list[float]:
     return [0.0, *(float(min(max(k - (k + 1) * y * n[k] / n[k - 1], 0.0), k)) for k in (1, 2, 3))]
 
 
+def _squeezed(numbers: np.ndarray) -> bytes:
+    """Integers with their lowest bytes first, then the next ones and so on, compressed."""
+    return zstandard.compress(np.ascontiguousarray(numbers.astype(np.int64).view(np.uint8).reshape(-1, 8).T), 1)
+
+
+def _restored(data: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(8, -1)
+    return np.ascontiguousarray(planes.T).view(np.int64).ravel()
+
+
 def _packed(grams: np.ndarray, n: int, counts: np.ndarray, uses: np.ndarray, totals: np.ndarray) -> pa.RecordBatch:
     """A row for each bucket with its different runs, their summed counts and uses; the first also has the totals.
 
-    The hash of a word is written once a row, and its place wherever it occurs.
+    The hash of a word is written once a row. Runs are written as numbers of
+    their words, frequent words first: the last two words of the sorted runs
+    as one number's difference from that of the run before, then the others.
     """
     keys, at, counts, uses = summed(run_keys(grams), counts, uses)
-    bucket = buckets_of(keys, n)
-    rows = blob_rows(bucket, n, counts, uses)
-    cuts = np.append(np.searchsorted(bucket, rows["bucket"].to_numpy()), len(bucket))
-    words, places = [], []
-    for a, b in zip(cuts[:-1], cuts[1:]):
+    cuts = np.searchsorted(buckets_of(keys, n), np.arange(n + 1))
+    some = np.flatnonzero(np.diff(cuts))
+    rows = []
+    for a, b in zip(cuts[some], cuts[some + 1]):
         place, word = pd.factorize(grams[:, at[a:b]].ravel())
-        words.append(word.tobytes())
-        places.append(place.astype(_place_type(len(word))).tobytes())
-    totals = [totals.tobytes()] + [b""] * (len(rows) - 1)
-    return pa.RecordBatch.from_arrays([*rows.columns, *(pa.array(x, pa.binary()) for x in (words, places, totals))],
-                                      names=["bucket", "counts", "uses", "words", "places", "totals"])
-
-
-_PACKED = "bucket int, counts binary, uses binary, words binary, places binary, totals binary"
+        frequent = np.argsort(-np.bincount(place), kind="stable")
+        place = np.argsort(frequent)[place].reshape(len(grams), -1)
+        pair = place[-1] if len(grams) == 1 else place[-2] * len(word) + place[-1]
+        order = np.argsort(pair)
+        rows.append((word[frequent].tobytes(), _squeezed(np.diff(pair[order], prepend=0)), _squeezed(place[:-2, order].ravel()),
+                     _squeezed(counts[a:b][order]), _squeezed(uses[a:b][order]), b"" if rows else totals.tobytes()))
+    columns = zip(*rows) if rows else [[]] * 6
+    return pa.RecordBatch.from_arrays([pa.array(some, pa.int32()), *(pa.array(x, pa.binary()) for x in columns)],
+                                      names=["bucket", "words", "pairs", "others", "counts", "uses", "totals"])
 
 
-def _place_type(words: int) -> type:
-    return np.uint16 if words <= 1 << 16 else np.uint32
+_PACKED = "bucket int, words binary, pairs binary, others binary, counts binary, uses binary, totals binary"
 
 
 def _unpacked(batches: list[pa.RecordBatch], order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(runs, counts, uses) of all rows."""
-    grams = []
+    grams, counts, uses = [], [], []
     for batch in batches:
-        for words, places in zip(batch["words"].to_pylist(), batch["places"].to_pylist()):
-            words = np.frombuffer(words, np.uint64)
-            grams.append(words[np.frombuffer(places, _place_type(len(words)))].reshape(order, -1))
-    return np.concatenate(grams, axis=1), joined(batches, "counts", np.int64), joined(batches, "uses", np.int64)
+        for row in batch.select(["words", "pairs", "others", "counts", "uses"]).to_pylist():
+            word, pair = np.frombuffer(row["words"], np.uint64), np.cumsum(_restored(row["pairs"]))
+            last = [pair] if order == 1 else np.divmod(pair, len(word))
+            grams.append(word[np.vstack([_restored(row["others"]).reshape(-1, len(pair)), *last])])
+            counts.append(_restored(row["counts"]))
+            uses.append(_restored(row["uses"]))
+    return np.concatenate(grams, axis=1), np.concatenate(counts), np.concatenate(uses)
 
 
 def _numbers_of_counts(counts: np.ndarray) -> list[int]:
@@ -179,17 +195,15 @@ def train(docs: DataFrame, folder: str | None = None, order: int = 3) -> NgramMo
             # With several start marks, a run is one of a lower order.
             whole = grams[1] != START
             kept = counts[whole]
-            store.write(f"once{size}-{bucket}", keys[whole][kept == 1])
-            store.write(f"often{size}-{bucket}", keys[whole][kept > 1])
-            store.write(f"counts{size}-{bucket}", kept[kept > 1].astype(np.uint32))
+            write_hashes(store, f"once{size}-{bucket}", keys[whole][kept == 1])
+            write_hashes(store, f"often{size}-{bucket}", keys[whole][kept > 1], kept[kept > 1].astype(np.uint32), f"counts{size}-{bucket}")
             kinds = [(kept == k).astype(np.int64) for k in (1, 2)] + [(kept > 2).astype(np.int64)]
             contexts, _, *sums = summed(context_hashes(grams[:-1, whole]), kept, *kinds)
             followers = np.stack(sums, 1)
-            large = followers[:, 0] >= 1 << 16
+            large = followers[:, 0] >= 1 << 8
             small = ~large & (followers[:, 0] > (size > 2))
-            for name, some, dtype in (("", small, np.uint16), ("large_", large, np.int64)):
-                store.write(f"{name}contexts{size}-{bucket}", contexts[some])
-                store.write(f"{name}followers{size}-{bucket}", followers[some].astype(dtype))
+            for name, some, dtype in (("", small, np.uint8), ("large_", large, np.int64)):
+                write_hashes(store, f"{name}contexts{size}-{bucket}", contexts[some], followers[some].astype(dtype), f"{name}followers{size}-{bucket}")
             totals = joined(batches, "totals", np.int64).reshape(-1, order + 1, 4).sum(0)
             totals[size] = _numbers_of_counts(kept)
             yield _packed(grams[1:], n, np.where(whole, 1, counts), uses, totals)
@@ -199,8 +213,7 @@ def train(docs: DataFrame, folder: str | None = None, order: int = 3) -> NgramMo
         batches, bucket = list(batches), key[0].as_py()
         grams, counts, uses = _unpacked(batches, 1)
         words, _, preceding, uses = summed(grams[0], counts, uses)
-        store.write(f"words-{bucket}", words)
-        store.write(f"uses-{bucket}", np.stack([preceding, uses], 1))
+        write_hashes(store, f"words-{bucket}", words, np.stack([preceding, uses], 1), f"uses-{bucket}")
         totals = joined(batches, "totals", np.int64).reshape(-1, order + 1, 4).sum(0)
         totals[0, :3] = len(words), uses.sum(), preceding.sum()
         totals[1] = _numbers_of_counts(preceding)
@@ -222,10 +235,10 @@ class Scorer:
     """Log-probabilities under a stored model."""
 
     def __init__(self, model: NgramModel):
-        self.model, self.tables = model, HashTables(model.folder, model.buckets)
+        self.model, self.tables = model, ShortHashTables(model.folder, model.buckets)
 
     def _find(self, keys: np.ndarray, *tables: tuple) -> np.ndarray:
-        """The sum of what the tables, as for ``HashTables.find``, hold for each key."""
+        """The sum of what the tables, as for ``ShortHashTables.find``, hold for each key."""
         which, keys = pd.factorize(keys)
         order = np.argsort(keys)
         found = sum(self.tables.find(keys[order], *table) for table in tables)
@@ -237,7 +250,7 @@ class Scorer:
 
     def _followers(self, before: np.ndarray) -> np.ndarray:
         k = len(before) + 1
-        found = self._find(context_hashes(before), (f"contexts{k}", f"followers{k}", np.uint16, 4), (f"large_contexts{k}", f"large_followers{k}", np.int64, 4))
+        found = self._find(context_hashes(before), (f"contexts{k}", f"followers{k}", np.uint8, 4), (f"large_contexts{k}", f"large_followers{k}", np.int64, 4))
         if k > 2:
             rest = np.flatnonzero(found[:, 0] == 0)
             found[rest[self._counts(before[:, rest]) > 0]] = 1, 1, 0, 0
