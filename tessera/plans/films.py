@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from tessera.functions.dates import MONTH_NAMES, parse_iso_date, parse_us_date
 from tessera.operators import sampling, stats
+from tessera.operators.keys import running_total
+from tessera.session import new_run_dir, write_and_reload
 from tessera.sources.feeds import read_feed
 
 SEED = 92
@@ -76,8 +78,6 @@ def cohort_ranges(films: DataFrame, cuts=COHORT_CUTS, base: int = COHORT_BASE) -
     starts = [1] + [e + 1 for e in ends[:-1]]
     positions = sorted(set(p for p in starts + ends if 1 <= p <= n))
     per_day = dates.groupBy("d").agg(F.count(F.lit(1)).alias("_c"))
-    from tessera.operators.keys import running_total
-
     cum = running_total(per_day, ["d"], "_c", "_cum", range_key=F.unix_date("d"))
     pos_arr = F.array(*[F.lit(p) for p in positions])
     hits = cum.select(
@@ -246,8 +246,6 @@ def systematic_pps_sample(spark: SparkSession, tables_dir: str, n: int = 20, see
 
 def film_analysis_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run every film and game analysis, write each table, and return their row counts."""
-    from tessera.session import new_run_dir, write_and_reload
-
     out_dir = out_dir or new_run_dir(spark, "film-report")
     jobs = {
         "publisher_title_counts": publisher_title_counts,
@@ -285,3 +283,54 @@ def film_game_sales_match(spark: SparkSession, tables_dir: str) -> DataFrame:
     films = _films(spark, tables_dir).select("title", parse_iso_date("rel_date").alias("rel_date"), "wwbo", name)
     return films.join(games, "_name", "left").select(
         "title", "rel_date", "wwbo", F.coalesce("games", F.lit(0)).alias("games"), "game_sales", "first_game_release")
+
+
+def adaptation_rate_by_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of games filmed, rumored or announced for adaptation in each tenth of titles by sales, best sellers first.
+
+    Titles are compared as in ``film_game_sales_match``; those with equal sales
+    share a band. Titles are summed by their sales before they are ranked.
+    """
+    name = F.upper(F.trim(F.translate("title", "\u00a0", " "))).alias("_name")
+    announced = read_feed(spark, tables_dir, "game_adaptations").select(name).distinct().withColumn("announced", F.lit(1))
+    titles = read_feed(spark, tables_dir, "best_selling_games").groupBy(name).agg(
+        F.sum("sales").alias("sales"), F.max(F.col("movie") == "Yes").alias("_filmed"), F.max(F.col("movie") == "Rumored").alias("_rumored"))
+    levels = write_and_reload(titles.join(announced, "_name", "left").groupBy("sales").agg(
+        F.count(F.lit(1)).alias("titles"), F.count_if("_filmed").alias("filmed"),
+        F.count_if(F.col("_rumored") & ~F.col("_filmed")).alias("rumored"), F.count("announced").alias("announced"),
+    ), new_run_dir(spark, "title-sales"))
+    falling = -F.col("sales")
+    ranked = running_total(levels, [falling], "titles", "_better", range_key=falling, inclusive=False)
+    all_titles = levels.agg(F.sum("titles")).first()[0]
+    band = (1 + F.floor(10 * F.col("_better") / F.lit(all_titles))).cast("int").alias("band")
+    counts = ["filmed", "rumored", "announced"]
+    return ranked.groupBy(band).agg(
+        F.sum("titles").alias("titles"), F.min("sales").alias("least_sales"), F.max("sales").alias("most_sales"), *(F.sum(c).alias(c) for c in counts)
+    ).withColumns({"filmed_share": F.col("filmed") / F.col("titles"), "announced_share": F.col("announced") / F.col("titles")})
+
+
+def score_revenue_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Linear and rank correlation of critics' scores with box office, for all films (cohort 0) and each release cohort.
+
+    Only films with both figures count. Null where a figure never differs.
+    """
+    films = _films(spark, tables_dir)
+    ranges = cohort_ranges(films)
+    scores = ["rotten_tomatoes", "metacritic"]
+    rows = films.withColumn("cohort", F.lit(0)).unionByName(_with_cohorts(films, ranges).drop("_d"))
+    pairs = write_and_reload(rows.select(
+        "cohort", "wwbo", F.explode(F.array(*(F.struct(F.lit(i).alias("at"), F.col(c).alias("points")) for i, c in enumerate(scores)))).alias("_s")
+    ).select("cohort", "_s.*", "wwbo").where(
+        "points IS NOT NULL AND wwbo IS NOT NULL AND NOT isnan(points) AND NOT isnan(wwbo)"), new_run_dir(spark, "film-scores"))
+    # All groups are ranked in one order, one after the other: a correlation does not mind where ranks begin.
+    group = F.col("cohort") * len(scores) + F.col("at")
+    for value in ("points", "wwbo"):
+        counts = pairs.groupBy("cohort", "at", value).agg(F.count(F.lit(1)).alias("_n"))
+        place = group * 2000 + F.signum(value) * F.log1p(F.abs(value))
+        before = running_total(counts, [group, value], "_n", "_before", range_key=place, inclusive=False)
+        pairs = pairs.join(before.select("cohort", "at", value, (F.col("_before") + (F.col("_n") + 1) / 2).alias(f"_{value}")), ["cohort", "at", value])
+    differ = (F.min("points") < F.max("points")) & (F.min("wwbo") < F.max("wwbo"))
+    found = pairs.groupBy("cohort", "at").agg(
+        F.count(F.lit(1)).alias("films"), F.when(differ, F.corr("points", "wwbo")).alias("pearson"), F.when(differ, F.corr("_points", "_wwbo")).alias("spearman"))
+    groups = spark.createDataFrame([(s, c, i) for i, s in enumerate(scores) for c in [0, *(r[0] for r in ranges)]], "score string, cohort int, at int")
+    return groups.join(found, ["cohort", "at"], "left").select("score", "cohort", F.coalesce("films", F.lit(0)).alias("films"), "pearson", "spearman")

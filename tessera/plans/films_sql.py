@@ -125,3 +125,40 @@ SELECT f.title, {ISO_DATE_SQL.format(c='f.rel_date')} AS rel_date, f.wwbo, coale
        first AS first_game_release
 FROM game_films f LEFT JOIN games ON name = {_TITLE.format(t='f')}
 """
+
+ADAPTATION_RATE_BY_SALES_SQL = f"""
+WITH t AS (
+  SELECT {_TITLE.format(t='g')} AS name, sum(sales)::BIGINT AS s, bool_or(movie = 'Yes') AS f, bool_or(movie = 'Rumored') AS r
+  FROM best_selling_games g GROUP BY name
+),
+banded AS (
+  SELECT *, (1 + (10 * (rank() OVER (ORDER BY s DESC) - 1)) // (SELECT count(*) FROM t))::INTEGER AS band,
+         name IN (SELECT {_TITLE.format(t='a')} FROM game_adaptations a) AS a
+  FROM t
+)
+SELECT band, count(*) AS titles, min(s) AS least_sales, max(s) AS most_sales, count(*) FILTER (WHERE f) AS filmed,
+       count(*) FILTER (WHERE r AND NOT f) AS rumored, count(*) FILTER (WHERE a) AS announced,
+       filmed / titles AS filmed_share, announced / titles AS announced_share
+FROM banded GROUP BY band
+"""
+
+SCORE_REVENUE_CORRELATION_SQL = f"""
+WITH {_COHORTS_SQL},
+grouped AS (SELECT 0 AS cohort, rotten_tomatoes, metacritic, wwbo FROM game_films
+            UNION ALL SELECT cohort, rotten_tomatoes, metacritic, wwbo FROM members),
+long AS (SELECT 'rotten_tomatoes' AS score, cohort, rotten_tomatoes AS x, wwbo AS y FROM grouped
+         UNION ALL SELECT 'metacritic', cohort, metacritic, wwbo FROM grouped),
+both_known AS (SELECT * FROM long WHERE x IS NOT NULL AND y IS NOT NULL AND NOT isnan(x) AND NOT isnan(y)),
+ranked AS (
+  SELECT *, rank() OVER (PARTITION BY score, cohort ORDER BY x) + count(*) OVER (PARTITION BY score, cohort, x) / 2 AS rx,
+         rank() OVER (PARTITION BY score, cohort ORDER BY y) + count(*) OVER (PARTITION BY score, cohort, y) / 2 AS ry
+  FROM both_known
+),
+found AS (
+  SELECT score, cohort, count(*) AS films, min(x) < max(x) AND min(y) < max(y) AS differ,
+         CASE WHEN differ THEN corr(x, y) END AS pearson, CASE WHEN differ THEN corr(rx, ry) END AS spearman
+  FROM ranked GROUP BY score, cohort
+)
+SELECT score, cohort::INTEGER AS cohort, coalesce(films, 0) AS films, pearson, spearman
+FROM (SELECT DISTINCT score, cohort FROM long) LEFT JOIN found USING (score, cohort)
+"""

@@ -316,3 +316,29 @@ def fraud_model_comparison(spark: SparkSession, tables_dir: str, out_dir: str |
     write_and_reload(stats.null_counts(study.raw, ALL_COLUMNS), f"{study.run_dir}/null_counts")
     preds = {m: write_and_reload(p, f"{study.run_dir}/predictions_{m}") for m, p in study.predictions().items()}
     return write_and_reload(scorecard(preds), f"{study.run_dir}/scorecard")
+
+
+ALERT_THRESHOLDS = (0.01, 0.05, *(i / 10 for i in range(1, 10)), 0.95, 0.99)
+
+
+def fraud_alert_thresholds(spark: SparkSession, tables_dir: str, thresholds: tuple[float, ...] = ALERT_THRESHOLDS) -> DataFrame:
+    """Fraud caught, money saved and false alarms if transactions above a probability of fraud are stopped.
+
+    The test rows are first summed by how many thresholds they exceed. A
+    missing amount counts as 0.
+    """
+    study = FraudStudy(spark, tables_dir)
+    amounts = study.raw.select("id", F.coalesce(F.nanvl("amount", F.lit(0.0)), F.lit(0.0)).alias("amount")).dropDuplicates(["id"])
+    limits = F.array(*map(F.lit, sorted(thresholds)))
+    exceeded = F.size(F.filter(limits, lambda limit: F.col("p_fraud") > limit))
+    levels = study.nb_predictions().join(amounts, "id").groupBy(exceeded.alias("exceeded"), (F.col("class") == 1).alias("fraud")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("amount").alias("amount"))
+
+    def total(of: str, rows: Column, name: str) -> Column:
+        return F.sum(F.when(rows, F.col(of)).otherwise(0)).alias(name)
+
+    alert, fraud = F.col("exceeded") > F.col("place"), F.col("fraud")
+    return levels.select("*", F.posexplode(limits).alias("place", "threshold")).groupBy("threshold").agg(
+        total("n", alert, "alerts"), total("n", alert & fraud, "caught"), total("n", alert & ~fraud, "false_alarms"), total("n", ~alert & fraud, "missed"),
+        total("amount", alert & fraud, "caught_amount"), total("amount", ~alert & fraud, "missed_amount"),
+    ).withColumns({"precision": F.try_divide("caught", "alerts"), "recall": F.try_divide("caught", F.col("caught") + F.col("missed"))})

@@ -143,3 +143,38 @@ def weekday_workload_by_quarter(spark: SparkSession, tables_dir: str, first: dt.
         *[value.alias(name) for name, value in total.items()],
         (total["permits"] / total["days"]).alias("mean_permits"), (total["applications"] / total["days"]).alias("mean_applications"),
     )
+
+
+def permit_issue_chances(spark: SparkSession, tables_dir: str, as_of: dt.date = dt.date(2024, 4, 10),
+                         horizons: tuple[int, ...] = (7, 30, 60, 90, 180, 365)) -> DataFrame:
+    """Chance that a permit is issued within so many days of processing, per type, for applicants who ask how long it takes.
+
+    A permit counts once, by its row with the earliest dates, and for the
+    horizons that have passed by ``as_of``. Permits without an issue date
+    count as not issued.
+    """
+    columns = ["processed_date", "issue_permit_date", "application_type", "plan_review_type"]
+    nulls_last = [part for c in columns for part in (F.col(c).isNull().alias(f"no_{c}"), F.col(c))]
+    permits = _staged_permits(spark, tables_dir).groupBy("permit_number").agg(F.min(F.struct(*nulls_last)).alias("_row")).select("_row.*")
+    passed = F.filter(F.array(*map(F.lit, horizons)), lambda days: days <= F.datediff(F.lit(as_of), "processed_date"))
+    return permits.withColumn("days", F.explode(passed)).groupBy("application_type", "plan_review_type", "days").agg(
+        F.count(F.lit(1)).alias("permits"), F.count_if(F.datediff("issue_permit_date", "processed_date") <= F.col("days")).alias("issued")
+    ).withColumn("chance", F.col("issued") / F.col("permits"))
+
+
+def applicant_current_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Open permits and planning applications of every applicant in either feed.
+
+    An applicant is a name, address and parcel, each of which may be missing.
+    Planning applications count for the name and address, whatever the parcel;
+    without both there are none.
+    """
+    who = ["property_owner_name", "applicant_address", "parcel_number"]
+    permits = _staged_permits(spark, tables_dir).withColumnRenamed("permit_address", "applicant_address")
+    planning = _staged_planning(spark, tables_dir).select(
+        F.col("applicant").alias(who[0]), F.col("address").alias(who[1]), F.col("parcel_name").alias(who[2]), "application_number")
+    is_open = ~F.col("application_status").eqNullSafe("Closed")
+    found = permits.select(*who, F.when(is_open, F.col("permit_number")).alias("_open")).unionByName(planning.select(*who), allowMissingColumns=True)
+    filed = planning.groupBy(*who[:2]).agg(F.count_distinct("application_number").alias("_filed"))
+    return found.groupBy(*who).agg(F.count_distinct("_open").alias("curr_permits")).join(filed, who[:2], "left").select(
+        *who, "curr_permits", F.coalesce("_filed", F.lit(0)).alias("curr_plan_permits"))

@@ -52,3 +52,22 @@ SELECT year(d) || '-Q' || quarter(d) AS year_quarter, dayname(d) AS day_of_week,
        sum(na)::BIGINT AS applications, sum(np) / count(*) AS mean_permits, sum(na) / count(*) AS mean_applications
 FROM per_day GROUP BY ALL
 """
+
+PERMIT_ISSUE_CHANCES_SQL = f"""
+WITH one AS (SELECT DISTINCT ON (permit_number) * FROM ({STAGED_PERMITS_SQL})
+             ORDER BY permit_number, processed_date, issue_permit_date, application_type, plan_review_type)
+SELECT application_type, plan_review_type, days, count(*) AS permits,
+       count(*) FILTER (WHERE issue_permit_date <= processed_date + days) AS issued, issued / permits AS chance
+FROM one, (SELECT unnest([7, 30, 60, 90, 180, 365]) AS days) WHERE processed_date + days <= DATE '2024-04-10'
+GROUP BY ALL
+"""
+
+APPLICANT_CURRENT_COUNTS_SQL = f"""
+WITH sp AS ({STAGED_PERMITS_SQL}), sl AS ({STAGED_PLANNING_SQL}),
+who AS (SELECT property_owner_name AS n, permit_address AS a, parcel_number AS p FROM sp UNION SELECT applicant, address, parcel_name FROM sl)
+SELECT n AS property_owner_name, a AS applicant_address, p AS parcel_number,
+       (SELECT count(DISTINCT permit_number) FROM sp WHERE application_status <> 'Closed' AND property_owner_name IS NOT DISTINCT FROM n
+        AND permit_address IS NOT DISTINCT FROM a AND parcel_number IS NOT DISTINCT FROM p) AS curr_permits,
+       (SELECT count(DISTINCT application_number) FROM sl WHERE applicant = n AND address = a) AS curr_plan_permits
+FROM who
+"""

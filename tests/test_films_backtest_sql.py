@@ -33,6 +33,8 @@ CASES = [
     (backtest.strategy_drawdown, bsql.STRATEGY_DRAWDOWN_SQL),
     (backtest.walk_forward_direction_backtest, bsql.WALK_FORWARD_DIRECTION_BACKTEST_SQL),
     (films.film_game_sales_match, fsql.FILM_GAME_SALES_MATCH_SQL),
+    (films.adaptation_rate_by_sales, fsql.ADAPTATION_RATE_BY_SALES_SQL),
+    (films.score_revenue_correlation, fsql.SCORE_REVENUE_CORRELATION_SQL),
 ]
 
 

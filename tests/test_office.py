@@ -15,6 +15,8 @@ CASES = [
     (office.permit_status_transitions, osql.PERMIT_STATUS_TRANSITIONS_SQL),
     (office.owner_name_spellings, osql.OWNER_NAME_SPELLINGS_SQL),
     (office.weekday_workload_by_quarter, osql.WEEKDAY_WORKLOAD_BY_QUARTER_SQL),
+    (office.permit_issue_chances, osql.PERMIT_ISSUE_CHANCES_SQL),
+    (office.applicant_current_counts, osql.APPLICANT_CURRENT_COUNTS_SQL),
 ]
 
 
