@@ -221,6 +221,31 @@ def predict_directions(series: DataFrame, widths=WIDTHS, fit_split: str | None =
     return out
 
 
+def next_directions(series: DataFrame, widths=WIDTHS) -> DataFrame:
+    """Per ticker, predict the day after its last one from the last ``w`` labels.
+
+    ``p<w>`` is the chance that these labels are followed by '+' rather than
+    '-' in the whole sequence, ``w<w>`` the direction; NULL with fewer labels.
+    """
+    newest = Window.partitionBy("ticker").orderBy(F.desc("trade_date"))
+    last = series.withColumn("_back", F.row_number().over(newest)).where(F.col("_back") <= max(widths)).groupBy("ticker").agg(
+        F.max("trade_date").alias("last_date"), F.array_sort(F.collect_list(F.struct("trade_date", "direction")))["direction"].alias("_last"))
+    lookup = pattern_counts(series, {w + 1 for w in widths}).groupBy("ticker").agg(
+        F.map_from_entries(F.collect_list(F.struct("pattern", "non_overlapping"))).alias("_m"))
+
+    def chance(width: int) -> Column:
+        context = F.right(F.concat_ws("", "_last"), F.lit(width))
+        up, down = (F.coalesce(F.element_at("_m", F.concat(context, F.lit(x))), F.lit(0)) for x in (UP, DOWN))
+        return F.when(F.size("_last") >= width, _probability(up, down)).alias(f"p{width}")
+
+    def direction(width: int) -> Column:
+        p = F.col(f"p{width}")
+        return F.when(p > 0.5, F.lit(UP)).when(p.isNotNull(), F.lit(DOWN)).alias(f"w{width}")
+
+    chances = last.join(lookup, "ticker", "left").select("ticker", "last_date", *map(chance, widths))
+    return chances.select("*", *map(direction, widths))
+
+
 def ensemble_vote(predictions: DataFrame, voters=("w2", "w3"), min_votes: int = 2) -> DataFrame:
     """'+' when at least ``min_votes`` voters say '+', else '-'; NULL on each first test row."""
     w = _by_ticker()

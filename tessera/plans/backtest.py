@@ -7,6 +7,7 @@ daily returns feed with its schema and works on all tickers at once.
 
 from __future__ import annotations
 
+import datetime as dt
 import functools
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -195,3 +196,20 @@ def walk_forward_direction_backtest(spark: SparkSession, tables_dir: str, years=
         F.product(F.when(F.col("_p.predicted") == seq.UP, F.col("growth")).otherwise(1.0)).alias("strategy_growth"),
         F.product("growth").alias("hold_growth"),
     )
+
+
+def next_day_direction_signals(spark: SparkSession, tables_dir: str, as_of: dt.date = dt.date(2020, 12, 31),
+                               out_dir: str | None = None) -> DataFrame:
+    """Each ticker's predicted direction for the trading day after its last one up to ``as_of``.
+
+    ``out_dir`` keeps the signals of every day in one table; another run for
+    the same day replaces that day's. The ensemble says up when the widths 2
+    and 3 both do.
+    """
+    out_dir = out_dir or new_run_dir(spark, "direction-signals")
+    signals = seq.next_directions(_series(spark, tables_dir).where(F.col("trade_date") <= F.lit(as_of)))
+    # '-' sorts after '+', and with fewer than three days there is no vote.
+    signals = signals.withColumn("ensemble", F.when(F.col("w3").isNotNull(), F.greatest("w2", "w3")))
+    dated = signals.withColumn("as_of", F.lit(as_of))
+    dated.write.partitionBy("as_of").mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(out_dir)
+    return spark.read.schema(dated.schema).parquet(out_dir).where(F.col("as_of") == F.lit(as_of)).drop("as_of")

@@ -232,3 +232,11 @@ SELECT ticker, year, w AS width, count(*) AS days, count(*) FILTER (WHERE p = di
        product(CASE WHEN p = '+' THEN growth ELSE 1.0 END) AS strategy_growth, product(growth) AS hold_growth
 FROM predicted GROUP BY ticker, year, w
 """
+
+_SIGNALS = {w: _prob(f"(right(s, {w}) || '+')", f"(right(s, {w}) || '-')") for w in (2, 3, 4)}
+NEXT_DAY_DIRECTION_SIGNALS_SQL = f"""
+WITH strings AS (SELECT ticker, max(trade_date) AS last_date, string_agg(direction, '' ORDER BY trade_date) AS s FROM ({SERIES_SQL}) GROUP BY ticker),
+chances AS (SELECT ticker, last_date, {", ".join(f"CASE WHEN length(s) >= {w} THEN {p} END AS p{w}" for w, p in _SIGNALS.items())} FROM strings),
+signals AS (SELECT *, {", ".join(f"CASE WHEN p{w} > 0.5 THEN '+' WHEN p{w} IS NOT NULL THEN '-' END AS w{w}" for w in _SIGNALS)} FROM chances)
+SELECT *, CASE WHEN w2 IS NULL OR w3 IS NULL THEN NULL WHEN w2 = '+' AND w3 = '+' THEN '+' ELSE '-' END AS ensemble FROM signals
+"""

@@ -1,5 +1,7 @@
 """Film and direction jobs against SQL statements of what they return."""
 
+import datetime as dt
+
 import pytest
 
 from tessera.plans import backtest, films
@@ -33,6 +35,7 @@ CASES = [
     (backtest.strategy_drawdown, bsql.STRATEGY_DRAWDOWN_SQL),
     (backtest.walk_forward_direction_backtest, bsql.WALK_FORWARD_DIRECTION_BACKTEST_SQL),
     (films.film_game_sales_match, fsql.FILM_GAME_SALES_MATCH_SQL),
+    (backtest.next_day_direction_signals, bsql.NEXT_DAY_DIRECTION_SIGNALS_SQL),
     (films.adaptation_rate_by_sales, fsql.ADAPTATION_RATE_BY_SALES_SQL),
     (films.score_revenue_correlation, fsql.SCORE_REVENUE_CORRELATION_SQL),
 ]
@@ -43,3 +46,15 @@ CASES = [
 def test_matches_sql(spark, request, which, job, statement):
     tables = request.getfixturevalue(which)
     assert_same_rows(job(spark, tables), duck(tables, statement))
+
+
+def test_signals_of_each_day_stay(spark, odd_dir, tmp_path):
+    def run(day):
+        return sorted(map(str, backtest.next_day_direction_signals(spark, odd_dir, day, str(tmp_path / "signals")).collect()))
+
+    early, late = dt.date(2016, 1, 6), dt.date(2019, 6, 28)
+    first = run(early)
+    assert first and run(late) != first and run(early) == first
+    kept = spark.read.parquet(str(tmp_path / "signals")).groupBy("as_of").count().collect()
+    assert {r.as_of for r in kept} == {early, late}
+    assert {r["count"] for r in kept if r.as_of == early} == {len(first)}
