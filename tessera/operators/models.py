@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.functions.hashing import hash_int
+from tessera.functions.hashing import hash_digits, hash_int
 
 # --------------------------------------------------------------- scaling
 
@@ -179,55 +179,59 @@ def _assign(cols: Sequence[str], centres: Sequence[Sequence[float]]) -> Column:
     return best
 
 
-def _partial_sums(cols: Sequence[str], centres):
-    """Per-partition function: nearest-centre counts and sums for every start.
+def _partial_sums(cols: Sequence[str], starts: Sequence[Sequence[Sequence[float]]], with_cost: bool):
+    """Per-partition function: rows and sums per nearest centre for every start; ties go to the lower centre.
 
-    ``centres`` is starts x k x d; ties go to the lower centre index.
+    The nearest centre c of x has the least |c|^2 - 2cx, which one matrix product gives for all starts
+    with equally many centres. The cost is summed from the distances themselves, if asked for.
     """
     import numpy as np
-    import pandas as pd
+    import pyarrow as pa
 
-    k = max(len(s) for s in centres)
     d = len(cols)
-    c = np.full((len(centres), k, d), np.inf)
-    for r, s in enumerate(centres):
-        c[r, : len(s), :] = np.asarray(s, dtype="float64")
-    r_count = len(centres)
+    by_size: dict[int, list[int]] = {}
+    for r, s in enumerate(starts):
+        by_size.setdefault(len(s), []).append(r)
+    groups = []
+    for k, members in by_size.items():
+        c = np.array([starts[r] for r in members], dtype="float64").transpose(1, 0, 2)
+        groups.append((members, c, np.concatenate([-2 * c, (c * c).sum(axis=2, keepdims=True)], axis=2).reshape(k * len(members), d + 1)))
+    names = ["r", "j", "n", "cost", *[f"s{i}" for i in range(d)]]
 
     def step(batches):
-        cnt = np.zeros((r_count, k))
-        sums = np.zeros((r_count, k, d))
-        cost = np.zeros(r_count)
-        for pdf in batches:
-            x = pdf[list(cols)].to_numpy(dtype="float64")
-            if len(x) == 0:
-                continue
-            with np.errstate(invalid="ignore"):
-                dist = ((x[:, None, None, :] - c[None, :, :, :]) ** 2).sum(axis=-1)
-            dist = np.where(np.isnan(dist), np.inf, dist)
-            a = dist.argmin(axis=-1)
-            cost += dist.min(axis=-1).sum(axis=0)
-            for r in range(r_count):
-                cnt[r] += np.bincount(a[:, r], minlength=k)
-                np.add.at(sums[r], a[:, r], x)
-        rr, jj = np.meshgrid(np.arange(r_count), np.arange(k), indexing="ij")
-        out = {"r": rr.ravel(), "j": jj.ravel(), "n": cnt.ravel(),
-               "cost": np.repeat(cost, k) * (jj.ravel() == 0)}
-        for i in range(d):
-            out[f"s{i}"] = sums[:, :, i].ravel()
-        yield pd.DataFrame(out)
-
-    schema = ", ".join(["r long", "j long", "n double", "cost double"] + [f"s{i} double" for i in range(d)])
-    return step, schema
-
-
-def _lloyd_pass(df: DataFrame, cols: Sequence[str], centres):
-    step, schema = _partial_sums(cols, centres)
-    d = len(cols)
-    sums = df.select(*cols).mapInPandas(step, schema).groupBy("r", "j").agg(
-        F.sum("n").alias("n"), F.sum("cost").alias("cost"), *[F.sum(f"s{i}").alias(f"s{i}") for i in range(d)]
-    )
-    return sums.collect()
+        sums = [np.zeros((*c.shape[:2], d + 1)) for _, c, _ in groups]
+        costs = [np.zeros(c.shape[1]) for _, c, _ in groups]
+        for batch in batches:
+            rows = np.stack([*[batch[c].to_numpy(zero_copy_only=False) for c in cols], np.ones(batch.num_rows)])
+            for at in range(0, batch.num_rows, 512):
+                x = np.ascontiguousarray(rows[:, at : at + 512])
+                for (_, c, weights), total, cost in zip(groups, sums, costs):
+                    score = (weights @ x).reshape(*c.shape[:2], -1)
+                    hit = score == score.min(axis=0)
+                    if np.count_nonzero(hit) > hit[0].size:
+                        hit &= hit.cumsum(axis=0) == 1
+                    total += hit.astype("float64") @ x.T
+                    if with_cost:
+                        j, start, row = np.nonzero(hit)
+                        cost += np.bincount(start, ((x[:d, row].T - c[j, start]) ** 2).sum(axis=1), len(cost))
+        for (members, c, _), total, cost in zip(groups, sums, costs):
+            k = len(c)
+            total = total.reshape(-1, d + 1)
+            first = np.zeros((k, len(members)))
+            first[0] = cost
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.tile(members, k)), pa.array(np.repeat(np.arange(k), len(members))), pa.array(total[:, d]), pa.array(first.ravel()),
+                 *[pa.array(total[:, i]) for i in range(d)]], names=names)
+
+    return step, ", ".join(["r long", "j long", "n double", "cost double"] + [f"s{i} double" for i in range(d)])
+
+
+def _lloyd_pass(df: DataFrame, cols: Sequence[str], centres, with_cost: bool = False) -> list[dict]:
+    """Rows, cost and sums per start and centre. Each partition sends one small row for each, added up here."""
+    step, schema = _partial_sums(cols, centres, with_cost)
+    parts = df.select(*[F.col(c).cast("double").alias(c) for c in cols]).mapInArrow(step, schema).toArrow()
+    sums = parts.group_by(["r", "j"], use_threads=False).aggregate([(c, "sum") for c in parts.column_names[2:]])
+    return [{c.removesuffix("_sum"): v for c, v in row.items()} for row in sums.to_pylist()]
 
 
 def lloyd(df: DataFrame, cols: Sequence[str], starts: list[list[list[float]]], max_iter: int = 300,
@@ -235,9 +239,10 @@ def lloyd(df: DataFrame, cols: Sequence[str], starts: list[list[list[float]]], m
     """Run Lloyd's iterations from several starts at once; (cost, centres) per start.
 
     Each iteration is one pass: every partition sums its rows per nearest
-    centre for all starts (NumPy over Arrow batches), a grouped sum merges
-    the partials, and the driver gets starts x k rows. An empty cluster
-    keeps its centre; a start stops once no centre moves more than ``tol``.
+    centre for all starts (NumPy over Arrow batches), and the driver adds up
+    starts x k rows of each partition; as many partitions as cores are best.
+    An empty cluster keeps its centre; a start stops once no centre moves more
+    than ``tol``.
     """
     cur = [list(map(list, s)) for s in starts]
     active = list(range(len(cur)))
@@ -259,23 +264,33 @@ def lloyd(df: DataFrame, cols: Sequence[str], starts: list[list[list[float]]], m
             if moved[i] > tol:
                 still.append(r)
         active = still
-    rows = _lloyd_pass(df, cols, cur)
+    rows = _lloyd_pass(df, cols, cur, with_cost=True)
     costs = [0.0] * len(cur)
     for row in rows:
         costs[row["r"]] += row["cost"]
     return [(costs[r], cur[r]) for r in range(len(cur))]
 
 
-def random_starts(df: DataFrame, cols: Sequence[str], id_col: str, k: int, restarts: int,
-                  seed: str) -> list[list[list[float]]]:
-    """k distinct rows per restart chosen by seeded hash, in one job (restarts x k rows to the driver)."""
-    rows = df.select(*cols, id_col, F.explode(F.sequence(F.lit(0), F.lit(restarts - 1))).alias("_r"))
-    u = hash_int(F.concat(F.lit(f"{seed}:{k}:"), F.col("_r").cast("string")), F.col(id_col))
-    w = Window.partitionBy("_r").orderBy(u, id_col)
-    picked = rows.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= k).collect()
-    starts: list[list[list[float]]] = [[] for _ in range(restarts)]
-    for x in sorted(picked, key=lambda x: (x["_r"], x["_rn"])):
-        starts[x["_r"]].append([float(x[c]) for c in cols])
+def random_starts(df: DataFrame, cols: Sequence[str], id_col: str, ks: Sequence[int], restarts: int,
+                  seed: str) -> dict[int, list[list[list[float]]]]:
+    """For each k and restart the k rows with the smallest seeded hashes, in one job.
+
+    Only rows whose hash is below a limit that leaves some dozens for each start
+    are sorted; should one get too few, all rows are.
+    """
+    n = df.count()
+    few = min(1.0, (64 + 4 * max(ks)) / max(n, 1))
+    names = F.array(*[F.struct(F.lit(k).alias("k"), F.lit(r).alias("r")) for k in ks for r in range(restarts)])
+    u = hash_digits(F.concat_ws(":", F.lit(seed), "_start.k", "_start.r"), F.col(id_col))
+    rows = df.select(*cols, id_col, F.explode(names).alias("_start")).withColumn("_u", u)
+    place = F.row_number().over(Window.partitionBy("_start").orderBy("_u", id_col))
+    for share in (few, 1.0):
+        starts: dict[int, list[list[list[float]]]] = {k: [[] for _ in range(restarts)] for k in ks}
+        near = rows.where(F.col("_u").isNull() | (F.col("_u") <= f"{int(share * (2**52 - 1)):013x}")).withColumn("_rn", place)
+        for x in sorted(near.where(F.col("_rn") <= F.col("_start.k")).collect(), key=lambda x: x["_rn"]):
+            starts[x["_start"]["k"]][x["_start"]["r"]].append([float(x[c]) for c in cols])
+        if all(len(s) == min(k, n) for k, found in starts.items() for s in found):
+            break
     return starts
 
 
@@ -290,7 +305,7 @@ def kmeans_best(df: DataFrame, cols: Sequence[str], id_col: str, k: int, restart
                 seed: str = "92", warm: list[list[float]] | None = None,
                 max_iter: int = 300, tol: float = 1e-10) -> tuple[float, list[list[float]]]:
     """Lowest-cost k-means over seeded random starts (plus an optional warm start)."""
-    starts = random_starts(df, cols, id_col, k, restarts, seed)
+    starts = random_starts(df, cols, id_col, [k], restarts, seed)[k]
     if warm is not None and len(warm) == k - 1:
         starts.append(warm + [farthest_point(df, cols, warm)])
     results = lloyd(df, cols, starts, max_iter=max_iter, tol=tol)
@@ -306,10 +321,9 @@ def kmeans_curve(df: DataFrame, cols: Sequence[str], id_col: str, ks: Sequence[i
     centres plus the farthest row, which cannot cost more.
     """
     starts, owner = [], []
-    for k in ks:
-        for s in random_starts(df, cols, id_col, k, restarts, seed):
-            starts.append(s)
-            owner.append(k)
+    for k, found in random_starts(df, cols, id_col, ks, restarts, seed).items():
+        starts += found
+        owner += [k] * len(found)
     results = lloyd(df, cols, starts, max_iter=max_iter, tol=tol)
     best: dict[int, tuple[float, list[list[float]]]] = {}
     for k, res in zip(owner, results):

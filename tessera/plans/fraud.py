@@ -300,7 +300,8 @@ def kmeans_elbow_curve(spark: SparkSession, tables_dir: str, max_k: int = 8, res
     their seeded random starts together, and the curve never rises.
     """
     study = FraudStudy(spark, tables_dir, seed)
-    data = study.standardized.cache()
+    # Each pass compares every row with hundreds of centres, so that even a small table is work for all cores.
+    data = study.standardized.repartition(spark.sparkContext.defaultParallelism).cache()
     var_row = data.agg(F.count(F.lit(1)).alias("n"), *[F.var_pop(z).alias(z) for z in Z]).first()
     out = {1: float(var_row["n"]) * sum(float(var_row[z] or 0.0) for z in Z)}
     if max_k >= 2:

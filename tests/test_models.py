@@ -79,6 +79,27 @@ def test_kmeans_laws_on_planted_clusters(spark):
         assert np.allclose(mean, c, atol=1e-9)
 
 
+def test_random_starts_are_the_smallest_hashes_of_each_start(spark):
+    import hashlib
+
+    df = spark.range(3000).select("id", F.col("id").cast("double").alias("a"))
+    starts = models.random_starts(df, ["a"], "id", [2, 5], 3, "s")
+    for k in (2, 5):
+        for r in range(3):
+            ids = sorted(range(3000), key=lambda i: hashlib.md5(f"s:{k}:{r}:{i}".encode()).hexdigest()[:13])
+            assert starts[k][r] == [[float(i)] for i in ids[:k]]
+    assert models.random_starts(df.where("id < 3"), ["a"], "id", [5], 1, "s")[5][0] != []
+
+
+def test_lloyd_runs_starts_of_different_sizes_together(spark):
+    """A row as near to two centres counts once, for the first."""
+    df = spark.createDataFrame([(0.0,), (1.0,), (2.0,), (10.0,), (12.0,)], "a double").repartition(2)
+    (two, centres), (three, finer), (one, _) = models.lloyd(df, ["a"], [[[0.0], [2.0]], [[0.0], [2.0], [12.0]], [[3.0]]])
+    assert centres == [[1.0], [11.0]] and math.isclose(two, 4.0)
+    assert finer == [[0.5], [2.0], [11.0]] and math.isclose(three, 2.5)
+    assert math.isclose(one, sum((x - 5) ** 2 for x in (0, 1, 2, 10, 12)))
+
+
 def test_kmeans_curve_never_rises(spark):
     rng = np.random.default_rng(4)
     pts = rng.normal(size=(200, 2))
