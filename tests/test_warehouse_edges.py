@@ -101,3 +101,24 @@ def test_report_attributes_agree(spark, sf001):
     b = lean.report_attributes
     assert a.count() == b.count()
     assert a.exceptAll(b.select(*a.columns)).count() == 0
+
+
+def test_permit_facts_choose_rows_once_and_keep_one_without_a_number(spark):
+    from tessera.plans.warehouse import PERMIT_STAGE_COLUMNS, permit_fact
+
+    def staged(number, project, owner="Ann "):
+        given = {"permit_number": number, "project_name": project, "property_owner_name": owner, "permit_address": "1 Elm", "contractor_name": "Co"}
+        return tuple(given.get(c) for c in PERMIT_STAGE_COLUMNS)
+
+    sp = spark.createDataFrame([staged("p1", "b"), staged("p1", "a"), staged(None, "c"), staged("p2", "d", None)],
+                               ", ".join(f"{c} string" for c in PERMIT_STAGE_COLUMNS))
+    locations = spark.createDataFrame([(7, 1, None, "North", "x", "1 Elm")], "location_id long, commissioner_district int, "
+                                      "mainstreet_district string, neighborhood string, parcel_number string, address string")
+    applicants = spark.createDataFrame([(8, "ann", "1 Elm", "x")], "applicant_id long, property_owner_name string, applicant_address string, parcel_number string")
+    contractors = spark.createDataFrame([(9, "Co", None)], "contractor_id long, contractor_co string, contractor_address string")
+    stored = []
+    facts = permit_fact(sp, locations, applicants, contractors, keep=lambda rows: stored.append(rows) or rows).collect()
+    assert len(stored) == 1 and stored[0].count() == 3
+    assert sorted(r.permit_id for r in facts) == [1, 2, 3]
+    assert {(r.permit_number, r.proj_name, r.location_id, r.applicant_id, r.contractor_id) for r in facts} == {
+        ("p1", "a", 7, 8, 9), (None, "c", 7, 8, 9), ("p2", "d", 7, None, 9)}
