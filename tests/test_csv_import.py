@@ -56,3 +56,22 @@ def test_feeds_change_together_or_not_at_all(spark, exports, tmp_path):
     import_csv_feeds(spark, str(folder), tables, names)
     assert read_feed(spark, tables, "game_adaptations").count() == 4 * len(rows)
     assert read_feed(spark, tables, "workforce_monthly").first().total_workforce == 130
+
+
+@pytest.mark.parametrize("size", [7, 64, 1000])
+def test_many_tasks_read_one_file(spark, exports, size):
+    folder, rows = exports
+    # Made-up text that is longer than a block, and looks like records.
+    rows = rows + [{**rows[0], "distributor": 'x"\n"a","b"\n,' * 20}, *rows]
+    file = folder / "game_adaptations.csv"
+    export(file / "a.csv", ["title", "format", "game_pub", "distributor", "release_year"], rows)
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    try:
+        read = read_feed_csv(spark, str(file / "a.csv"), "game_adaptations")
+        assert read.rdd.getNumPartitions() > 1
+        got = read.collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    want = [(r["title"], r["format"] or None, r["game_pub"] or None, r["distributor"] or None, r["release_year"]) for r in rows]
+    assert sorted(map(repr, map(tuple, got))) == sorted(map(repr, want))
