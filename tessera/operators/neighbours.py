@@ -28,10 +28,24 @@ def squared_distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Of each row of ``a`` from each of ``b``, summed feature by feature."""
     total = np.zeros((len(a), len(b)))
     for x, y in zip(a.T, b.T):
-        total += (x[:, None] - y) * (x[:, None] - y)
+        difference = x[:, None] - y
+        difference *= difference
+        total += difference
     return total
 
 
+def nearest_within(distance: np.ndarray, reach: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """(row, column) of the ``k`` smallest distances of each row that are within its reach, ties to the first columns."""
+    if np.isinf(reach).any() and distance.shape[1] > k:
+        reach = np.fmin(reach, np.partition(distance, k - 1, axis=1)[:, k - 1])
+    row, column = np.nonzero(distance <= reach[:, None])
+    # Only the few that are left are sorted.
+    order = np.lexsort((column, distance[row, column], row))
+    row, column = row[order], column[order]
+    nearest = np.arange(len(row)) - np.searchsorted(row, row) < k
+    return row[nearest], column[nearest]
+
+
 def cut_at_medians(tree: Tree, node: int, x: np.ndarray, parts: int) -> None:
     """Cut a box into about ``parts`` boxes, each time along the feature in which its rows differ most."""
     if parts <= 1 or len(x) < 2:
@@ -93,15 +107,13 @@ def nearest_rows(train: DataFrame, test: DataFrame, features: Sequence[str], k:
         by_id = np.argsort(ids, kind="stable")
         x, ids, labels = x[by_id], ids[by_id], labels[by_id]
         found = []
-        for start in range(0, queries.num_rows if len(ids) else 0, 256):
-            some = queries.slice(start, 256)
-            distance = squared_distances(matrix(some, features), x)
-            best = np.argsort(distance, axis=1, kind="stable")[:, :k]
-            near = np.take_along_axis(distance, best, 1)
-            query, at = np.nonzero(near <= some["_reach"].to_numpy()[:, None])
-            best = best[query, at]
-            found.append(pa.table([some["_query"].to_numpy()[query], ids[best], labels[best], near[query, at]], names=NEAR_NAMES))
-        return pa.concat_tables(found) if found else pa.table([pa.array([], t) for t in (pa.int64(), pa.int64(), pa.int32(), pa.float64())], names=NEAR_NAMES)
+        points, query_ids, reach = matrix(queries, features), queries["_query"].to_numpy(), queries["_reach"].to_numpy()
+        # So few at a time that their distances stay in the processor's cache.
+        for start in range(0, len(points) if len(ids) else 0, 16):
+            distance = squared_distances(points[start : start + 16], x)
+            query, best = nearest_within(distance, reach[start : start + 16], k)
+            found.append((query_ids[start + query], ids[best], labels[best], distance[query, best]))
+        return pa.table([np.concatenate(parts) for parts in zip(*found)], names=NEAR_NAMES) if found else pa.table([pa.array([], t) for t in (pa.int64(), pa.int64(), pa.int32(), pa.float64())], names=NEAR_NAMES)
 
     def search(queries: DataFrame, name: str) -> DataFrame:
         sides = in_shares(queries, boxes, "_box", bound)

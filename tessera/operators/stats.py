@@ -46,7 +46,8 @@ def describe(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     )
     names = df.sparkSession.createDataFrame([(c, i) for i, c in enumerate(cols)], "column string, _i int")
     full = names.join(agg, "column", "left").join(q, "column", "left")
-    return full.orderBy("_i").select(
+    # A global sort would compute the quartiles twice, first to sample its ranges.
+    return full.repartition(1).sortWithinPartitions("_i").select(
         "column",
         F.coalesce("count", F.lit(0)).cast("bigint").alias("count"),
         "mean",

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from tessera.operators.neighbours import bounded_boxes, nearest_rows
+from tessera.operators.neighbours import bounded_boxes, nearest_rows, nearest_within
 from tessera.operators.trees import with_leaf
 
 NAMES = ["a", "b"]
@@ -37,3 +37,9 @@ def test_no_box_exceeds_its_bound(spark):
     tree, sizes = bounded_boxes(df, NAMES, "id", 10)
     counts = dict(with_leaf(df, tree, NAMES).groupBy("_leaf").count().collect())
     assert counts == sizes and max(counts.values()) <= 10 and sum(counts.values()) == len(x)
+
+
+def test_only_rows_within_reach_are_chosen():
+    distance = np.array([[3.0, 1, 1, 1, 2], [5, 4, 3, 2, 1], [np.nan, 7, np.nan, np.nan, np.nan], [9, 9, 9, 9, 9]])
+    row, column = nearest_within(distance, np.array([np.inf, 2, np.inf, 8]), 2)
+    assert list(zip(row, column)) == [(0, 1), (0, 2), (1, 4), (1, 3), (2, 1)]
