@@ -6,12 +6,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera.plans import audit, reports
-from tessera.plans.warehouse import Warehouse, location_dimension, stage_permits, stage_planning
+from tessera.plans.history import merge_applicants, restamp_applicants
+from tessera.plans.warehouse import APPLICANT_COLUMNS, Warehouse, location_dimension, stage_permits, stage_planning
 from tessera.sources.feeds import feed_path, import_csv_feeds, read_feed, read_feed_csv
 from tessera.sources.published import published_parts, published_path, published_table
 
 LOCATION = "commissioner_district string, mainstreet_district string, neighborhood string, parcel_number string, permit_address string"
 
+APPLICANT_DDL_BY_KEY = ("applicant_id bigint, property_owner_name string, applicant_address string, parcel_number string, applicant_type string, "
+                        "parcel_owner_name string, curr_permits int, curr_plan_permits bigint, is_active boolean, valid_from timestamp_ntz, "
+                        "valid_to timestamp_ntz, update_timestamp timestamp_ntz")
+
 
 def test_keys_last_from_load_to_load(spark, sf0001, tmp_path):
     early, warehouse = str(tmp_path / "early"), str(tmp_path / "warehouse")
@@ -124,3 +129,27 @@ def test_tables_are_replaced_in_a_warehouse(spark, odd_dir, sf0001, tmp_path):
         assert more.count() > first.count() and first.select(key).exceptAll(more.select(key)).count() == 0
     trades = [reports.classify_contractor_types(spark, odd_dir, warehouse_dir=warehouse).drop("curr_permits") for _ in range(2)]
     assert trades[0].exceptAll(trades[1]).count() == 0 and trades[0].count() == trades[1].count()
+
+
+def test_staging_moves_every_row_once(spark, odd_dir):
+    for stage, feed in ((stage_permits, "permit_applications"), (stage_planning, "planning_applications")):
+        plan = stage(read_feed(spark, odd_dir, feed), dt.datetime(2024, 1, 1))._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange") == 1
+
+
+def test_merged_applicants_change_like_restamped_ones(spark):
+    # Made-up applicants: known and new, staged by permits, by planning or by neither, and with NULL parts.
+    known = spark.createDataFrame([(i, *key, "Old", None, None, 5, True, None, None, None) for i, key in enumerate(
+        [("A", "1 Elm", "p"), ("B", "2 Elm", "q"), ("C", None, "r"), ("D", "4 Elm", None)], 1)], APPLICANT_DDL_BY_KEY).select(*APPLICANT_COLUMNS)
+    permits = spark.createDataFrame([("A", "1 Elm", "p", "T2"), ("A", "1 Elm", "p", "T1"), ("E", "5 Elm", None, None), ("E", "5 Elm", None, None)],
+                                    "property_owner_name string, permit_address string, parcel_number string, plan_review_type string")
+    planning = spark.createDataFrame([("A", "1 Elm", "p"), ("B", "2 Elm", "q"), ("B", "2 Elm", "other"), ("C", None, "r"), (None, None, None)],
+                                     "applicant string, address string, parcel_name string")
+    as_of = dt.datetime(2024, 1, 1)
+    got = merge_applicants(known, permits, planning, as_of)
+    old = got.where(F.col("applicant_id").isNotNull())
+    want = restamp_applicants(known, permits, planning, as_of, null_safe_keys=True)
+    assert old.exceptAll(want).count() == want.exceptAll(old).count() == 0 and want.count() == 4
+    new = got.where(F.col("applicant_id").isNull()).select("property_owner_name", "parcel_number", "applicant_type", "curr_plan_permits", "is_active")
+    assert {tuple(r) for r in new.collect()} == {("E", None, None, None, True), ("B", "other", None, 2, True), (None, None, None, 0, True)}
+    assert new.count() == 3
